@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.session import checkpoint_dir
+
 
 def from_rows(spark: SparkSession, rows: Iterable, schema: StructType | str | None = None,
               partitions: int | None = None) -> DataFrame:
@@ -94,6 +96,7 @@ def materialize(df: DataFrame, mode: str = "checkpoint") -> DataFrame:
     if mode == "cache":
         return df.persist()
     if mode == "checkpoint":
+        checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     raise ValueError(f"unknown mode {mode!r}")
 

@@ -24,20 +24,23 @@ def actions(spark: SparkSession, folder: str) -> DataFrame:
     return parse_action_lines(read_table(spark, folder, "action_log")).valid
 
 
+ACTION_COLUMNS = [
+    "line_id", "action_date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
+    "click_category_id", "click_product_id", "order_category_ids", "order_product_ids",
+    "pay_category_ids", "pay_product_ids", "city_id",
+]
+
+
 def load_actions(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse the clickstream: actions partitioned by date, bad lines to quarantine."""
     use_utc(spark)
     parsed = parse_action_lines(read_table(spark, source, "action_log"))
-    parsed.valid.write.mode("errorifexists").partitionBy("action_date").parquet(f"{output}/actions")
+    parsed.valid.select(*ACTION_COLUMNS).write.mode("errorifexists").partitionBy("action_date") \
+        .parquet(f"{output}/actions")
     parsed.invalid.write.mode("errorifexists").parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/actions")
 
 
-ACTION_COLUMNS = [
-    "line_id", "action_date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
-    "click_category_id", "click_product_id", "order_category_ids", "order_product_ids",
-    "pay_category_ids", "pay_product_ids", "city_id",
-]
 
 
 def parse_actions(spark: SparkSession, folder: str) -> DataFrame:

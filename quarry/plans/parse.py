@@ -42,9 +42,10 @@ def _at(i: int) -> Column:
     return field_at(F.col("_f"), i)
 
 
-def _split(df: DataFrame, valid: Column, columns: list[Column], keep: list[str]) -> Parsed:
+def _split(df: DataFrame, valid: Column, columns: list[Column], keep: list[str],
+           keep_line: bool = False) -> Parsed:
     tagged = df.select(*keep, valid.alias("_valid"), *columns)
-    good = tagged.where(F.col("_valid")).drop("_valid", *[k for k in keep if k not in ("line_id",)])
+    good = tagged.where(F.col("_valid")).drop("_valid", *([] if keep_line else ["line"]))
     bad = tagged.where(~F.coalesce(F.col("_valid"), F.lit(False))).select(*keep)
     return Parsed(good, bad)
 
@@ -174,7 +175,7 @@ def order_file_day(file_name: Column) -> Column:
 # --- phone traffic --------------------------------------------------------------------
 
 
-def parse_traffic_lines(raw: DataFrame) -> Parsed:
+def parse_traffic_lines(raw: DataFrame, keep_line: bool = False) -> Parsed:
     """Tab lines of 7 or 8 fields; up, down and status counted from the end."""
     staged = raw.select("line_id", "file_name", "line", fields("line", "\t").alias("_f"))
     f = F.col("_f")
@@ -188,7 +189,7 @@ def parse_traffic_lines(raw: DataFrame) -> Parsed:
         down.try_cast("bigint").alias("down"),
         status.try_cast("int").alias("status"),
     ]
-    return _split(staged, valid, columns, ["line_id", "file_name", "line"])
+    return _split(staged, valid, columns, ["line_id", "file_name", "line"], keep_line)
 
 
 # --- ad clicks ------------------------------------------------------------------------

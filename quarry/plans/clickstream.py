@@ -41,8 +41,6 @@ def load_actions(spark: SparkSession, source: str, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/actions")
 
 
-
-
 def parse_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The typed actions table, written partitioned by date and read back."""
     return load_actions(spark, folder, new_output_dir(spark, "parse_actions")).select(*ACTION_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.parse import TOPIC_KEY, distinct_records, parse_device_values, parse_vertex_values
+from quarry.plans.parse import distinct_records, parse_device_values, parse_vertex_values
 from quarry.plans.traffic import totals_per_phone, traffic
 from quarry.session import new_output_dir
 from quarry.sources import topics
@@ -100,4 +100,3 @@ def publish_flow_totals(spark: SparkSession, folder: str) -> DataFrame:
     return topics.read_records(spark, target).select(F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
 
 
-__all__ = ["TOPIC_KEY"]

@@ -52,15 +52,15 @@ def read_text_lines_numbered(spark: SparkSession, folder: str, glob: str | None
     """Every line of every text file under ``folder`` with its relative path and line number.
 
     Each file is read whole (``wholetext``), so line numbers are exact however
-    the files are split, then cut into lines; a trailing newline ends the last
-    line instead of starting an empty one.
+    the files are split, then cut on ``\n``. A final newline ends the last
+    line rather than starting an empty one; an empty file has no lines.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    docs = reader.text(folder).select("value", F.col("_metadata.file_path").alias("_path"))
-    root = folder.rstrip("/")
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _quote(root.split("://")[-1]) + "/", "")
+    docs = reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_path").alias("_path"))
+    root = folder.rstrip("/").split("://")[-1]
+    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _quote(root) + "/", "")
     body = F.regexp_replace("value", r"\n\z", "")
     lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return docs.select(rel.alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(

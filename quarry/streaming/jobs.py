@@ -47,6 +47,36 @@ def ingest_records(records: DataFrame, out: str, horizon: str | None = None) ->
     return records.sparkSession.read.parquet(f"{out}/records")
 
 
+def start_ingest(records: DataFrame, out: str, horizon: str | None = None):
+    """Start :func:`ingest_records` as a continuously running query (for a later ``stop``)."""
+    distinct = deduplicate(records, TOPIC_KEY, horizon)
+    return distinct.writeStream.format("parquet").outputMode("append") \
+        .option("checkpointLocation", f"{out}/_checkpoints/records").option("path", f"{out}/records") \
+        .trigger(processingTime="0 seconds").start()
+
+
+ACTION_LINE_SCHEMA = "line_id bigint, file_name string, line string"
+ACTION_STREAM_COLUMNS = ["line_id", "user_id", "session_id", "page_id", "action_time", "city_id"]
+
+
+def ingest_action_files(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int = 8) -> DataFrame:
+    """Clickstream files arriving in ``folder`` parsed and appended; bad lines quarantined.
+
+    The file source reads new files with an explicit schema, a bounded number
+    per micro-batch; its checkpoint makes a restarted job skip files already
+    committed.
+    """
+    from quarry.plans.parse import parse_action_lines
+    from quarry.streaming.sources import file_stream
+
+    lines = file_stream(spark, folder, ACTION_LINE_SCHEMA, "parquet", max_files_per_trigger,
+                        options={"recursiveFileLookup": "true"})
+    parsed = parse_action_lines(lines)
+    to_files(parsed.valid.select(*ACTION_STREAM_COLUMNS), f"{out}/actions", f"{out}/_checkpoints/actions")
+    to_files(parsed.invalid, f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
+    return spark.read.parquet(f"{out}/actions")
+
+
 def devices_to_table(records: DataFrame, table: str, out: str) -> DataFrame:
     """Valid device records appended to a catalog table; invalid ones quarantined."""
     parsed = parse_device_values(of_topic(records, "devices"))

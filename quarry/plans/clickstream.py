@@ -80,17 +80,19 @@ def category_counts(acts: DataFrame) -> DataFrame:
     )
 
 
-HOT_ORDER = [
-    F.col("click_count").desc(), F.col("order_count").desc(), F.col("pay_count").desc(),
-    F.col("category_id").asc(),
-]
+def hot_order() -> list[Column]:
+    """Clicks, then orders, then payments, all descending; category id breaks ties."""
+    return [
+        F.col("click_count").desc(), F.col("order_count").desc(), F.col("pay_count").desc(),
+        F.col("category_id").asc(),
+    ]
 
 
 def rank_hot_categories(acts: DataFrame, n: int | None = 10) -> DataFrame:
     """Categories ranked by clicks, then orders, then payments; the first ``n`` kept."""
     counts = category_counts(acts).where(F.col("category_id").isNotNull())
-    top = counts.orderBy(*HOT_ORDER).limit(n) if n is not None else counts
-    return rank_all(top, HOT_ORDER).select(
+    top = counts.orderBy(*hot_order()).limit(n) if n is not None else counts
+    return rank_all(top, hot_order()).select(
         "category_id", "click_count", "order_count", "pay_count", F.col("rank").cast("int")
     )
 

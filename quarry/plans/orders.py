@@ -19,7 +19,9 @@ from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
 
 ORDER_COLUMNS = ["line_id", "order_id", "user_id", "product_id", "price", "quantity"]
-CURRENT_PRODUCT_ORDER = [F.col("updated_at").desc(), F.col("name").asc_nulls_last()]
+def current_product_order() -> list:
+    """Latest update first; among equal updates the smallest name, NULL last."""
+    return [F.col("updated_at").desc(), F.col("name").asc_nulls_last()]
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +35,7 @@ def products(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_products(catalogue: DataFrame) -> DataFrame:
     """One row per product id: its current version."""
-    return one_row_per_key(catalogue, ["product_id"], CURRENT_PRODUCT_ORDER)
+    return one_row_per_key(catalogue, ["product_id"], current_product_order())
 
 
 def load_order_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -51,7 +53,7 @@ def parse_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def enrich(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each line once, with the current name and category of its product (NULL on a miss)."""
     dim = catalogue.select("product_id", "name", "category", "updated_at")
-    return enrich_broadcast(lines, dim, ["product_id"], CURRENT_PRODUCT_ORDER).drop("updated_at")
+    return enrich_broadcast(lines, dim, ["product_id"], current_product_order()).drop("updated_at")
 
 
 def run_enrich_order_lines(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -159,8 +159,8 @@ alive AS (
                       AND x.qualifier = p.qualifier AND x.version = p.version)
 ),
 latest AS (
-  SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
-  FROM alive GROUP BY row_key, family, qualifier
+  SELECT row_key, family, qualifier, version, value FROM alive
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) = 1
 )"""
 
 TOPIC_ORDERS = """

@@ -77,6 +77,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
     """CSV with quoting such that NULL and empty text stay distinct on read-back."""
     writer = df.write.mode(mode).option("sep", sep).option("header", str(header).lower())
     writer = writer.option("emptyValue", '""').option("quoteAll", "false")
+    writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
@@ -87,6 +88,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """CSV read with an explicit schema, or inference when asked for."""
     reader = spark.read.option("sep", sep).option("header", str(header).lower())
     reader = reader.option("emptyValue", "").option("multiLine", "true")
+    reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:

@@ -443,8 +443,6 @@ SEARCH_LINES_SQL = "SELECT * FROM text_lines WHERE contains(line, 'c++')"
 
 COMPACT_SMALL_FILES_SQL = "SELECT * FROM text_lines"
 
-READ_TEXT_FOLDERS_SQL = "SELECT file_name, line_no, line FROM text_lines"
-
 _EDGES = """
 edges AS (
   SELECT DISTINCT owner, friend FROM (
@@ -535,17 +533,10 @@ SAVE_MODES_SQL = with_(ORDERS) + f"SELECT {_ORDER_COLUMNS} FROM valid_orders UNI
 
 EXPORT_ORDERS_TABLE_SQL = with_(ORDERS) + "SELECT concat_ws(chr(9), order_id, product_id, quantity) AS value FROM valid_orders"
 
-QUERY_FILE_BY_PATH_SQL = with_(ORDERS) + """
-SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity FROM valid_orders GROUP BY product_id"""
-
 PRODUCTS_SQL = "SELECT * FROM products"
 
 SEQUENCE_FILE_ROUND_TRIP_SQL = "SELECT product_id, name FROM products WHERE name IS NOT NULL"
 
-READ_DATABASE_KEY_RANGE_SQL = """
-SELECT TRY_CAST(product_id AS BIGINT) AS pid, name, category, updated_at FROM products
-WHERE TRY_CAST(product_id AS BIGINT) BETWEEN 100 AND 5000"""
-
 ROWS_TO_CELLS_SQL = """
 SELECT DISTINCT product_id AS row_key, 'info' AS family, q AS qualifier, epoch_us(updated_at) // 1000 AS version, v AS value
 FROM (SELECT product_id, updated_at, unnest(['name', 'category', 'list_price']) AS q,
@@ -701,5 +692,3 @@ STREAM_VERTICES_SQL = with_(_VERTICES) + "SELECT * FROM vertices"
 
 LOAD_VERTICES_SQL = with_(_VERTICES) + "SELECT label, count(*) AS vertices FROM vertices GROUP BY label"
 
-STREAM_ACTION_FILES_SQL = with_(ACTIONS) + """
-SELECT line_id, user_id, session_id, page_id, action_time, city_id FROM actions"""

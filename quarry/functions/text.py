@@ -41,13 +41,20 @@ def pieces(c: Column | str, sep: str) -> Column:
 
 
 def fields(c: Column | str, sep: str) -> Column:
-    """Split on a literal separator, dropping trailing empty pieces.
+    """Split on a literal one-character separator, dropping trailing empty pieces.
 
-    An empty line, or one made only of separators, gives an empty array.
+    An empty line, or one made only of separators, gives an empty array. The
+    trailing pieces are cut by length arithmetic (each trailing separator
+    makes one empty piece), which costs far less than a regex rewrite.
     """
-    stripped = F.regexp_replace(_col(c), "(?:" + literal_regex(sep) + r")+\z", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, literal_regex(sep), -1)
+    if len(sep) != 1:
+        raise ValueError("fields() takes a one-character separator")
+    col = _col(c)
+    parts = F.split(col, literal_regex(sep), -1)
+    kept_length = F.length(F.rtrim(col, F.lit(sep)))
+    trailing = F.length(col) - kept_length
+    return F.when(kept_length == 0, F.array().cast("array<string>")).otherwise(
+        F.slice(parts, F.lit(1), F.size(parts) - trailing)
     )
 
 

@@ -37,6 +37,18 @@ class Parsed:
     invalid: DataFrame
 
 
+def with_pieces(df: DataFrame, pieces_expr: Column, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``_f``, the split line, computed once per row.
+
+    The pieces come out of a generator (a one-element ``explode``) rather than
+    a projection: Catalyst pushes filters through projections by substituting
+    the projected expression, which would split the line again for every
+    field a validity check reads, while filters on a generator's output stay
+    above it.
+    """
+    return df.select(*keep, F.explode(F.array(pieces_expr)).alias("_f"))
+
+
 def _at(i: int) -> Column:
     """0-based element of the split line, NULL when the line is shorter."""
     return field_at(F.col("_f"), i)
@@ -67,8 +79,7 @@ def parse_action_lines(raw: DataFrame) -> Parsed:
     Sentinels become NULL (``null`` keyword or list, ``-1`` click ids), id lists
     become ``array<bigint>`` in written order with repeats.
     """
-    f = pieces("line", "_")
-    staged = raw.select("line_id", "file_name", "line", f.alias("_f"))
+    staged = with_pieces(raw, pieces("line", "_"), "line_id", "file_name", "line")
     action_date = parse_date(_at(0), "yyyy-MM-dd", _DATE_SHAPE)
     action_time = parse_time(_at(4), "yyyy-MM-dd HH:mm:ss", _DATETIME_SHAPE)
     lists_ok = None
@@ -107,8 +118,12 @@ FULL_LINE_FIELDS = 12
 
 
 def access_fields(raw: DataFrame) -> DataFrame:
-    """Access lines with their space fields (trailing empty pieces dropped)."""
-    return raw.select("line_id", "line", fields("line", " ").alias("_f"))
+    """Access lines with their space fields (trailing empty pieces dropped).
+
+    Field 0 of a line with any space is the text before its first space, so
+    jobs that need only the client address take it with ``substring_index``.
+    """
+    return with_pieces(raw, fields("line", " "), "line_id", "line")
 
 
 def request_time(f: Column) -> Column:
@@ -140,7 +155,7 @@ def request_lines(raw: DataFrame) -> DataFrame:
     """Access lines with at least 7 fields, with client IP text and URL."""
     staged = access_fields(raw)
     return staged.where(F.size("_f") >= MIN_REQUEST_FIELDS).select(
-        "line_id", _at(0).alias("client_ip"), _at(6).alias("url")
+        "line_id", F.substring_index("line", " ", 1).alias("client_ip"), _at(6).alias("url")
     )
 
 
@@ -152,7 +167,7 @@ ORDER_HEADER = "order_id,user_id,product_id,price,quantity"
 def parse_order_lines(raw: DataFrame) -> Parsed:
     """CSV order lines to typed rows; header lines are neither valid nor quarantined."""
     body = raw.where(F.col("line") != ORDER_HEADER)
-    staged = body.select("line_id", "file_name", "line", pieces("line", ",").alias("_f"))
+    staged = with_pieces(body, pieces("line", ","), "line_id", "file_name", "line")
     valid = (F.size("_f") == 5) & F.coalesce(
         (_at(0) != "") & (_at(1) != "") & (_at(2) != "") & is_money(_at(3)) & is_int32(_at(4)), F.lit(False)
     )
@@ -177,7 +192,7 @@ def order_file_day(file_name: Column) -> Column:
 
 def parse_traffic_lines(raw: DataFrame, keep_line: bool = False) -> Parsed:
     """Tab lines of 7 or 8 fields; up, down and status counted from the end."""
-    staged = raw.select("line_id", "file_name", "line", fields("line", "\t").alias("_f"))
+    staged = with_pieces(raw, fields("line", "\t"), "line_id", "file_name", "line")
     f = F.col("_f")
     up, down, status = field_at(f, -3), field_at(f, -2), field_at(f, -1)
     valid = (F.size(f) >= 6) & F.coalesce(
@@ -197,7 +212,7 @@ def parse_traffic_lines(raw: DataFrame, keep_line: bool = False) -> Parsed:
 
 def parse_ad_lines(raw: DataFrame) -> Parsed:
     """Space lines ``time province city user ad``, all integers."""
-    staged = raw.select("line_id", "line", pieces("line", " ").alias("_f"))
+    staged = with_pieces(raw, pieces("line", " "), "line_id", "line")
     ok = None
     for i in range(5):
         ok = is_integer(_at(i)) if ok is None else ok & is_integer(_at(i))
@@ -212,8 +227,7 @@ def parse_ad_lines(raw: DataFrame) -> Parsed:
 
 def parse_ip_rules(raw: DataFrame) -> DataFrame:
     """Pipe-separated rules to ``(lo, hi, province)``; unusable rules are dropped."""
-    f = pieces("line", "|")
-    staged = raw.select("line_no", f.alias("_f"))
+    staged = with_pieces(raw, pieces("line", "|"), "line_no")
     return staged.where(
         (F.size("_f") >= 7) & F.coalesce(is_integer(_at(2)) & is_integer(_at(3)), F.lit(False))
     ).select(
@@ -238,7 +252,7 @@ def distinct_records(records: DataFrame, topic: str | None = None) -> DataFrame:
 
 def parse_order_values(records: DataFrame) -> Parsed:
     """``order_no ip category product_id price`` values of the ``orders`` topic."""
-    staged = records.select(*records.columns, pieces("msg_value", " ").alias("_f"))
+    staged = with_pieces(records, pieces("msg_value", " "), *records.columns)
     valid = (F.size("_f") == 5) & F.coalesce(is_decimal_number(_at(4)), F.lit(False))
     columns = [
         _at(0).alias("order_no"),
@@ -278,7 +292,7 @@ def parse_device_values(records: DataFrame) -> Parsed:
 def parse_vertex_values(records: DataFrame) -> Parsed:
     """``label,int,string`` values to labelled vertices."""
     keep = list(records.columns)
-    staged = records.select(*keep, pieces("msg_value", ",").alias("_f"))
+    staged = with_pieces(records, pieces("msg_value", ","), *keep)
     valid = (F.size("_f") == 3) & F.coalesce(is_int32(_at(1)), F.lit(False))
     columns = [_at(0).alias("label"), _at(1).try_cast("int").alias("property1"), _at(2).alias("property2")]
     tagged = staged.select(*keep, valid.alias("_valid"), *columns)

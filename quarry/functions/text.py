@@ -23,7 +23,8 @@ _REGEX_SPECIALS = set("\\^$.|?*+()[]{}")
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 NON_NEGATIVE_INTEGER_PATTERN = r"^[0-9]+\z"
-INTEGER_LIST_PATTERN = r"^-?[0-9]+(,-?[0-9]+)*\z"
+_LONG_DIGITS = "-?([0-9]{1,18}|[1-8][0-9]{18})"
+INTEGER_LIST_PATTERN = "^" + _LONG_DIGITS + "(," + _LONG_DIGITS + r")*\z"
 
 
 def literal_regex(sep: str) -> str:
@@ -94,13 +95,20 @@ def is_decimal_number(c: Column) -> Column:
 
 
 def integer_list(c: Column) -> Column:
-    """Comma list of integers to ``array<bigint>`` in written order, repeats kept."""
-    return F.transform(F.split(c, ",", -1), lambda x: x.try_cast("bigint"))
+    """Comma list of integers to ``array<bigint>`` in written order, repeats kept.
+
+    A native array cast, so the expression stays inside generated code.
+    """
+    return F.split(c, ",", -1).try_cast("array<bigint>")
 
 
 def is_integer_list(c: Column) -> Column:
-    parsed = integer_list(c)
-    return c.rlike(INTEGER_LIST_PATTERN) & F.forall(parsed, lambda x: x.isNotNull())
+    """A comma list of integers that each fit a long.
+
+    Checked by one regex: up to 18 digits always fit, and 19 digits fit when
+    the first is 1..8 (values from 9e18 up to the long maximum are refused).
+    """
+    return c.rlike(INTEGER_LIST_PATTERN)
 
 
 def code_points(c: Column | str) -> Column:

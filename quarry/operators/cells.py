@@ -56,8 +56,11 @@ def cell_delete_targets(puts: DataFrame, log: DataFrame, block: int = VERSION_BL
     return targets.where(F.col("version").isNotNull()).distinct()
 
 
-def surviving_puts(log: DataFrame) -> DataFrame:
-    """Puts still visible after every delete in the log."""
+def surviving_puts(log: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
+    """Puts still visible after every delete in the log.
+
+    ``block`` is the version width of the blocks the as-of lookup works in.
+    """
     puts = collapsed_puts(log)
     row_deletes = log.where(F.col("op") == "delete_row").groupBy("row_key").agg(
         F.max("version").alias("_row_deleted")
@@ -65,7 +68,7 @@ def surviving_puts(log: DataFrame) -> DataFrame:
     alive = puts.join(bounded_broadcast(row_deletes), "row_key", "left").where(
         F.col("_row_deleted").isNull() | (F.col("version") > F.col("_row_deleted"))
     ).drop("_row_deleted")
-    removed = cell_delete_targets(puts, log)
+    removed = cell_delete_targets(puts, log, block)
     return alive.join(removed, [*CELL, "version"], "left_anti").select(*CELL_COLUMNS)
 
 

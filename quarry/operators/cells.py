@@ -22,7 +22,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.windows import top_n_per_group
 
 CELL = ["row_key", "family", "qualifier"]
@@ -65,7 +64,7 @@ def surviving_puts(log: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
     row_deletes = log.where(F.col("op") == "delete_row").groupBy("row_key").agg(
         F.max("version").alias("_row_deleted")
     )
-    alive = puts.join(bounded_broadcast(row_deletes), "row_key", "left").where(
+    alive = puts.join(row_deletes, "row_key", "left").where(
         F.col("_row_deleted").isNull() | (F.col("version") > F.col("_row_deleted"))
     ).drop("_row_deleted")
     removed = cell_delete_targets(puts, log, block)

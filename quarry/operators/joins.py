@@ -20,8 +20,10 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Counting is a cheap pass over a small table; for a large one the count
-    tells us not to broadcast, and the join falls back to a shuffle.
+    Meant for dimension tables read as they are (rules, catalogues): counting
+    them is a cheap pass, and for a large one the count tells us not to
+    broadcast, so the join falls back to a shuffle. Frames derived from the
+    big tables are left to adaptive execution, which measures them anyway.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
@@ -67,9 +69,17 @@ def enrich_broadcast(fact: DataFrame, dim: DataFrame, on: Sequence[str],
 
 
 def semi_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str],
-              max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys``."""
-    return df.join(bounded_broadcast(keys, max_rows), on, "left_semi")
+              known_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys``.
+
+    ``known_rows`` states an upper bound the caller has by construction (such
+    as a ``limit``); the key set is then broadcast without counting it.
+    Otherwise adaptive execution picks the join from the key set's actual
+    size once it is computed.
+    """
+    if known_rows is not None and known_rows <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    return df.join(keys, on, "left_semi")
 
 
 def anti_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -123,15 +133,37 @@ def range_join(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: st
     return joined.drop("_bucket")
 
 
+def overlapping_ranges(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Pairs of neighbouring ranges (in ``lo`` order) that overlap; empty when disjoint.
+
+    Sorting by ``lo`` and comparing each range with the previous one finds an
+    overlap if there is any. The rule tables this is for are small.
+    """
+    w = Window.orderBy(F.col(lo), F.col(hi))
+    return ranges.select(lo, hi, F.lag(hi).over(w).alias("_prev_hi")).where(
+        F.col("_prev_hi") >= F.col(lo)
+    )
+
+
+def check_disjoint(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
+    """``ranges`` unchanged, after making sure no two of them overlap."""
+    if overlapping_ranges(ranges, lo, hi).limit(1).count():
+        raise ValueError("ranges overlap; a lookup needs disjoint ranges (use range_join for all matches)")
+    return ranges
+
+
 def range_lookup(points: DataFrame, ranges: DataFrame, value: str, lo: str, hi: str,
                  label: str, default: str = "unknown", shift: int = 16,
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 max_rows: int = BROADCAST_ROW_LIMIT, check: bool = True) -> DataFrame:
     """Exactly one label per point: the label of its range, else ``default``.
 
-    Ranges must be disjoint (at most one match). The bucketed equi-join is a
-    left join, and the bound test sits in the join condition so a point whose
-    bucket holds no matching range still keeps its row.
+    Ranges must be disjoint (at most one match); with ``check`` overlapping
+    ranges are refused. The bucketed equi-join is a left join, and the bound
+    test sits in the join condition so a point whose bucket holds no matching
+    range still keeps its row.
     """
+    if check:
+        check_disjoint(ranges, lo, hi)
     buckets = bounded_broadcast(
         _range_buckets(ranges.select(lo, hi, label), lo, hi, shift)
         .withColumnRenamed(lo, "_lo").withColumnRenamed(hi, "_hi").withColumnRenamed(label, "_label"),

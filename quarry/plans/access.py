@@ -350,8 +350,8 @@ def load_access_day(spark: SparkSession, source: str, table_path: str, quarantin
         "status",
         "province",
     )
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_date") \
-        .parquet(table_path)
+    rows.repartitionByRange("request_date", "line_id").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("request_date").parquet(table_path)
     parsed.invalid.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(table_path)
 

@@ -35,8 +35,8 @@ def load_actions(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Parse the clickstream: actions partitioned by date, bad lines to quarantine."""
     use_utc(spark)
     parsed = parse_action_lines(read_table(spark, source, "action_log"))
-    parsed.valid.select(*ACTION_COLUMNS).write.mode("errorifexists").partitionBy("action_date") \
-        .parquet(f"{output}/actions")
+    parsed.valid.select(*ACTION_COLUMNS).repartitionByRange("action_date", "line_id") \
+        .write.mode("errorifexists").partitionBy("action_date").parquet(f"{output}/actions")
     parsed.invalid.write.mode("errorifexists").parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/actions")
 
@@ -111,7 +111,7 @@ def hot_categories(spark: SparkSession, folder: str) -> DataFrame:
 def sessions_of_hot_categories(acts: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
     """For each top-``n`` category, its ``k`` sessions with most clicks."""
     top = rank_hot_categories(acts, n).select(F.col("category_id").alias("click_category_id"))
-    clicks = semi_join(acts.where(F.col("click_category_id").isNotNull()), top, "click_category_id")
+    clicks = semi_join(acts.where(F.col("click_category_id").isNotNull()), top, "click_category_id", known_rows=n)
     counts = clicks.groupBy("click_category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks"))
     ranked = top_n_per_group(
         counts, ["click_category_id"], [F.col("clicks").desc(), F.col("session_id").asc()], k

@@ -15,7 +15,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.windows import top_n_per_group
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
@@ -117,14 +116,15 @@ def split_overflow(spark: SparkSession, folder: str, keep: int = 6) -> DataFrame
 
     The newest per key are found with a per-group limit that Spark applies
     before the shuffle too, so a hot key sends at most ``keep`` rows per task;
-    outcomes then come from a join on the unique message id.
+    outcomes then come from a join on the unique message id, whose strategy
+    adaptive execution picks from the kept set's measured size.
     """
     msgs = messages(spark, folder)
     newest = top_n_per_group(
         msgs.select("msg_id", "exchange", "routing_key", "ts"),
         ["exchange", "routing_key"], [F.col("ts").desc(), F.col("msg_id").desc()], keep,
     ).select("msg_id", F.lit(True).alias("_kept"))
-    labelled = msgs.join(bounded_broadcast(newest), "msg_id", "left").select(
+    labelled = msgs.join(newest, "msg_id", "left").select(
         "msg_id", "exchange", "routing_key",
         F.when(F.col("_kept"), F.lit("kept")).otherwise(F.lit("overflow")).alias("outcome"),
     )

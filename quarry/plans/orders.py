@@ -106,7 +106,7 @@ def lines_of_top_products(lines: DataFrame, n: int = 10) -> DataFrame:
         lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
         .orderBy(F.col("_lines").desc(), F.col("product_id").asc()).limit(n).select("product_id")
     )
-    return semi_join(lines, top, "product_id")
+    return semi_join(lines, top, "product_id", known_rows=n)
 
 
 def order_lines_of_top_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ are lazy plans over the same scan, so a job pays only for the half it writes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,29 @@ def _split(df: DataFrame, valid: Column, columns: list[Column], keep: list[str],
     return Parsed(good, bad)
 
 
+def parse_delimited(raw: DataFrame, column: str, sep: str, spec: dict[str, tuple[int, str]],
+                    keep: Sequence[str] = (), drop_trailing: bool = False) -> Parsed:
+    """Delimited text to typed columns by position.
+
+    ``spec`` maps an output name to ``(position, type)``; positions are
+    0-based, negative ones count from the end. A row is valid when every
+    position exists and every value casts to its type; invalid rows go to the
+    quarantine with the ``keep`` columns and the raw text.
+    """
+    split = fields(column, sep) if drop_trailing else pieces(column, sep)
+    staged = with_pieces(raw, split, *keep, column)
+    valid = None
+    columns = []
+    for name, (pos, dtype) in spec.items():
+        value = _at(pos)
+        typed = value if dtype == "string" else value.try_cast(dtype)
+        ok = value.isNotNull() & typed.isNotNull()
+        valid = ok if valid is None else valid & ok
+        columns.append(typed.alias(name))
+    tagged = staged.select(*keep, column, F.coalesce(valid, F.lit(False)).alias("_valid"), *columns)
+    return Parsed(tagged.where("_valid").drop("_valid", column), tagged.where(~F.col("_valid")).select(*keep, column))
+
+
 # --- clickstream ----------------------------------------------------------------------
 
 ACTION_HEADER_FIELDS = 13

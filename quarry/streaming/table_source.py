@@ -1,0 +1,93 @@
+"""A streaming source over a growing folder of Parquet files, read in row-group slices.
+
+Offsets count row groups across the folder's files in name order, so a batch
+is a range of row groups and each row group is read by its own task, handed
+to Spark as Arrow record batches. New
+files appended to the folder (with names sorting after the existing ones)
+extend the offsets. Register it once per session with :func:`register`, then
+``spark.readStream.format("parquet_slices").option("path", ...)
+.option("columns", "a,b")``; every column is returned as text.
+"""
+
+from __future__ import annotations
+
+import os
+import sys
+
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+def _row_groups(path: str) -> list[tuple[str, int]]:
+    import pyarrow.parquet as pq
+
+    files = []
+    for root, _, names in os.walk(path):
+        files += [os.path.join(root, n) for n in names if n.endswith(".parquet") and not n.startswith((".", "_"))]
+    if os.path.isfile(path):
+        files = [path]
+    groups = []
+    for f in sorted(files):
+        groups += [(f, i) for i in range(pq.ParquetFile(f).num_row_groups)]
+    return groups
+
+
+class _Slice(InputPartition):
+    def __init__(self, file: str, group: int):
+        self.file = file
+        self.group = group
+
+
+class _SliceReader(DataSourceStreamReader):
+    def __init__(self, path: str, columns: list[str], max_groups: int | None):
+        self.path = path
+        self.columns = columns
+        self.max_groups = max_groups
+
+    def initialOffset(self) -> dict:
+        return {"group": 0}
+
+    def latestOffset(self) -> dict:
+        return {"group": len(_row_groups(self.path))}
+
+    def partitions(self, start: dict, end: dict):
+        groups = _row_groups(self.path)[start["group"]:end["group"]]
+        return [_Slice(f, g) for f, g in groups]
+
+    def read(self, partition: _Slice):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+
+        table = pq.ParquetFile(partition.file).read_row_group(partition.group, columns=self.columns)
+        for batch in table.to_batches():
+            yield pa.RecordBatch.from_arrays(
+                [pc.cast(batch.column(i), pa.string()) for i in range(batch.num_columns)], names=self.columns
+            )
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+class ParquetSlicesSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "parquet_slices"
+
+    def schema(self) -> StructType:
+        cols = [c.strip() for c in self.options.get("columns", "value").split(",")]
+        return StructType([StructField(c, StringType()) for c in cols])
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        cols = [f.name for f in schema.fields]
+        return _SliceReader(self.options["path"], cols, None)
+
+
+def register(spark: SparkSession) -> None:
+    """Register the source; its classes are shipped by value, so Python workers
+    need not have this package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(ParquetSlicesSource)

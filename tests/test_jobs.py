@@ -89,12 +89,6 @@ def test_batch_word_counts_add_up_to_running_counts(spark, sf):
     assert summed == running
 
 
-def _stage_records(spark, sf, folder, parts):
-    records = read_table(spark, sf, "topic_records")
-    for i in range(parts):
-        records.where(F.pmod(F.col("log_offset"), F.lit(parts)) == i).write.parquet(f"{folder}/part{i}")
-
-
 def test_stream_ingest_resumes_without_loss_or_repeats(spark, sf):
     base = tempfile.mkdtemp(prefix="quarry-stream-")
     source = f"{base}/source"
@@ -176,3 +170,9 @@ def test_save_modes_leave_two_copies(spark, odd):
     rows = exchange.save_modes(spark, odd)
     counts = Counter(r.line_id for r in rows.collect())
     assert set(counts.values()) == {2}
+
+
+def test_custom_source_counts_like_the_file_source(spark, odd):
+    custom = {r.word: r.occurrences for r in runs.stream_socket_lines(spark, odd).collect()}
+    files = {r.word: r.occurrences for r in runs.stream_running_word_counts(spark, odd).collect()}
+    assert custom == files

@@ -351,3 +351,91 @@ def test_device_json_validity(spark):
     for i in (0, 1, 6):
         expect = {k: v for k, v in json.loads(values[i]).items() if isinstance(v, str)}
         assert attrs[i] == (expect, expect.get("os", "unknown"), len(expect))
+
+
+# --- user code, collections and generic parsing ---------------------------------------------
+
+
+def test_aggregator_merges_partial_buffers(spark):
+    from quarry.operators.udf import apply_aggregator
+
+    rows = [("a", 88), ("a", 91), ("a", 95), ("b", 95), ("b", 93), ("b", 98)] + [("hot", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(6)
+    got = apply_aggregator(
+        df, ["k"], "v",
+        zero=lambda: {"total": 0, "n": 0},
+        update=lambda b, s: {"total": b["total"] + int(s.sum()), "n": b["n"] + len(s)},
+        merge=lambda a, b: {"total": a["total"] + int(b["total"]), "n": a["n"] + int(b["n"])},
+        finish=lambda b: b["total"] // b["n"] if b["n"] else None,
+        buffer_schema="total long, n long", result="mean long",
+    )
+    assert {r.k: r.mean for r in got.collect()} == {"a": 91, "b": 95, "hot": 249}
+
+
+def test_sql_udaf_and_scalar_udf(spark):
+    import numpy as np
+
+    from quarry.operators.udf import apply_sql_udaf, apply_udf
+
+    apply_sql_udaf(spark, "geo_mean_udaf", lambda s: float(np.exp(np.log(s).mean())), "double")
+    apply_udf(spark, "twice", lambda s: s * 2, "long")
+    spark.createDataFrame([(float(v),) for v in range(1, 10)], "v double").createOrReplaceTempView("nine")
+    g = spark.sql("SELECT geo_mean_udaf(v) AS g FROM nine").first().g
+    t = spark.sql("SELECT sum(twice(CAST(v AS BIGINT))) AS t FROM nine").first().t
+    assert math.isclose(g, 4.147166, rel_tol=1e-6) and t == 90
+
+
+def test_map_partitions_sees_partition_index(spark):
+    import pandas as pd
+
+    from quarry.operators.udf import map_partitions
+
+    def tag(pid, batches):
+        for b in batches:
+            yield pd.DataFrame({"id": b["id"], "pid": pid})
+
+    got = map_partitions(spark.range(40).repartition(4), tag, "id long, pid int").collect()
+    assert sorted(r.id for r in got) == list(range(40)) and {r.pid for r in got} <= {0, 1, 2, 3}
+
+
+def test_mixed_values_flatten_to_lists(spark):
+    from quarry.functions.collections import as_list
+
+    df = spark.createDataFrame([("[1,2,3]",), ("4",), (" [5]",), (None,)], "v string")
+    got = [r[0] for r in df.select(as_list(F.col("v"), "int")).collect()]
+    assert got == [[1, 2, 3], [4], [5], None]
+
+
+def test_array_and_map_features(spark):
+    from quarry.functions.collections import array_features, map_features
+
+    df = spark.createDataFrame([([1, 2, 3, 4], {"os": "ios", "mail": "m"})], "a array<bigint>, m map<string,string>")
+    feats = array_features(F.col("a"), factor=2, threshold=2)
+    r = df.select(*[c.alias(k) for k, c in feats.items()]).first()
+    assert r.scaled == [2, 4, 6, 8] and r.above == [3, 4] and r.total == 10
+    assert r.left_diff == -10 and r.right_diff == -2
+    assert [tuple(x) for x in r.neighbours] == [(1, 2), (2, 3), (3, 4)]
+    mf = map_features(F.col("m"), put={"os": "android", "new": "1"}, drop=["mail"], defaults={"core": "0"})
+    r = df.select(*[c.alias(k) for k, c in mf.items()]).first()
+    assert r.get_core == "0" and r.updated == {"os": "android", "new": "1"} and r.keys == ["new", "os"]
+
+
+def test_parse_delimited_by_position(spark):
+    from quarry.plans.parse import parse_delimited
+
+    rows = [(1, "a|1|x|7"), (2, "b|2|7"), (3, "c|x|y|8"), (4, "")]
+    df = spark.createDataFrame(rows, "id long, line string")
+    parsed = parse_delimited(df, "line", "|", {"name": (0, "string"), "n": (1, "int"), "last": (-1, "bigint")},
+                             keep=["id"])
+    assert sorted(tuple(r) for r in parsed.valid.collect()) == [(1, "a", 1, 7), (2, "b", 2, 7)]
+    assert sorted(r.id for r in parsed.invalid.collect()) == [3, 4]
+
+
+def test_overlapping_ranges_are_refused(spark):
+    from quarry.operators.joins import check_disjoint
+
+    ok = spark.createDataFrame([(1, 5), (6, 9)], "lo long, hi long")
+    check_disjoint(ok, "lo", "hi")
+    bad = spark.createDataFrame([(1, 5), (5, 9)], "lo long, hi long")
+    with pytest.raises(ValueError):
+        check_disjoint(bad, "lo", "hi")

@@ -86,6 +86,18 @@ def bucket_by_rule(column: Column, mapping: Mapping[str, int], default: int) ->
     return (expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)).cast("int")
 
 
+def spread_by(df: DataFrame, key: str, spread: int, salt: str) -> DataFrame:
+    """Hash-partition by ``key`` and a salt of ``spread`` values taken from ``salt``.
+
+    Before ``partitionBy(key)`` this bounds the files per key value to
+    ``spread``, and a key value holding a large share of the rows is written
+    by ``spread`` tasks instead of one. Unlike a range repartition it needs no
+    sampling pass over the input.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(salt)), F.lit(spread))
+    return df.repartition(F.col(key), bucket)
+
+
 def materialize(df: DataFrame, mode: str = "checkpoint") -> DataFrame:
     """Compute once for several uses.
 
@@ -105,18 +117,21 @@ def row_index(df: DataFrame, order: list[Column | str], name: str = "row_index",
               total: str | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in a total order without a single-task window.
 
-    The rows are range-partitioned and sorted by ``order`` (which should end in
-    a unique key), materialized once, and numbered within their partition;
-    each partition's offset comes from a table of partition sizes, whose size
-    is the partition count, so it is broadcast safely. ``total`` optionally
-    adds the row count to every row.
+    The input (keep it to the columns needed) is materialized once, so the
+    range sort's sampling pass and any recomputation read that copy instead
+    of the upstream plan. The rows are then range-partitioned and sorted by
+    ``order``, which must end in a unique key: positions are then
+    deterministic, so the partition-size table and the numbered rows agree
+    even if a stage is recomputed. Each partition's offset comes from the
+    size table, which has one row per partition and is broadcast safely.
+    ``total`` optionally adds the row count to every row.
     """
     ordered = (
-        df.orderBy(*order)
+        materialize(df)
+        .orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    ordered = materialize(ordered)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(

@@ -51,7 +51,11 @@ def adjacent_pairs(df: DataFrame, key: str, order: Sequence[str], value: str,
     equi-join on unique numbers, so a group of any size is spread over all
     tasks instead of landing in one.
     """
-    indexed = row_index(df.select(key, *order, value), [key, *order], "_i")
+    return pairs_of_indexed(row_index(df.select(key, *order, value), [key, *order], "_i"), key, value, names)
+
+
+def pairs_of_indexed(indexed: DataFrame, key: str, value: str, names: tuple[str, str]) -> DataFrame:
+    """Successor pairs of a frame already numbered by :func:`adjacent_pairs`'s order (column ``_i``)."""
     a = indexed.select(F.col(key).alias("_k"), "_i", F.col(value).alias(names[0]))
     b = indexed.select(F.col(key).alias("_k2"), (F.col("_i") - 1).alias("_i"), F.col(value).alias(names[1]))
     return a.join(b, "_i").where(F.col("_k") == F.col("_k2")).select(

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import semi_join
-from quarry.operators.relational import sample_rows, slice_rows
-from quarry.operators.windows import adjacent_pairs, rank_all, top_n_per_group
+from quarry.operators.relational import row_index, sample_rows, slice_rows, spread_by
+from quarry.operators.windows import adjacent_pairs, pairs_of_indexed, rank_all, top_n_per_group
 from quarry.plans.parse import parse_action_lines
 from quarry.session import new_output_dir, use_utc
 from quarry.sources.tables import read_table
@@ -31,11 +31,14 @@ ACTION_COLUMNS = [
 ]
 
 
-def load_actions(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Parse the clickstream: actions partitioned by date, bad lines to quarantine."""
+def load_actions(spark: SparkSession, source: str, output: str, files_per_day: int = 8) -> DataFrame:
+    """Parse the clickstream: actions partitioned by date, bad lines to quarantine.
+
+    Each date is written by ``files_per_day`` tasks (one file each).
+    """
     use_utc(spark)
     parsed = parse_action_lines(read_table(spark, source, "action_log"))
-    parsed.valid.select(*ACTION_COLUMNS).repartitionByRange("action_date", "line_id") \
+    spread_by(parsed.valid.select(*ACTION_COLUMNS), "action_date", files_per_day, "line_id") \
         .write.mode("errorifexists").partitionBy("action_date").parquet(f"{output}/actions")
     parsed.invalid.write.mode("errorifexists").parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/actions")
@@ -151,17 +154,19 @@ def conversion_rates(acts: DataFrame, path: list[int]) -> DataFrame:
     """For each step a -> b of ``path``: direct moves a -> b divided by all visits to a.
 
     Moves are formed over all pages before the path filter; a step without
-    moves gives no row.
+    moves gives no row. The actions are parsed once: the numbered copy that
+    pairs each action with its successor also gives the visit counts.
     """
     steps = list(zip(path[:-1], path[1:]))
     step_cond = None
     for a, b in steps:
         c = (F.col("from_page") == a) & (F.col("to_page") == b)
         step_cond = c if step_cond is None else step_cond | c
-    moves = page_moves(acts).where(step_cond).groupBy("from_page", "to_page").agg(
-        F.count(F.lit(1)).alias("moves")
-    )
-    visits = acts.where(F.col("page_id").isin(path[:-1])).groupBy(F.col("page_id").alias("from_page")).agg(
+    indexed = row_index(acts.select("session_id", "action_time", "line_id", "page_id"),
+                        ["session_id", "action_time", "line_id"], "_i")
+    moves = pairs_of_indexed(indexed, "session_id", "page_id", ("from_page", "to_page")).where(step_cond) \
+        .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+    visits = indexed.where(F.col("page_id").isin(path[:-1])).groupBy(F.col("page_id").alias("from_page")).agg(
         F.count(F.lit(1)).alias("visits")
     )
     return moves.join(visits, "from_page", "left").select(

@@ -6,6 +6,9 @@ few settings for the results to be well defined:
 * times are read and printed in UTC, because the log formats carry no zone;
 * adaptive execution is on, so shuffle partition counts, skewed joins and
   broadcast conversions are decided from runtime statistics;
+* generated methods larger than HotSpot's JIT limit (8000 bytes of bytecode)
+  are not used: the wide parsing projections would otherwise run as
+  never-compiled bytecode, about twice as slow as Spark's interpreted path;
 * outputs, stream checkpoints and lineage cuts live under the folder named by
   ``spark.checkpoint.dir``, which on a cluster is a shared file system.
 """
@@ -38,6 +41,7 @@ def build_session(master: str | None = None, app_name: str = "quarry",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -362,3 +362,9 @@ def access_log_etl(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output_dir(spark, "access_log_etl")
     table = load_access_day(spark, folder, f"{out}/requests", f"{out}/quarantine")
     return table.select("line_id", "request_date", "request_time", "client_ip", "url", "status", "province")
+
+
+def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per HTTP status among valid request lines that carry a status."""
+    parsed = parse_access_lines(_access(spark, folder)).valid
+    return parsed.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("hits"))

@@ -234,3 +234,19 @@ def action_product_ids(spark: SparkSession, folder: str) -> DataFrame:
     return per_kind.select("line_id", "kind", F.posexplode("ids").alias("pos", "product_id")).select(
         "line_id", "kind", (F.col("pos") + 1).cast("int").alias("position"), "product_id"
     )
+
+
+def daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users and sessions with at least one valid action on each day."""
+    return actions(spark, folder).groupBy("action_date").agg(
+        F.countDistinct("user_id").alias("users"), F.countDistinct("session_id").alias("sessions")
+    )
+
+
+def top_search_keywords(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most searched keywords (exact text), ties by keyword, with their rank."""
+    counts = actions(spark, folder).where(F.col("search_keyword").isNotNull()).groupBy(
+        F.col("search_keyword").alias("keyword")).agg(F.count(F.lit(1)).alias("searches"))
+    top = counts.orderBy(F.col("searches").desc(), F.col("keyword").asc()).limit(n)
+    return rank_all(top, [F.col("searches").desc(), F.col("keyword").asc()]).withColumn(
+        "rank", F.col("rank").cast("int"))

@@ -692,3 +692,20 @@ STREAM_VERTICES_SQL = with_(_VERTICES) + "SELECT * FROM vertices"
 
 LOAD_VERTICES_SQL = with_(_VERTICES) + "SELECT label, count(*) AS vertices FROM vertices GROUP BY label"
 
+
+# --- queries of this library's own ------------------------------------------------------------
+
+STATUS_COUNTS_SQL = with_(ACCESS) + """
+SELECT TRY_CAST(f[9] AS INTEGER) AS status, count(*) AS hits FROM requests
+WHERE request_time IS NOT NULL AND len(f) >= 10 AND regexp_full_match(f[9], '-?[0-9]{1,10}')
+  AND TRY_CAST(f[9] AS INTEGER) IS NOT NULL
+GROUP BY ALL"""
+
+DAILY_UNIQUE_USERS_SQL = with_(ACTIONS) + """
+SELECT action_date, count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+FROM actions GROUP BY action_date"""
+
+TOP_SEARCH_KEYWORDS_SQL = with_(ACTIONS) + """
+SELECT search_keyword AS keyword, count(*) AS searches,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, search_keyword) AS INTEGER) AS rank
+FROM actions WHERE search_keyword IS NOT NULL GROUP BY search_keyword QUALIFY rank <= 10"""

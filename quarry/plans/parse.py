@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.network import ipv4_number
 from quarry.functions.text import (
     field_at,
     fields,
@@ -321,7 +320,3 @@ def parse_vertex_values(records: DataFrame) -> Parsed:
     columns = [_at(0).alias("label"), _at(1).try_cast("int").alias("property1"), _at(2).alias("property2")]
     tagged = staged.select(*keep, valid.alias("_valid"), *columns)
     return Parsed(tagged.where("_valid").drop("_valid"), tagged.where(~F.col("_valid")).select(*keep))
-
-
-def ip_number_of(c: Column) -> Column:
-    return ipv4_number(c)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.sources.files import write_text
 
@@ -74,7 +73,3 @@ def export_table(spark: SparkSession, name: str, columns: Sequence[str], path: s
 
 def quarantine(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
-
-
-def key_filter(df: DataFrame, column: str, lower: int, upper: int) -> DataFrame:
-    return df.where((F.col(column) >= lower) & (F.col(column) <= upper))

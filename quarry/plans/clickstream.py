@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import semi_join
-from quarry.operators.relational import row_index, sample_rows, slice_rows, spread_by
+from quarry.operators.relational import materialize, row_index, sample_rows, slice_rows, spread_by
 from quarry.operators.windows import adjacent_pairs, pairs_of_indexed, rank_all, top_n_per_group
 from quarry.plans.parse import parse_action_lines
 from quarry.session import new_output_dir, use_utc
@@ -112,16 +112,37 @@ def hot_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessions_of_hot_categories(acts: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
-    """For each top-``n`` category, its ``k`` sessions with most clicks."""
-    top = rank_hot_categories(acts, n).select(F.col("category_id").alias("click_category_id"))
-    clicks = semi_join(acts.where(F.col("click_category_id").isNotNull()), top, "click_category_id", known_rows=n)
-    counts = clicks.groupBy("click_category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks"))
-    ranked = top_n_per_group(
-        counts, ["click_category_id"], [F.col("clicks").desc(), F.col("session_id").asc()], k
+    """For each top-``n`` category, its ``k`` sessions with most clicks.
+
+    One aggregation with a rollup over (category, session) gives both the
+    category totals that rank the categories and the clicks per session. The
+    aggregate (one row per category and clicking session, far smaller than
+    the clickstream) is materialized, so the actions are read and parsed once.
+    """
+    kind = action_kind(acts)
+    cats = (
+        F.when(kind == "click", F.array(F.col("click_category_id")))
+        .when(kind == "order", F.col("order_category_ids"))
+        .when(kind == "pay", F.col("pay_category_ids"))
     )
-    return ranked.select(
-        F.col("click_category_id").alias("category_id"), "session_id", "clicks", F.col("rank").cast("int")
+    exploded = acts.select(
+        kind.alias("kind"), F.explode(cats).alias("category_id"),
+        F.when(kind == "click", F.col("session_id")).alias("session_id"),
+    ).where(F.col("category_id").isNotNull())
+    both = materialize(exploded.rollup("category_id", "session_id").agg(
+        F.count_if(F.col("kind") == "click").alias("click_count"),
+        F.count_if(F.col("kind") == "order").alias("order_count"),
+        F.count_if(F.col("kind") == "pay").alias("pay_count"),
+        F.grouping_id().alias("_level"),
+    ))
+    categories = both.where(F.col("_level") == 1).drop("session_id", "_level")
+    top = categories.orderBy(*hot_order()).limit(n).select("category_id")
+    sessions = both.where((F.col("_level") == 0) & F.col("session_id").isNotNull() & (F.col("click_count") > 0))
+    counts = semi_join(sessions, top, "category_id", known_rows=n).select(
+        "category_id", "session_id", F.col("click_count").alias("clicks")
     )
+    ranked = top_n_per_group(counts, ["category_id"], [F.col("clicks").desc(), F.col("session_id").asc()], k)
+    return ranked.select("category_id", "session_id", "clicks", F.col("rank").cast("int"))
 
 
 def run_hot_category_sessions(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -92,7 +92,9 @@ def cogroup(frames: Sequence[DataFrame], key: str, values: Sequence[str],
     """For each key found in any frame, one sorted (possibly empty) list per frame.
 
     Each frame is pre-aggregated to one list per key before the outer joins,
-    so the joins see one row per key and side.
+    so the joins see one row per key and side. NULL values are left out of
+    the lists, but a key whose rows all hold NULL still appears, with an
+    empty list.
     """
     out = None
     for frame, value, name in zip(frames, values, names):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregates import geometric_mean, observe_totals
 from quarry.operators.joins import anti_join, cogroup, enrich_broadcast, one_row_per_key, semi_join
 from quarry.operators.windows import top_n_per_group
-from quarry.plans.parse import ORDER_HEADER, order_file_day, parse_order_lines, parse_order_values
+from quarry.plans.parse import order_file_day, parse_order_lines, parse_order_values, tag_order_lines
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
 
@@ -116,17 +116,12 @@ def order_lines_of_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_product_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     """Per product id in orders or catalogue: its ordered quantities and catalogue names."""
-    names = products(spark, folder).where(F.col("name").isNotNull())
-    grouped = cogroup(
-        [order_lines(spark, folder), names], "product_id", ["quantity", "name"], ["quantities", "names"]
-    )
-    keys = order_lines(spark, folder).select("product_id").unionByName(products(spark, folder).select("product_id"))
-    all_keys = keys.where(F.col("product_id").isNotNull()).distinct()
-    out = all_keys.join(grouped, "product_id", "left")
-    return out.select(
-        "product_id",
-        F.coalesce("quantities", F.array().cast("array<int>")).alias("quantities"),
-        F.coalesce("names", F.array().cast("array<string>")).alias("names"),
+    catalogue = products(spark, folder).select(
+        "product_id", F.when(F.col("name").isNotNull(), F.array("name")).otherwise(
+            F.array().cast("array<string>")).alias("_names"))
+    named = catalogue.select("product_id", F.explode_outer("_names").alias("name"))
+    return cogroup(
+        [order_lines(spark, folder), named], "product_id", ["quantity", "name"], ["quantities", "names"]
     )
 
 
@@ -152,17 +147,22 @@ def product_mentions_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of header, valid and invalid lines, observed while the parsed rows are written."""
-    tagged = _tag_lines(read_table(spark, folder, "order_lines"))
+    """Counts of header, valid and invalid lines, observed while the parsed rows are written.
+
+    The lines are tagged in one pass; the metrics are gathered by an
+    observation on that pass, and the same pass writes the valid rows.
+    """
+    tagged = tag_order_lines(read_table(spark, folder, "order_lines"))
     observed, obs = observe_totals(tagged, "order_ingest", {
         "lines": F.count(F.lit(1)),
-        "header_lines": F.count_if(F.col("_kind") == "header"),
-        "valid_lines": F.count_if(F.col("_kind") == "valid"),
-        "invalid_lines": F.count_if(F.col("_kind") == "invalid"),
-        "total_quantity": F.coalesce(F.sum(F.when(F.col("_kind") == "valid", F.col("quantity"))), F.lit(0)).cast("bigint"),
+        "header_lines": F.count_if(F.col("kind") == "header"),
+        "valid_lines": F.count_if(F.col("kind") == "valid"),
+        "invalid_lines": F.count_if(F.col("kind") == "invalid"),
+        "total_quantity": F.coalesce(F.sum(F.when(F.col("kind") == "valid", F.col("quantity"))), F.lit(0))
+        .cast("bigint"),
     })
     out = new_output_dir(spark, "order_ingest_metrics")
-    observed.where(F.col("_kind") == "valid").select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(out)
+    observed.where(F.col("kind") == "valid").select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(out)
     metrics = obs.get
     return spark.createDataFrame(
         [(metrics["lines"], metrics["header_lines"], metrics["valid_lines"], metrics["invalid_lines"],
@@ -171,18 +171,6 @@ def order_ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _tag_lines(raw: DataFrame) -> DataFrame:
-    """Every order line with its kind (``header``, ``valid``, ``invalid``) and parsed fields."""
-    parsed = parse_order_lines(raw)
-    valid = parsed.valid.select(*ORDER_COLUMNS).withColumn("_kind", F.lit("valid"))
-    empty = [F.lit(None).cast(t).alias(c) for c, t in
-             [("order_id", "string"), ("user_id", "string"), ("product_id", "string"),
-              ("price", "decimal(18,2)"), ("quantity", "int")]]
-    invalid = parsed.invalid.select("line_id", *empty, F.lit("invalid").alias("_kind"))
-    headers = raw.where(F.col("line") == ORDER_HEADER).select("line_id", *empty, F.lit("header").alias("_kind"))
-    return valid.unionByName(invalid).unionByName(headers)
-
-
 def category_revenue_where_join(spark: SparkSession, folder: str, category: str = "phones") -> DataFrame:
     """Revenue and line count of one category, written as SQL with the join in ``WHERE``."""
     order_lines(spark, folder).createOrReplaceTempView("valid_order_lines")

@@ -204,6 +204,25 @@ def parse_order_lines(raw: DataFrame) -> Parsed:
     return _split(staged, valid, columns, ["line_id", "file_name", "line"])
 
 
+def tag_order_lines(raw: DataFrame) -> DataFrame:
+    """Every order line, parsed, with its kind: ``header``, ``valid`` or ``invalid`` (one pass)."""
+    staged = with_pieces(raw, pieces("line", ","), "line_id", "file_name", "line")
+    valid = (F.size("_f") == 5) & F.coalesce(
+        (_at(0) != "") & (_at(1) != "") & (_at(2) != "") & is_money(_at(3)) & is_int32(_at(4)), F.lit(False)
+    )
+    kind = F.when(F.col("line") == ORDER_HEADER, F.lit("header")).when(valid, F.lit("valid")).otherwise(
+        F.lit("invalid"))
+    is_valid = kind == "valid"
+    return staged.select(
+        "line_id", "file_name", "line", kind.alias("kind"),
+        F.when(is_valid, _at(0)).alias("order_id"),
+        F.when(is_valid, _at(1)).alias("user_id"),
+        F.when(is_valid, _at(2)).alias("product_id"),
+        F.when(is_valid, _at(3).try_cast("decimal(18,2)")).alias("price"),
+        F.when(is_valid, _at(4).try_cast("int")).alias("quantity"),
+    )
+
+
 def order_file_day(file_name: Column) -> Column:
     """The ``yyyyMMdd`` after ``orders/`` in an order file name, as a date."""
     digits = F.regexp_extract(file_name, r"orders/([0-9]{8})", 1)

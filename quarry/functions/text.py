@@ -124,3 +124,16 @@ def parse_time(c: Column, pattern: str, shape: str) -> Column:
 def parse_date(c: Column, pattern: str, shape: str) -> Column:
     ts = F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(pattern)))
     return F.to_date(ts)
+
+
+def utc_instant(moment) -> Column:
+    """A timestamp literal for a naive ``datetime`` read as UTC, whatever the session's zone."""
+    return F.make_timestamp(
+        F.lit(moment.year), F.lit(moment.month), F.lit(moment.day), F.lit(moment.hour), F.lit(moment.minute),
+        F.lit(moment.second + moment.microsecond / 1_000_000).cast("decimal(16,6)"), F.lit("UTC"),
+    )
+
+
+def ensure_suffix(c: Column, suffix: str) -> Column:
+    """The text with ``suffix`` appended unless it already ends with it."""
+    return F.when(c.endswith(suffix), c).otherwise(F.concat(c, F.lit(suffix)))

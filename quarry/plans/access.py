@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from quarry.functions.network import first_label, http_host, ipv4_number, last_path_segment
+from quarry.functions.text import utc_instant
 from quarry.operators.joins import BROADCAST_ROW_LIMIT, range_join, range_lookup
 from quarry.operators.relational import spread_by
 from quarry.operators.windows import rank_all, rank_distributed, top_n_per_group
@@ -141,7 +142,7 @@ def hits_on_date_of(raw: DataFrame, day: dt.date) -> DataFrame:
     start = dt.datetime(day.year, day.month, day.day)
     end = start + dt.timedelta(days=1)
     t = F.col("request_time")
-    return timed_requests(raw).where((t >= F.lit(start)) & (t < F.lit(end)))
+    return timed_requests(raw).where((t >= utc_instant(start)) & (t < utc_instant(end)))
 
 
 def hits_on_date(spark: SparkSession, folder: str, day: dt.date = dt.date(2026, 3, 17)) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import utc_instant
 from quarry.operators.windows import top_n_per_group
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
@@ -90,8 +91,11 @@ def route_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_outcome(read_at: dt.datetime) -> Column:
-    """``pending``, else ``expired`` (tested first), else ``rejected``, else ``kept``."""
-    r = F.lit(read_at)
+    """``pending``, else ``expired`` (tested first), else ``rejected``, else ``kept``.
+
+    ``read_at`` is a naive datetime in UTC.
+    """
+    r = utc_instant(read_at)
     expires = F.timestamp_micros(F.unix_micros(F.col("ts")) + F.col("ttl_ms") * 1000)
     return (
         F.when(F.col("ts") > r, F.lit("pending"))

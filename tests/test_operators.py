@@ -439,3 +439,18 @@ def test_overlapping_ranges_are_refused(spark):
     bad = spark.createDataFrame([(1, 5), (5, 9)], "lo long, hi long")
     with pytest.raises(ValueError):
         check_disjoint(bad, "lo", "hi")
+
+
+def test_utc_instants_ignore_the_session_zone(spark):
+    import datetime as dt
+
+    from quarry.functions.text import ensure_suffix, utc_instant
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = spark.range(1).select(F.unix_seconds(utc_instant(dt.datetime(2026, 3, 16))).alias("s")).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == int(dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc).timestamp())
+    df = spark.createDataFrame([("a.txt",), ("b",)], "s string")
+    assert [r[0] for r in df.select(ensure_suffix(F.col("s"), ".txt")).collect()] == ["a.txt", "b.txt"]

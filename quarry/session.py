@@ -9,6 +9,8 @@ few settings for the results to be well defined:
 * generated methods larger than HotSpot's JIT limit (8000 bytes of bytecode)
   are not used: the wide parsing projections would otherwise run as
   never-compiled bytecode, about twice as slow as Spark's interpreted path;
+* streaming state (deduplication keys, running totals) lives in RocksDB, off
+  the JVM heap, with changelog checkpoints, so state can outgrow memory;
 * outputs, stream checkpoints and lineage cuts live under the folder named by
   ``spark.checkpoint.dir``, which on a cluster is a shared file system.
 """
@@ -42,6 +44,9 @@ def build_session(master: str | None = None, app_name: str = "quarry",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

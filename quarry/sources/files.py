@@ -170,15 +170,6 @@ def compact_files(spark: SparkSession, df: DataFrame, source_bytes: int, path: s
     return n
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from the file system's listing."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Recursive listing of a folder as ``(path, size, modified)``; contents are not read."""
     return (
@@ -189,6 +180,12 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (a listing; file contents are not read)."""
+    total = file_inventory(spark, path).agg(F.sum("size")).first()[0]
+    return int(total or 0)
+
+
 def write_routed(df: DataFrame, route: Column, path: str, text: str = "line") -> None:
     """Each row to the text output of its route, one folder per route."""
     df.select(F.col(text).alias("value"), route.alias("route")).write.mode("errorifexists") \

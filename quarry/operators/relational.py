@@ -117,16 +117,18 @@ def row_index(df: DataFrame, order: list[Column | str], name: str = "row_index",
               total: str | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in a total order without a single-task window.
 
-    The input (keep it to the columns needed) is materialized once, so the
-    range sort's sampling pass and any recomputation read that copy instead
-    of the upstream plan. The rows are then range-partitioned and sorted by
-    ``order``, which must end in a unique key: positions are then
-    deterministic, so the partition-size table and the numbered rows agree
-    even if a stage is recomputed. Each partition's offset comes from the
-    size table, which has one row per partition and is broadcast safely.
-    ``total`` optionally adds the row count to every row.
+    The input (keep it to the columns needed) is materialized first, so the
+    range sort's sampling pass reads that copy instead of recomputing the
+    upstream plan. The rows are range-partitioned and sorted by ``order``
+    (which should end in a unique key) and tagged with their partition and
+    position, and that result is materialized too: range bounds come from a
+    sample whose seed changes with every evaluation, so the partition-size
+    table and the numbered rows must both read the same frozen copy. Each
+    partition's offset comes from the size table, which has one row per
+    partition and is broadcast safely. ``total`` optionally adds the row
+    count to every row.
     """
-    ordered = (
+    ordered = materialize(
         materialize(df)
         .orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

@@ -454,3 +454,20 @@ def test_utc_instants_ignore_the_session_zone(spark):
     assert got == int(dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc).timestamp())
     df = spark.createDataFrame([("a.txt",), ("b",)], "s string")
     assert [r[0] for r in df.select(ensure_suffix(F.col("s"), ".txt")).collect()] == ["a.txt", "b.txt"]
+
+
+def test_row_index_is_exact_across_many_range_partitions(spark):
+    rnd = random.Random(13)
+    keys = rnd.sample(range(10**9), 20000)
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(16)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        idx = row_index(df, ["k"], "i")
+        first = {r.k: r.i for r in idx.collect()}
+        second = {r.k: r.i for r in idx.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {k: i for i, k in enumerate(sorted(keys))}
+    assert first == want and second == want

@@ -459,13 +459,13 @@ def test_utc_instants_ignore_the_session_zone(spark):
 def test_row_index_is_exact_across_many_range_partitions(spark):
     rnd = random.Random(13)
     keys = rnd.sample(range(10**9), 20000)
-    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(16)
+    df = spark.createDataFrame([(k, f"p{k}") for k in keys], "k long, payload string").repartition(16)
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         idx = row_index(df, ["k"], "i")
         first = {r.k: r.i for r in idx.collect()}
-        second = {r.k: r.i for r in idx.collect()}
+        second = {r.k: r.i for r in idx.select("k", "i").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

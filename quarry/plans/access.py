@@ -29,7 +29,7 @@ from quarry.plans.parse import (
     request_lines,
     request_time,
 )
-from quarry.session import new_output_dir, use_utc
+from quarry.session import new_output_dir, prepare
 from quarry.sources.files import write_routed, write_text
 from quarry.sources.tables import read_table
 
@@ -37,7 +37,7 @@ REGION_DEFAULT = "unknown"
 
 
 def _access(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    prepare(spark)
     return read_table(spark, folder, "access_log")
 
 

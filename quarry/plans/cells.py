@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as cellops
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, prepare
 from quarry.sources.catalog import save_table
 from quarry.sources.tables import read_table
 
@@ -16,6 +16,7 @@ DEVICE_QUALIFIERS = ["name", "age", "city", "os"]
 
 
 def mutation_log(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
     return read_table(spark, folder, "cell_log")
 
 

@@ -14,13 +14,13 @@ from quarry.operators.joins import semi_join
 from quarry.operators.relational import materialize, row_index, sample_rows, slice_rows, spread_by
 from quarry.operators.windows import adjacent_pairs, pairs_of_indexed, rank_all, top_n_per_group
 from quarry.plans.parse import parse_action_lines
-from quarry.session import new_output_dir, use_utc
+from quarry.session import new_output_dir, prepare
 from quarry.sources.tables import read_table
 
 
 def actions(spark: SparkSession, folder: str) -> DataFrame:
     """Valid parsed actions of the raw clickstream in ``folder``."""
-    use_utc(spark)
+    prepare(spark)
     return parse_action_lines(read_table(spark, folder, "action_log")).valid
 
 
@@ -36,7 +36,7 @@ def load_actions(spark: SparkSession, source: str, output: str, files_per_day: i
 
     Each date is written by ``files_per_day`` tasks (one file each).
     """
-    use_utc(spark)
+    prepare(spark)
     parsed = parse_action_lines(read_table(spark, source, "action_log"))
     spread_by(parsed.valid.select(*ACTION_COLUMNS), "action_date", files_per_day, "line_id") \
         .write.mode("errorifexists").partitionBy("action_date").parquet(f"{output}/actions")

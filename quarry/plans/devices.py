@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.parse import distinct_records, parse_device_values, parse_vertex_values
 from quarry.plans.traffic import totals_per_phone, traffic
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, prepare
 from quarry.sources import topics
 from quarry.sources.tables import read_table
 
@@ -20,6 +20,7 @@ DEVICE_COLUMNS = ["part_no", "log_offset", "action", "name", "version", "os", "c
 
 def records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Distinct records of one topic."""
+    prepare(spark)
     return distinct_records(read_table(spark, folder, "topic_records"), topic)
 
 

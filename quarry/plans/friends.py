@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import materialize
-from quarry.session import checkpoint_dir, new_output_dir
+from quarry.session import checkpoint_dir, new_output_dir, prepare
 from quarry.sources.tables import read_table
 
 # Owners of one friend are handled in blocks of this many, so the pairs of a
@@ -58,6 +58,7 @@ def common_friend_triples(edges: DataFrame, block: int = PAIR_BLOCK) -> DataFram
 
 
 def run_common_friends(spark: SparkSession, source: str, output: str) -> DataFrame:
+    prepare(spark)
     triples = common_friend_triples(edges_of(read_table(spark, source, "friend_lists")))
     triples.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
@@ -101,6 +102,7 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of users, each labelled by its smallest member."""
+    prepare(spark)
     edges = edges_of(read_table(spark, folder, "friend_lists"))
     return connected_components(edges, "owner", "friend").select(
         F.col("node").alias("user"), F.col("label").alias("component")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import utc_instant
 from quarry.operators.windows import top_n_per_group
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, prepare
 from quarry.sources.tables import read_table
 
 # Queues bound to the fanout exchange.
@@ -30,6 +30,7 @@ TOPIC_BINDINGS = {"Q1": ["*.orange.*"], "Q2": ["*.*.rabbit", "lazy.#"]}
 
 def messages(spark: SparkSession, folder: str, exchange: str | None = None) -> DataFrame:
     """One row per message (redelivered copies dropped), optionally of one exchange."""
+    prepare(spark)
     df = read_table(spark, folder, "mq_messages")
     if exchange is not None:
         df = df.where(F.col("exchange") == exchange)

@@ -15,7 +15,7 @@ from quarry.operators.aggregates import geometric_mean, observe_totals
 from quarry.operators.joins import anti_join, cogroup, enrich_broadcast, one_row_per_key, semi_join
 from quarry.operators.windows import top_n_per_group
 from quarry.plans.parse import order_file_day, parse_order_lines, parse_order_values, tag_order_lines
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, prepare
 from quarry.sources.tables import read_table
 
 ORDER_COLUMNS = ["line_id", "order_id", "user_id", "product_id", "price", "quantity"]
@@ -26,6 +26,7 @@ def current_product_order() -> list:
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid parsed order lines (with the file each came from)."""
+    prepare(spark)
     return parse_order_lines(read_table(spark, folder, "order_lines")).valid
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import code_points, tokens
 from quarry.operators.relational import search_lines as contains_filter
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, prepare
 from quarry.sources.files import compact_files, file_inventory as list_files, input_bytes, write_text
 from quarry.sources.tables import read_table, table_path
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
     return read_table(spark, folder, "text_lines")
 
 

@@ -53,13 +53,18 @@ def build_session(master: str | None = None, app_name: str = "quarry",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    use_utc(spark)
+    prepare(spark)
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone: every time in the inputs is UTC."""
+def prepare(spark: SparkSession) -> None:
+    """Runtime settings every job relies on, applied to whatever session runs it.
+
+    Times in the inputs are UTC, so the session zone is pinned; generated
+    methods beyond HotSpot's JIT limit are not used (see :func:`build_session`).
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def _is_local(spark: SparkSession) -> bool:

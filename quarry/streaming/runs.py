@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.access import rules as ip_rules
-from quarry.session import new_output_dir, use_utc
+from quarry.session import new_output_dir, prepare
 from quarry.streaming import jobs
 from quarry.streaming.sources import topic_stream
 
 
 def records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    use_utc(spark)
+    prepare(spark)
     return topic_stream(spark, folder, glob="topic_records.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
@@ -69,7 +69,7 @@ def stream_socket_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     from quarry.streaming import table_source
 
-    use_utc(spark)
+    prepare(spark)
     table_source.register(spark)
     lines = (
         spark.readStream.format("parquet_slices")

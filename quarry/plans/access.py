@@ -208,8 +208,16 @@ def ip_range_matches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hits_by_region_of(raw: DataFrame, rule_table: DataFrame) -> DataFrame:
-    counts = region_lookup_of(raw, rule_table).groupBy("province").agg(F.count(F.lit(1)).alias("hits"))
+def hits_by_region_of(raw: DataFrame, rule_table: DataFrame, keep_unknown: bool = True) -> DataFrame:
+    """Requests per province, ranked by hits then province.
+
+    With ``keep_unknown`` requests matching no rule count for ``unknown``;
+    without it they are left out, as an inner range join would.
+    """
+    labelled = region_lookup_of(raw, rule_table)
+    if not keep_unknown:
+        labelled = labelled.where(F.col("province") != REGION_DEFAULT)
+    counts = labelled.groupBy("province").agg(F.count(F.lit(1)).alias("hits"))
     return rank_all(counts, [F.col("hits").desc(), F.col("province").asc()]).withColumn(
         "rank", F.col("rank").cast("int")
     )

@@ -176,3 +176,11 @@ def test_custom_source_counts_like_the_file_source(spark, odd):
     custom = {r.word: r.occurrences for r in runs.stream_socket_lines(spark, odd).collect()}
     files = {r.word: r.occurrences for r in runs.stream_running_word_counts(spark, odd).collect()}
     assert custom == files
+
+
+def test_region_counts_without_unknown_match_the_inner_range_join(spark, odd):
+    raw = read_table(spark, odd, "access_log")
+    rules = access.rules(spark, odd)
+    without = {r.province: r.hits for r in access.hits_by_region_of(raw, rules, keep_unknown=False).collect()}
+    inner = {r.province: r["count"] for r in access.ip_range_matches(spark, odd).groupBy("province").count().collect()}
+    assert without == inner and "unknown" not in without

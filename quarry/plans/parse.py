@@ -22,10 +22,7 @@ from quarry.functions.text import (
     is_decimal_number,
     is_int32,
     is_integer,
-    is_integer_list,
-    is_money,
     is_non_negative_integer,
-    parse_date,
     parse_time,
     pieces,
 )
@@ -87,9 +84,15 @@ def parse_delimited(raw: DataFrame, column: str, sep: str, spec: dict[str, tuple
 
 # --- clickstream ----------------------------------------------------------------------
 
-ACTION_HEADER_FIELDS = 13
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# An integer that always fits a long: up to 18 digits, or 19 starting 1..8.
+_LONG = r"-?(?:[0-9]{1,18}|[1-8][0-9]{18})"
+_ID_LIST = f"(?:null|{_LONG}(?:,{_LONG})*)"
+# The whole clickstream line: 13 fields split by `_`, with their shapes.
+ACTION_LINE_SHAPE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + _LONG + r"_[^_]*_" + _LONG
+    + r"_[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + _LONG + "_" + _LONG
+    + "_" + "_".join([_ID_LIST] * 4) + "_" + _LONG + r"\z"
+)
 
 
 def _id_list(c: Column) -> Column:
@@ -99,20 +102,16 @@ def _id_list(c: Column) -> Column:
 def parse_action_lines(raw: DataFrame) -> Parsed:
     """Clickstream lines of 13 ``_`` fields to the actions table.
 
-    Sentinels become NULL (``null`` keyword or list, ``-1`` click ids), id lists
-    become ``array<bigint>`` in written order with repeats.
+    One anchored regex checks the shape of the whole line (field count,
+    integers that fit a long, id lists, date and time layout); the date and
+    time must also be real. Sentinels become NULL (``null`` keyword or list,
+    ``-1`` click ids), id lists become ``array<bigint>`` in written order with
+    repeats.
     """
     staged = with_pieces(raw, pieces("line", "_"), "line_id", "file_name", "line")
-    action_date = parse_date(_at(0), "yyyy-MM-dd", _DATE_SHAPE)
-    action_time = parse_time(_at(4), "yyyy-MM-dd HH:mm:ss", _DATETIME_SHAPE)
-    lists_ok = None
-    for i in (8, 9, 10, 11):
-        ok = (_at(i) == "null") | is_integer_list(_at(i))
-        lists_ok = ok if lists_ok is None else lists_ok & ok
-    ints_ok = is_integer(_at(1)) & is_integer(_at(3)) & is_integer(_at(6)) & is_integer(_at(7)) & is_integer(_at(12))
-    valid = (F.size("_f") == ACTION_HEADER_FIELDS) & F.coalesce(
-        action_date.isNotNull() & action_time.isNotNull() & ints_ok & lists_ok, F.lit(False)
-    )
+    action_date = F.to_date(F.try_to_timestamp(_at(0), F.lit("yyyy-MM-dd")))
+    action_time = F.try_to_timestamp(_at(4), F.lit("yyyy-MM-dd HH:mm:ss"))
+    valid = F.col("line").rlike(ACTION_LINE_SHAPE) & action_date.isNotNull() & action_time.isNotNull()
     click_cat = _at(6).try_cast("bigint")
     click_prod = _at(7).try_cast("bigint")
     columns = [
@@ -130,7 +129,7 @@ def parse_action_lines(raw: DataFrame) -> Parsed:
         _id_list(_at(11)).alias("pay_product_ids"),
         _at(12).try_cast("bigint").alias("city_id"),
     ]
-    return _split(staged, valid, columns, ["line_id", "file_name", "line"])
+    return _split(staged, F.coalesce(valid, F.lit(False)), columns, ["line_id", "file_name", "line"])
 
 
 # --- web access log ------------------------------------------------------------------
@@ -187,13 +186,19 @@ def request_lines(raw: DataFrame) -> DataFrame:
 ORDER_HEADER = "order_id,user_id,product_id,price,quantity"
 
 
+# A valid order line: three non-empty text fields, a price with at most two
+# decimals that fits decimal(18,2), and a quantity that fits an int.
+ORDER_LINE_SHAPE = r"^[^,]+,[^,]+,[^,]+,[0-9]{1,16}(?:\.[0-9]{1,2})?,-?[0-9]{1,10}\z"
+
+
+def _order_line_valid() -> Column:
+    return F.coalesce(F.col("line").rlike(ORDER_LINE_SHAPE) & _at(4).try_cast("int").isNotNull(), F.lit(False))
+
+
 def parse_order_lines(raw: DataFrame) -> Parsed:
     """CSV order lines to typed rows; header lines are neither valid nor quarantined."""
     body = raw.where(F.col("line") != ORDER_HEADER)
     staged = with_pieces(body, pieces("line", ","), "line_id", "file_name", "line")
-    valid = (F.size("_f") == 5) & F.coalesce(
-        (_at(0) != "") & (_at(1) != "") & (_at(2) != "") & is_money(_at(3)) & is_int32(_at(4)), F.lit(False)
-    )
     columns = [
         _at(0).alias("order_id"),
         _at(1).alias("user_id"),
@@ -201,15 +206,13 @@ def parse_order_lines(raw: DataFrame) -> Parsed:
         _at(3).try_cast("decimal(18,2)").alias("price"),
         _at(4).try_cast("int").alias("quantity"),
     ]
-    return _split(staged, valid, columns, ["line_id", "file_name", "line"])
+    return _split(staged, _order_line_valid(), columns, ["line_id", "file_name", "line"])
 
 
 def tag_order_lines(raw: DataFrame) -> DataFrame:
     """Every order line, parsed, with its kind: ``header``, ``valid`` or ``invalid`` (one pass)."""
     staged = with_pieces(raw, pieces("line", ","), "line_id", "file_name", "line")
-    valid = (F.size("_f") == 5) & F.coalesce(
-        (_at(0) != "") & (_at(1) != "") & (_at(2) != "") & is_money(_at(3)) & is_int32(_at(4)), F.lit(False)
-    )
+    valid = _order_line_valid()
     kind = F.when(F.col("line") == ORDER_HEADER, F.lit("header")).when(valid, F.lit("valid")).otherwise(
         F.lit("invalid"))
     is_valid = kind == "valid"

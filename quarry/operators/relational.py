@@ -86,16 +86,15 @@ def bucket_by_rule(column: Column, mapping: Mapping[str, int], default: int) ->
     return (expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)).cast("int")
 
 
-def spread_by(df: DataFrame, key: str, spread: int, salt: str) -> DataFrame:
-    """Hash-partition by ``key`` and a salt of ``spread`` values taken from ``salt``.
+def by_output_partition(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by ``key`` ahead of ``partitionBy(key)``, in right-sized tasks.
 
-    Before ``partitionBy(key)`` this bounds the files per key value to
-    ``spread``, and a key value holding a large share of the rows is written
-    by ``spread`` tasks instead of one. Unlike a range repartition it needs no
-    sampling pass over the input.
+    The ``rebalance`` hint lets adaptive execution split a key value holding
+    a large share of the rows into several tasks and merge small ones, so
+    each output folder gets files near the advisory partition size, however
+    large the data grows.
     """
-    bucket = F.pmod(F.xxhash64(F.col(salt)), F.lit(spread))
-    return df.repartition(F.col(key), bucket)
+    return df.hint("rebalance", key)
 
 
 def materialize(df: DataFrame, mode: str = "checkpoint") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 from quarry.functions.network import first_label, http_host, ipv4_number, last_path_segment
 from quarry.functions.text import utc_instant
 from quarry.operators.joins import BROADCAST_ROW_LIMIT, range_join, range_lookup
-from quarry.operators.relational import spread_by
+from quarry.operators.relational import by_output_partition
 from quarry.operators.windows import rank_all, rank_distributed, top_n_per_group
 from quarry.plans.parse import (
     FULL_LINE_FIELDS,
@@ -342,8 +342,7 @@ def approx_unique_visitors_per_url(spark: SparkSession, folder: str, rsd: float
 # --- daily load ------------------------------------------------------------------------
 
 
-def load_access_day(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
-                    files_per_day: int = 8) -> DataFrame:
+def load_access_day(spark: SparkSession, source: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Parse, label regions and store requests partitioned by UTC date.
 
     Partitions are overwritten dynamically: a rerun replaces the dates it
@@ -361,7 +360,7 @@ def load_access_day(spark: SparkSession, source: str, table_path: str, quarantin
         "status",
         "province",
     )
-    spread_by(rows, "request_date", files_per_day, "line_id").write.mode("overwrite") \
+    by_output_partition(rows, "request_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("request_date").parquet(table_path)
     parsed.invalid.write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(table_path)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import semi_join
-from quarry.operators.relational import materialize, row_index, sample_rows, slice_rows, spread_by
+from quarry.operators.relational import by_output_partition, materialize, row_index, sample_rows, slice_rows
 from quarry.operators.windows import adjacent_pairs, pairs_of_indexed, rank_all, top_n_per_group
 from quarry.plans.parse import parse_action_lines
 from quarry.session import new_output_dir, prepare
@@ -31,14 +31,11 @@ ACTION_COLUMNS = [
 ]
 
 
-def load_actions(spark: SparkSession, source: str, output: str, files_per_day: int = 8) -> DataFrame:
-    """Parse the clickstream: actions partitioned by date, bad lines to quarantine.
-
-    Each date is written by ``files_per_day`` tasks (one file each).
-    """
+def load_actions(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Parse the clickstream: actions partitioned by date, bad lines to quarantine."""
     prepare(spark)
     parsed = parse_action_lines(read_table(spark, source, "action_log"))
-    spread_by(parsed.valid.select(*ACTION_COLUMNS), "action_date", files_per_day, "line_id") \
+    by_output_partition(parsed.valid.select(*ACTION_COLUMNS), "action_date") \
         .write.mode("errorifexists").partitionBy("action_date").parquet(f"{output}/actions")
     parsed.invalid.write.mode("errorifexists").parquet(f"{output}/quarantine")
     return spark.read.parquet(f"{output}/actions")

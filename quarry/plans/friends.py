@@ -75,7 +75,8 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     Min-label propagation over the undirected edges, with pointer jumping
     (a node adopts its label's label) so long chains settle in a logarithmic
     number of rounds. Each round's labels are checkpointed to cut the lineage,
-    and rounds stop when no label changes.
+    together with a flag telling whether the node's label went down (its old
+    label travels through the same aggregation), and rounds stop when none did.
     """
     checkpoint_dir(edges.sparkSession)
     und = edges.where(F.col(src) != F.col(dst)).select(F.col(src).alias("a"), F.col(dst).alias("b"))
@@ -84,19 +85,21 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     labels = materialize(nodes.withColumn("label", F.col("node")))
     while True:
         from_neighbours = und.join(labels, und["b"] == labels["node"]).select(
-            und["a"].alias("node"), labels["label"]
+            und["a"].alias("node"), labels["label"], F.lit(None).cast("string").alias("_own")
+        )
+        own = labels.select("node", "label", F.col("label").alias("_own"))
+        proposed = from_neighbours.unionByName(own).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("_own").alias("_old")
         )
-        proposed = from_neighbours.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         hop = labels.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
         jumped = proposed.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"),
+            "_old",
         )
-        new_labels = materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+        step = materialize(jumped.withColumn("_changed", F.col("label") < F.col("_old")))
+        labels = step.select("node", "label")
+        if step.where("_changed").limit(1).count() == 0:
             return labels
 
 

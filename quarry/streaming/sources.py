@@ -110,9 +110,49 @@ def to_upsert_log(stream: DataFrame, path: str, checkpoint: str, mode: str = "up
     return run_available(writer)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current value of every key in an upsert log: its row from the latest batch."""
+def _latest_base(spark: SparkSession, path: str) -> int | None:
+    """Highest batch id compacted into ``<path>_base``, or None."""
+    try:
+        bases = spark.read.parquet(f"{path}_base").select(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return None
+    return bases
+
+
+def _fold(spark: SparkSession, path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Each key's row from its latest batch, starting from the newest base if any."""
     log = spark.read.parquet(path)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
     values = [c for c in log.columns if c not in (*keys, "batch")]
+    base_upto = _latest_base(spark, path)
+    if base_upto is not None:
+        base = spark.read.parquet(f"{path}_base").where(F.col("upto") == base_upto) \
+            .select(*keys, *values, F.col("upto").alias("batch"))
+        log = base.unionByName(log.where(F.col("batch") > base_upto).select(*keys, *values, "batch"))
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current value of every key in an upsert log: its row from the latest batch.
+
+    When the log has been compacted, the newest compacted base stands in for
+    every batch up to it, and only later batch folders are read (the batch id
+    is a partition column, so older folders are skipped unread).
+    """
+    return _fold(spark, path, keys)
+
+
+def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> int:
+    """Fold every batch written so far into a new base ``<path>_base/upto=<id>``.
+
+    Later reads start from that base. Nothing is deleted: the folded batch
+    folders stay on disk but are no longer read. Returns the batch id folded
+    up to; batches committed meanwhile stay in the log and are read as usual.
+    """
+    upto = spark.read.parquet(path).select(F.max("batch")).first()[0]
+    _fold(spark, path, keys, upto).write.mode("errorifexists").parquet(f"{path}_base/upto={upto}")
+    return upto

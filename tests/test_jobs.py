@@ -184,3 +184,20 @@ def test_region_counts_without_unknown_match_the_inner_range_join(spark, odd):
     without = {r.province: r.hits for r in access.hits_by_region_of(raw, rules, keep_unknown=False).collect()}
     inner = {r.province: r["count"] for r in access.ip_range_matches(spark, odd).groupBy("province").count().collect()}
     assert without == inner and "unknown" not in without
+
+
+def test_upsert_log_compaction_keeps_the_current_values(spark):
+    from quarry.streaming.sources import compact_upsert_log, read_latest, upsert_batches
+
+    path = tempfile.mkdtemp(prefix="quarry-upsert-") + "/log"
+    write = upsert_batches(path)
+    schema = "k string, n long"
+    # made-up batches of changed totals
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 3)], schema), 1)
+    assert compact_upsert_log(spark, path, ["k"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    assert {r.k: r.n for r in read_latest(spark, path, ["k"]).collect()} == {"a": 3, "b": 5, "c": 1}
+    assert compact_upsert_log(spark, path, ["k"]) == 2
+    write(spark.createDataFrame([("a", 4)], schema), 3)
+    assert {r.k: r.n for r in read_latest(spark, path, ["k"]).collect()} == {"a": 4, "b": 5, "c": 1}

@@ -13,12 +13,25 @@ from pyspark.sql import functions as F
 from quarry.plans.access import rules as ip_rules
 from quarry.session import new_output_dir, prepare
 from quarry.streaming import jobs
+from quarry.sources.files import file_inventory
+from quarry.sources.tables import table_path
 from quarry.streaming.sources import topic_stream
 
 
 def records(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The folder's topic records as a stream.
+
+    A file source streams a directory: a table stored as one file is picked
+    out of the folder by name, a table stored as a directory of part files is
+    streamed from that directory.
+    """
     prepare(spark)
-    return topic_stream(spark, folder, glob="topic_records.parquet", max_files_per_trigger=max_files_per_trigger)
+    table = table_path(folder, "topic_records")
+    files = file_inventory(spark, table).select("path").limit(2).collect()
+    if len(files) == 1 and files[0].path.rstrip("/").endswith("/topic_records.parquet"):
+        return topic_stream(spark, folder, glob="topic_records.parquet", max_files_per_trigger=max_files_per_trigger)
+    return topic_stream(spark, table, max_files_per_trigger=max_files_per_trigger,
+                        options={"recursiveFileLookup": "true"})
 
 
 def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:

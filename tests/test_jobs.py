@@ -201,3 +201,11 @@ def test_upsert_log_compaction_keeps_the_current_values(spark):
     assert compact_upsert_log(spark, path, ["k"]) == 2
     write(spark.createDataFrame([("a", 4)], schema), 3)
     assert {r.k: r.n for r in read_latest(spark, path, ["k"]).collect()} == {"a": 4, "b": 5, "c": 1}
+
+
+def test_topic_table_stored_as_a_directory_streams_the_same(spark, odd):
+    folder = tempfile.mkdtemp(prefix="quarry-dirtable-")
+    read_table(spark, odd, "topic_records").repartition(3).write.parquet(f"{folder}/topic_records.parquet")
+    from_dir = {tuple(r) for r in runs.read_topic_records(spark, folder).collect()}
+    from_file = {tuple(r) for r in runs.read_topic_records(spark, odd).collect()}
+    assert from_dir == from_file

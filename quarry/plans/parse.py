@@ -22,7 +22,6 @@ from quarry.functions.text import (
     is_decimal_number,
     is_int32,
     is_integer,
-    is_non_negative_integer,
     parse_time,
     pieces,
 )
@@ -235,13 +234,24 @@ def order_file_day(file_name: Column) -> Column:
 # --- phone traffic --------------------------------------------------------------------
 
 
+# A usable traffic line: at least three leading fields, then upload and download
+# (non-negative, fitting a long) and an int status, then only trailing tabs.
+_COUNT = r"(?:[0-9]{1,18}|[1-8][0-9]{18})"
+TRAFFIC_LINE_SHAPE = r"^(?:[^\t]*\t){3,}" + _COUNT + r"\t" + _COUNT + r"\t-?[0-9]{1,10}\t*\z"
+
+
 def parse_traffic_lines(raw: DataFrame, keep_line: bool = False) -> Parsed:
-    """Tab lines of 7 or 8 fields; up, down and status counted from the end."""
+    """Tab lines of 7 or 8 fields; up, down and status counted from the end.
+
+    One anchored regex checks the line (at least six fields once trailing
+    empty fields are dropped, numeric last three); the status must also fit
+    an int.
+    """
     staged = with_pieces(raw, fields("line", "\t"), "line_id", "file_name", "line")
     f = F.col("_f")
     up, down, status = field_at(f, -3), field_at(f, -2), field_at(f, -1)
-    valid = (F.size(f) >= 6) & F.coalesce(
-        is_non_negative_integer(up) & is_non_negative_integer(down) & is_int32(status), F.lit(False)
+    valid = F.coalesce(
+        F.col("line").rlike(TRAFFIC_LINE_SHAPE) & status.try_cast("int").isNotNull(), F.lit(False)
     )
     columns = [
         _at(1).alias("phone"),

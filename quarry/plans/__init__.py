@@ -1,0 +1 @@
+"""Jobs over the raw tables: parsing, then the analytics of each domain."""

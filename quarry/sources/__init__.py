@@ -1,0 +1 @@
+"""Reading and writing: raw tables, files, catalog tables, databases and topics."""

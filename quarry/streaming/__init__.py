@@ -1,0 +1 @@
+"""Structured Streaming: sources, exactly-once sinks, stateful and windowed jobs."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, license_scan, mixing, url_rules
+from quarry.llm import exact_dedup, license_scan, mixing, perplexity, url_rules
 from quarry.sources.tables import read_table
 
 #: Host, path prefix and verdict of the crawl's URL rules.
@@ -17,6 +17,11 @@ URL_RULES = [
 ]
 
 
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document and whether it is usual for its language."""
+    return perplexity.classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays for it."""
     return exact_dedup.copy_groups(read_table(spark, folder, "documents"))

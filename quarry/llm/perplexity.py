@@ -186,7 +186,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
             .where("good").select("doc_id", F.lit(True).alias("trusted")))
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(5)) == 0
     train = F.coalesce("trusted", F.lit(False)) & ~held_out
-    grams = checkpointed(count_grams(texts.join(good, "doc_id", "left").select("text", train.alias("train"))))
+    # Labels grow with the documents, so texts always meet them by a shuffle, whatever their number.
+    labelled = texts.join(good.hint("shuffle_hash"), "doc_id", "left")
+    grams = checkpointed(count_grams(labelled.select("text", train.alias("train"))))
     scored = score_texts(texts, checkpointed(gram_probabilities(grams)))
     scored = scored.join(good, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
 

@@ -45,3 +45,34 @@ def with_running_start(df: DataFrame, key: str, section: Column, order: list[Col
         .withColumn(name, F.col("_base") + F.col("_inside"))
         .drop("_section", "_value", "_inside", "_key", "_at", "_base")
     )
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component`` (the smallest id it reaches) for every end of ``edges`` (``a``, ``b``).
+
+    Each round links every node's larger neighbours, then its smaller ones, to
+    the smallest neighbour, until all nodes hang on their component's smallest.
+    The rows stay as many as the edges at most, and rounds grow with the log of
+    the longest chain. Edges of a node with itself keep it as its own component.
+    """
+    loops = edges.where("a = b").select("a").distinct()
+    edges = checkpointed(edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = checkpointed(edges.distinct())
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        edges = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+            least.select("a", F.col("m").alias("b")))
+        edges = checkpointed(edges.where("a <> b").distinct())
+    found = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).unionByName(
+        loops.select(F.col("a").alias("id"), F.col("a").alias("component")))
+    return found.unionByName(roots).groupBy("id").agg(F.min("component").alias("component"))

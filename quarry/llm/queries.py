@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, license_scan, mixing, perplexity, url_rules
+from quarry.llm import exact_dedup, license_scan, mixing, ngram_join, perplexity, url_rules
 from quarry.sources.tables import read_table
 
 #: Host, path prefix and verdict of the crawl's URL rules.
@@ -41,3 +41,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in every document."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by sets of four-word shingles that are 85 percent alike or more."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)

@@ -55,10 +55,8 @@ def components(edges: DataFrame) -> DataFrame:
     The rows stay as many as the edges at most, and rounds grow with the log of
     the longest chain. Edges of a node with itself keep it as its own component.
     """
-    loops = edges.where("a = b").select("a").distinct()
-    edges = checkpointed(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
+    given = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    loops, edges, state = given.where("a = b").select("a"), given.where("a <> b"), None
     while True:
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
@@ -76,3 +74,9 @@ def components(edges: DataFrame) -> DataFrame:
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).unionByName(
         loops.select(F.col("a").alias("id"), F.col("a").alias("component")))
     return found.unionByName(roots).groupBy("id").agg(F.min("component").alias("component"))
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids`` (one column, nulls included), all columns as they were."""
+    wanted = ids.toDF("_wanted").distinct()
+    return docs.join(wanted, F.col(id_col).eqNullSafe(F.col("_wanted")), "left_semi")

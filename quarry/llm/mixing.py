@@ -153,3 +153,25 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     return with_words.unionByName(placed.where("size = 0"), allowMissingColumns=True).select(
         "doc_id", "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents that a mix takes, once for each time, with the columns of ``docs``.
+
+    Where the mix takes only the first words of a document, the text has only
+    those, with single spaces. ``n_chars``, if there is one, follows the text.
+    Documents without words are in no mix.
+    """
+    taken = words_taken(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
+    taken = taken.groupBy("doc_id", "size").agg(F.max("taken").alias("_taken")).withColumnsRenamed(
+        {"doc_id": "_id", "size": "_size"})
+    once = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (word_count(F.col(text_col)) == F.col("_size")))
+    times = once.withColumn("_time", F.explode(F.expr("sequence(0L, (_taken - 1) div _size)")))
+    words = F.filter(F.split(text_col, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    left = F.col("_taken") - F.col("_time") * F.col("_size")
+    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(
+        F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
+    out = times.withColumn(text_col, text)
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)

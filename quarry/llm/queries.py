@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, license_scan, mixing, ngram_join, perplexity, url_rules
+from quarry.llm import exact_dedup, license_scan, mixing, ngram_join, packing, perplexity, url_rules
 from quarry.sources.tables import read_table
 
 #: Host, path prefix and verdict of the crawl's URL rules.
@@ -46,3 +46,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents joined by sets of four-word shingles that are 85 percent alike or more."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces packed into sequences of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"))

@@ -69,14 +69,19 @@ def _same(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd
     return keys[first], ids[first], links[links.a != links.b].drop_duplicates()
 
 
-def candidate_links(sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join all texts (``id``, ``text``) sharing a signature.
+def set_key(found: np.ndarray) -> int:
+    """A number for the whole set; texts with equal sets have the same."""
+    return int.from_bytes(hashlib.md5(found.tobytes()).digest()[:8], "little", signed=True)
 
-    Each task keeps one text per signature and links the others with it, so a
+
+def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the keys of all sets in ``text`` that share a signature.
+
+    Each task keeps one set per signature and links the others with it, so a
     signature has one row per task in the shuffle, however many texts share it.
     Signatures are shuffled packed, by a shard of their hash.
     """
-    shards = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, owners, size = [], [], 0
@@ -93,9 +98,10 @@ def candidate_links(sets: DataFrame, words: int, percent: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["shard", "keys", "ids"])
 
         for frame in frames:
-            for number, text in zip(frame.id, frame.text):
-                held.append(signatures(shingles(text, words), percent))
-                owners.append(np.full(len(held[-1]), number, np.int64))
+            for text in frame.text:
+                found = shingles(text, words)
+                held.append(signatures(found, percent))
+                owners.append(np.full(len(held[-1]), set_key(found), np.int64))
                 size += len(held[-1])
                 if size > HELD:
                     yield from packed()
@@ -112,7 +118,7 @@ def candidate_links(sets: DataFrame, words: int, percent: int) -> DataFrame:
                                         np.frombuffer(b"".join(frame.ids[signed]), np.int64))[2]])
         return out.drop_duplicates()
 
-    packed = sets.mapInPandas(sign, "shard int, keys binary, ids binary")
+    packed = texts.select("text").mapInPandas(sign, "shard int, keys binary, ids binary")
     return packed.groupBy("shard").applyInPandas(meet, "a long, b long")
 
 
@@ -213,16 +219,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for frame in frames:
             found = [shingles(t, words) for t in frame.text]
             yield pd.DataFrame({"id": frame.id.astype("Int64"), "n": [len(s) for s in found],
+                                "key": [set_key(s) for s in found],
                                 "digest": [hashlib.md5(s.tobytes()).digest() for s in found]})
 
-    sets = checkpointed(texts.mapInPandas(measure, "id long, n long, digest binary"))
+    sets = checkpointed(texts.mapInPandas(measure, "id long, n long, key long, digest binary"))
     equal = sets.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "digest").join(equal, "digest")
-                         .select("id", "first"))
+    equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "key", "digest").join(equal, "digest")
+                         .select("id", "key", "first"))
     named = texts.where("id is not null")
-    clusters = components(candidate_links(named, words, percent))
-    standing = equal.where("id = first").select("id").distinct()
-    asked = clusters.join(standing, "id").withColumnRenamed("component", "cluster")
+    clusters = components(candidate_links(named, words, percent)).select(
+        F.col("id").alias("key"), F.col("component").alias("cluster"))
+    asked = equal.where("id = first").join(clusters, "key").select("id", "cluster").distinct()
     links = verified_links(named.join(asked.hint("shuffle_hash"), "id"), words, percent)
     groups = components(links.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return sets.join(groups, "id", "left").select(

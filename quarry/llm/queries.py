@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import exact_dedup, license_scan, mixing, ngram_join, packing, perplexity, url_rules
+from quarry.llm import (
+    embedding_links,
+    exact_dedup,
+    html_text,
+    license_scan,
+    mixing,
+    ngram_join,
+    packing,
+    perplexity,
+    url_rules,
+)
 from quarry.sources.tables import read_table
 
 #: Host, path prefix and verdict of the crawl's URL rules.
@@ -51,3 +61,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces packed into sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors joined by cosines of 0.9 or more."""
+    return embedding_links.link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on every page."""
+    return html_text.extract_text(read_table(spark, folder, "pages"))

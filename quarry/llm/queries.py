@@ -13,6 +13,7 @@ from quarry.llm import (
     ngram_join,
     packing,
     perplexity,
+    repeated_passages,
     url_rules,
 )
 from quarry.sources.tables import read_table
@@ -71,3 +72,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article on every page."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 200 bytes that stand elsewhere too."""
+    return repeated_passages.without_repeats(read_table(spark, folder, "documents")).drop("kept")

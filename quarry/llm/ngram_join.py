@@ -27,36 +27,35 @@ def bands(most: int, percent: int) -> np.ndarray:
     return np.array(lows)
 
 
-def signatures(found: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set; two sets of ``percent`` similarity or more that differ share one at least.
+def bands_of(size: int, percent: int) -> list[int]:
+    """The bands a set takes part in: its own, as the smaller of a pair, and the one below, as the larger."""
+    own = int(np.searchsorted(bands(size, percent), size, "right")) - 1
+    return [own, own - 1] if own > 0 else [own]
 
-    A set may be the smaller of a pair in its own band or the larger in the band
-    below. In either, the sets of a pair differ in at most k features, so of
+
+def signatures(found: np.ndarray, percent: int, band: int) -> np.ndarray:
+    """Signatures of a set in a band; two sets of ``percent`` similarity or more that differ share one at least.
+
+    In a band, the sets of a pair differ in at most k features, so of
     more than k parts of the feature domain, those left over hold the same
     features in both sets, and each part's features make a signature. There are
     as many parts over as a set is likely to have empty ones, so empty parts
     count only in sets that have more.
     """
-    if not len(found):
-        return found
-    lows = bands(len(found), percent)
-    own = int(np.searchsorted(lows, len(found), "right")) - 1
-    out = []
-    for band in {max(own - 1, 0), own}:
-        differ = (int(lows[band]) * 100 // percent) * (100 - percent) // percent
-        if not differ:
-            continue
-        spare = 2 + differ // 40 if percent >= 85 else 2 + differ // 20
-        parts = differ + 1 + spare
-        part = (found >> np.uint64(11)) % np.uint64(parts)
-        order = np.argsort(part)
-        begins = np.flatnonzero(np.diff(part[order], prepend=-1))
-        key = np.uint64(band << 32) + part[order][begins]
-        out.append(mix(np.add.reduceat(mix(found[order]), begins) ^ mix(key)))
-        if parts - len(begins) > spare:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-            out.append(mix(mix(np.uint64(band << 32) + empty)))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    differ = (int(bands(len(found), percent)[band]) * 100 // percent) * (100 - percent) // percent
+    if not differ:
+        return np.zeros(0, np.uint64)
+    spare = 2 + differ // 40 if percent >= 85 else 2 + differ // 20
+    parts = differ + 1 + spare
+    part = (found >> np.uint64(11)) % np.uint64(parts)
+    order = np.argsort(part)
+    begins = np.flatnonzero(np.diff(part[order], prepend=-1))
+    key = np.uint64(band << 32) + part[order][begins]
+    out = mix(np.add.reduceat(mix(found[order]), begins) ^ mix(key))
+    if parts - len(begins) <= spare:
+        return out
+    empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
+    return np.append(out, mix(mix(np.uint64(band << 32) + empty)))
 
 
 def _same(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
@@ -69,9 +68,15 @@ def _same(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd
     return keys[first], ids[first], links[links.a != links.b].drop_duplicates()
 
 
-def set_key(found: np.ndarray) -> int:
-    """A number for the whole set; texts with equal sets have the same."""
-    return int.from_bytes(hashlib.md5(found.tobytes()).digest()[:8], "little", signed=True)
+def set_keys(found: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """The set's bands, each with a number for the set in that band; equal sets have equal numbers."""
+    whole = hashlib.md5(found.tobytes())
+    out = []
+    for band in bands_of(len(found), percent) if len(found) else ():
+        own = whole.copy()
+        own.update(band.to_bytes(4, "little"))
+        out.append((band, int.from_bytes(own.digest()[:8], "little", signed=True)))
+    return out
 
 
 def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -100,9 +105,10 @@ def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         for frame in frames:
             for text in frame.text:
                 found = shingles(text, words)
-                held.append(signatures(found, percent))
-                owners.append(np.full(len(held[-1]), set_key(found), np.int64))
-                size += len(held[-1])
+                for band, key in set_keys(found, percent):
+                    held.append(signatures(found, percent, band))
+                    owners.append(np.full(len(held[-1]), key, np.int64))
+                    size += len(held[-1])
                 if size > HELD:
                     yield from packed()
                     held, owners, size = [], [], 0
@@ -161,7 +167,7 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
 
 
 def verified_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join the truly similar texts of each ``cluster`` (``id``, ``text``, ``cluster``).
+    """Links ``a``, ``b`` that join the truly similar texts of each cluster (``id``, ``text``, ``clusters``).
 
     Small clusters share tasks. A cluster with more shingles than a task should
     hold is dealt to blocks, and every two blocks meet in a task.
@@ -171,10 +177,11 @@ def verified_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [shingles(t, words) for t in frame.text]
-            yield pd.DataFrame({"id": frame.id, "cluster": frame.cluster, "n": [len(s) for s in found],
+            yield pd.DataFrame({"id": frame.id, "clusters": frame.clusters, "n": [len(s) for s in found],
                                 "found": [s.tobytes() for s in found]})
 
-    sets = checkpointed(texts.mapInPandas(cut, "id long, cluster long, n long, found binary"))
+    sets = checkpointed(texts.mapInPandas(cut, "id long, clusters array<long>, n long, found binary"))
+    sets = sets.select("id", "n", "found", F.explode("clusters").alias("cluster"))
     blocks = sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (
@@ -205,8 +212,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id that links reach, its own included).
 
     Equal sets are joined first, and one document stands for them. Documents
-    that share a signature are candidates, and the exact similarity is computed
-    among the candidates' whole sets. All links between different texts count.
+    that signatures connect within a size band are candidates, and the exact
+    similarity is computed among the candidates' whole sets. All links between different texts count.
 
     A text of fewer words has one shingle, of all of them. Null texts and texts
     without words have none and link with nothing. Rows that repeat an id are
@@ -219,17 +226,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for frame in frames:
             found = [shingles(t, words) for t in frame.text]
             yield pd.DataFrame({"id": frame.id.astype("Int64"), "n": [len(s) for s in found],
-                                "key": [set_key(s) for s in found],
+                                "keys": [[key for _, key in set_keys(s, percent)] for s in found],
                                 "digest": [hashlib.md5(s.tobytes()).digest() for s in found]})
 
-    sets = checkpointed(texts.mapInPandas(measure, "id long, n long, key long, digest binary"))
+    sets = checkpointed(texts.mapInPandas(measure, "id long, n long, keys array<long>, digest binary"))
     equal = sets.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "key", "digest").join(equal, "digest")
-                         .select("id", "key", "first"))
+    equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "keys", "digest").join(equal, "digest")
+                         .select("id", "keys", "first"))
     named = texts.where("id is not null")
     clusters = components(candidate_links(named, words, percent)).select(
         F.col("id").alias("key"), F.col("component").alias("cluster"))
-    asked = equal.where("id = first").join(clusters, "key").select("id", "cluster").distinct()
+    asked = (equal.where("id = first").select("id", F.explode("keys").alias("key")).join(clusters, "key")
+             .groupBy("id").agg(F.collect_set("cluster").alias("clusters")))
     links = verified_links(named.join(asked.hint("shuffle_hash"), "id"), words, percent)
     groups = components(links.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return sets.join(groups, "id", "left").select(

@@ -9,7 +9,7 @@ import pytest
 from quarry.llm import ngram_join
 from quarry.llm.common import components
 from quarry.llm.hashing import shingles, word_hashes
-from quarry.llm.ngram_join import near_duplicates, signatures
+from quarry.llm.ngram_join import bands_of, near_duplicates, signatures
 
 SCHEMA = "doc_id long, text string, n_shingles int, component_id string, id string"
 
@@ -84,7 +84,8 @@ def test_similar_sets_share_a_signature():
             cut = int(rng.integers(0, most + 1))
             a, b = np.union1d(both, more[:cut]), np.union1d(both, more[cut:])
             if most:
-                assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
+                shared = set(bands_of(len(a), percent)) & set(bands_of(len(b), percent))
+                assert any(len(np.intersect1d(signatures(a, percent, i), signatures(b, percent, i))) for i in shared)
 
 
 def test_words_across_parts(monkeypatch):

@@ -94,7 +94,7 @@ def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         def packed() -> Iterator[pd.DataFrame]:
             keys, ids, links = _same(np.concatenate(held), np.concatenate(owners))
             shard = (keys % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
+            order = np.lexsort((ids, shard))  # a set's number repeats side by side, which compresses
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = [(s, keys[order[low:high]].tobytes(), ids[order[low:high]].tobytes())
                     for s, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])) if high > low]
@@ -166,40 +166,53 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return pairs[:, 0], pairs[:, 1]
 
 
-def verified_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that join the truly similar texts of each cluster (``id``, ``text``, ``clusters``).
+def _stored(found: np.ndarray) -> bytes:
+    """Six bytes of each shingle's hash, enough to tell the shingles of two texts apart."""
+    return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
+
+def _restored(stored: bytes) -> np.ndarray:
+    out = np.zeros((len(stored) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(stored, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
+def verified_links(texts: DataFrame, asked: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the truly similar ``texts`` (``id``, ``text``) of each cluster.
+
+    ``asked`` has ``id``, ``cluster`` and ``n``, the size of the text's set.
     Small clusters share tasks. A cluster with more shingles than a task should
     hold is dealt to blocks, and every two blocks meet in a task.
     """
     bins = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = asked.groupBy("cluster").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(
+        F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")))
+    dealt = (
+        asked.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .groupBy("id").agg(F.collect_list(F.struct(task.alias("task"), "cluster")).alias("tasks"))
+    )
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [shingles(t, words) for t in frame.text]
-            yield pd.DataFrame({"id": frame.id, "clusters": frame.clusters, "n": [len(s) for s in found],
-                                "found": [s.tobytes() for s in found]})
+            found = [_stored(shingles(t, words)) for t in frame.text]
+            yield pd.DataFrame({"id": frame.id, "tasks": frame.tasks, "found": found})
 
-    sets = checkpointed(texts.mapInPandas(cut, "id long, clusters array<long>, n long, found binary"))
-    sets = sets.select("id", "n", "found", F.explode("clusters").alias("cluster"))
-    blocks = sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (
-        sets.join(blocks, "cluster").withColumn("block", block)
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(
-            F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))))
-    )
+    sets = texts.join(dealt.hint("shuffle_hash"), "id").mapInPandas(
+        cut, "id long, tasks array<struct<task:long,cluster:long>>, found binary")
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})]
         for _, part in frame.groupby("cluster"):
             if len(part) > 1:
-                found = [np.frombuffer(x, np.uint64) for x in part.found]
+                found = [_restored(x) for x in part.found]
                 out.append(pd.DataFrame(dict(zip("ab", similar_links(part.id.to_numpy(), found, percent)))))
         return pd.concat(out)
 
-    return dealt.select("task", "cluster", "id", "found").groupBy("task").applyInPandas(compare, "a long, b long")
+    return sets.select("id", "found", F.inline("tasks")).groupBy("task").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -231,14 +244,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = checkpointed(texts.mapInPandas(measure, "id long, n long, keys array<long>, digest binary"))
     equal = sets.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"))
-    equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "keys", "digest").join(equal, "digest")
-                         .select("id", "keys", "first"))
+    equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "n", "keys", "digest").join(equal, "digest")
+                         .select("id", "n", "keys", "first"))
     named = texts.where("id is not null")
     clusters = components(candidate_links(named, words, percent)).select(
         F.col("id").alias("key"), F.col("component").alias("cluster"))
-    asked = (equal.where("id = first").select("id", F.explode("keys").alias("key")).join(clusters, "key")
-             .groupBy("id").agg(F.collect_set("cluster").alias("clusters")))
-    links = verified_links(named.join(asked.hint("shuffle_hash"), "id"), words, percent)
+    asked = (equal.where("id = first").select("id", "n", F.explode("keys").alias("key")).join(clusters, "key")
+             .groupBy("id", "cluster").agg(F.max("n").alias("n")))
+    links = verified_links(named, checkpointed(asked), words, percent)
     groups = components(links.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return sets.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),

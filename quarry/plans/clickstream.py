@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import semi_join
-from quarry.operators.relational import by_output_partition, materialize, row_index, sample_rows, slice_rows
+from quarry.operators.relational import by_output_partition, hash_sample, materialize, row_index, slice_rows
 from quarry.operators.windows import adjacent_pairs, pairs_of_indexed, rank_all, top_n_per_group
 from quarry.plans.parse import parse_action_lines
 from quarry.session import new_output_dir, prepare
@@ -214,7 +214,7 @@ def daily_action_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sample_actions(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """About a tenth of the actions, each kept independently; repeatable with the seed."""
     acts = actions(spark, folder).select("line_id", "user_id", "session_id", "page_id", "action_time")
-    return sample_rows(acts, fraction, with_replacement=False, seed=seed)
+    return hash_sample(acts, "line_id", fraction, seed)
 
 
 def slice_actions(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.parse import distinct_records, parse_device_values, parse_vertex_values
+from quarry.plans.parse import distinct_records, is_json_object, parse_device_values, parse_vertex_values
 from quarry.plans.traffic import totals_per_phone, traffic
 from quarry.session import new_output_dir, prepare
 from quarry.sources import topics
@@ -26,8 +26,9 @@ def records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 def device_attributes(recs: DataFrame) -> DataFrame:
     """String attributes of JSON objects as a map, with lookups and defaults."""
-    valid = recs.where(F.json_object_keys("msg_value").isNotNull())
-    attrs = F.map_filter(F.from_json("msg_value", "map<string,string>"), lambda k, v: v.isNotNull())
+    valid = recs.where(is_json_object(F.col("msg_value")))
+    texts = F.map_filter(F.from_json("msg_value", "map<string,variant>"), lambda k, v: F.schema_of_variant(v) == "STRING")
+    attrs = F.transform_values(texts, lambda k, v: v.cast("string"))
     return valid.select("part_no", "log_offset", attrs.alias("attrs")).select(
         "part_no",
         "log_offset",

@@ -126,11 +126,12 @@ def order_product_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def products_in_both_halves(spark: SparkSession, folder: str, split_day: int = 16) -> DataFrame:
-    """Products with a valid line in a file dated before ``split_day`` and one on or after it."""
+def products_in_both_halves(spark: SparkSession, folder: str, first_day: str = "2026-03-01",
+                            split_day: str = "2026-03-16") -> DataFrame:
+    """Products with a valid line in a file dated from ``first_day`` to before ``split_day`` and one on or after it."""
     lines = order_lines(spark, folder).withColumn("_day", order_file_day(F.col("file_name")))
-    halves = lines.where(F.col("_day").isNotNull()).select(
-        "product_id", (F.dayofmonth("_day") >= split_day).alias("_late")
+    halves = lines.where(F.col("_day") >= F.lit(first_day).cast("date")).select(
+        "product_id", (F.col("_day") >= F.lit(split_day).cast("date")).alias("_late")
     )
     return halves.groupBy("product_id").agg(
         F.count_if(~F.col("_late")).alias("_early_n"), F.count_if(F.col("_late")).alias("_late_n")

@@ -324,12 +324,17 @@ def parse_order_values(records: DataFrame) -> Parsed:
 DEVICE_FIELDS = "action string, active string, name string, version string, os string, Core string, mail string"
 
 
+def is_json_object(value: Column) -> Column:
+    """Whether ``value`` is one JSON object and nothing more."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(value).isNotNull() & alone, F.lit(False))
+
+
 def parse_device_values(records: DataFrame) -> Parsed:
     """Device JSON objects to columns; ``active`` is a misspelling of ``action``."""
-    keys = F.json_object_keys("msg_value")
     parsed = F.from_json("msg_value", DEVICE_FIELDS)
     keep = list(records.columns)
-    tagged = records.select(*keep, keys.isNotNull().alias("_valid"), parsed.alias("_j"))
+    tagged = records.select(*keep, is_json_object(F.col("msg_value")).alias("_valid"), parsed.alias("_j"))
     j = F.col("_j")
     columns = [
         F.coalesce(j["action"], j["active"]).alias("action"),

@@ -508,7 +508,8 @@ PRODUCTS_IN_BOTH_HALVES_SQL = with_(ORDERS) + """
 SELECT product_id FROM (
   SELECT product_id, TRY_CAST(strptime(regexp_extract(file_name, 'orders/([0-9]{8})', 1), '%Y%m%d') AS DATE) AS d
   FROM valid_orders WHERE regexp_matches(file_name, 'orders/[0-9]{8}'))
-GROUP BY product_id HAVING count(*) FILTER (WHERE day(d) < 16) > 0 AND count(*) FILTER (WHERE day(d) >= 16) > 0"""
+GROUP BY product_id HAVING count(*) FILTER (WHERE d BETWEEN DATE '2026-03-01' AND DATE '2026-03-15') > 0
+  AND count(*) FILTER (WHERE d >= DATE '2026-03-16') > 0"""
 
 PRODUCT_MENTIONS_UNION_SQL = with_(ORDERS, TOPIC_ORDERS) + """
 SELECT 'file' AS source, product_id FROM valid_orders

@@ -210,8 +210,12 @@ def income_by_region(records: DataFrame, rules: DataFrame, out: str, default: st
 
 
 def window_word_counts(records: DataFrame, out: str, length: str = "9 hours", slide: str = "6 hours",
-                       lateness: str = "2 days") -> DataFrame:
-    """Sliding-window word counts by record time; windows start at multiples of ``slide``."""
+                       lateness: str = "3650 days") -> DataFrame:
+    """Sliding-window word counts by record time; windows start at multiples of ``slide``.
+
+    A backlog is read in any order, so by default no record is too late. An
+    endless stream can bound its state by a shorter ``lateness``.
+    """
     words = of_topic(records, "words").withWatermark("ts", lateness).select(
         F.window("ts", length, slide).alias("w"), F.explode(tokens("msg_value")).alias("word")
     )
@@ -222,7 +226,7 @@ def window_word_counts(records: DataFrame, out: str, length: str = "9 hours", sl
 
 
 def window_income(records: DataFrame, out: str, length: str = "9 hours", slide: str = "3 hours",
-                  lateness: str = "2 days") -> DataFrame:
+                  lateness: str = "3650 days") -> DataFrame:
     """Sliding-window order count and revenue by record time."""
     orders = order_values(records).withWatermark("ts", lateness)
     sums = orders.groupBy(F.window("ts", length, slide).alias("w")).agg(

@@ -17,6 +17,8 @@ from quarry.llm.hashing import mix, shingles
 HELD = 1 << 21
 #: Shingles of a block of texts that are compared in one task.
 BLOCK_SHINGLES = 1 << 21
+#: Parts of the feature domain that share a sketch.
+RUN = 4
 
 
 def bands(most: int, percent: int) -> np.ndarray:
@@ -33,39 +35,80 @@ def bands_of(size: int, percent: int) -> list[int]:
     return [own, own - 1] if own > 0 else [own]
 
 
-def signatures(found: np.ndarray, percent: int, band: int) -> np.ndarray:
-    """Signatures of a set in a band; two sets of ``percent`` similarity or more that differ share one at least.
+def signatures(found: np.ndarray, percent: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set in a band, and a sketch for each.
 
     In a band, the sets of a pair differ in at most k features, so of
     more than k parts of the feature domain, those left over hold the same
     features in both sets, and each part's features make a signature. There are
     as many parts over as a set is likely to have empty ones, so empty parts
     count only in sets that have more.
+
+    Parts stand in runs of ``RUN``. Where a run has fewer differences than
+    parts, one of its parts is the same in both sets, and all parts over are in
+    such runs. So two sets of ``percent`` similarity or more that differ share
+    a signature whose sketches, the parities of the run's features in 32
+    classes, differ in fewer than ``RUN`` bits. Texts that have only a passage
+    in common share signatures too, but hardly ever sketches.
     """
     differ = (int(bands(len(found), percent)[band]) * 100 // percent) * (100 - percent) // percent
     if not differ:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     spare = 2 + differ // 40 if percent >= 85 else 2 + differ // 20
     parts = differ + 1 + spare
-    part = (found >> np.uint64(11)) % np.uint64(parts)
+    part = ((found >> np.uint64(11)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part)
     begins = np.flatnonzero(np.diff(part[order], prepend=-1))
-    key = np.uint64(band << 32) + part[order][begins]
-    out = mix(np.add.reduceat(mix(found[order]), begins) ^ mix(key))
-    if parts - len(begins) <= spare:
-        return out
-    empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-    return np.append(out, mix(mix(np.uint64(band << 32) + empty)))
+    named = part[order][begins]
+    out = mix(np.add.reduceat(mix(found[order]), begins) ^ mix((named + (band << 32)).astype(np.uint64)))
+    sketches = np.zeros(parts // RUN + 1, np.uint64)
+    runs = np.flatnonzero(np.diff(part[order] // RUN, prepend=-1))
+    bits = np.uint64(1) << (found[order] & np.uint64(31))
+    sketches[part[order][runs] // RUN] = np.bitwise_xor.reduceat(bits, runs)
+    if parts - len(begins) > spare:
+        empty = np.setdiff1d(np.arange(parts), named)
+        out = np.append(out, mix(mix((empty + (band << 32)).astype(np.uint64))))
+        named = np.append(named, empty)
+    return out, sketches[named // RUN]
+
+
+def _same(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the keys' smallest ids, and links from the other ids of a key to it."""
+    order = np.lexsort((ids, keys))
+    first = np.append(True, np.diff(keys[order]) != 0)[:len(keys)]
+    least = ids[order][first][np.cumsum(first) - 1]
+    links = np.stack([ids[order], least], 1)[~first]
+    return order[first], np.unique(links[links[:, 0] != links[:, 1]], axis=0)
 
 
-def _same(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
-    """The keys with their smallest id, and links from the other ids of a key to it."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    least = ids[first][np.cumsum(first) - 1]
-    links = pd.DataFrame({"a": ids[~first], "b": least[~first]})
-    return keys[first], ids[first], links[links.a != links.b].drop_duplicates()
+def sketch_links(keys: np.ndarray, sketches: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Links that join the ids of each key that pairs of near sketches connect; keys come sorted.
+
+    All keys are searched side by side. In each round, one id of a key, if
+    possible one reached before, reaches those near it and leaves. A key is done
+    when all its ids are reached, so a group of copies takes few rounds.
+    """
+    links = [np.zeros((0, 2), np.int64)]
+    sizes = np.diff(np.append(np.flatnonzero(np.append(True, np.diff(keys) != 0)[:len(keys)]), len(keys)))
+    reached, more = np.zeros(len(keys), bool), sizes > 1
+    stay = np.repeat(more, sizes)
+    while stay.any():
+        sketches, ids, reached, sizes = sketches[stay], ids[stay], reached[stay], sizes[more]
+        begins, n = np.cumsum(sizes) - sizes, len(ids)
+        pivots = np.maximum.reduceat(np.arange(n) + n * reached, begins) % n
+        pivot = np.repeat(pivots, sizes)
+        near = ~reached & (np.bitwise_count(sketches ^ sketches[pivot]) < RUN)
+        near[pivots] = False
+        links.append(np.stack([ids[near], ids[pivot[near]]], 1))
+        reached |= near
+        rest = ~reached
+        rest[pivots] = False
+        sizes_left = sizes - 1
+        more = (np.add.reduceat(rest, begins, dtype=np.int64) > 0) & (sizes_left > 1)
+        stay = np.repeat(more, sizes)
+        stay[pivots] = False
+        sizes = sizes_left
+    return np.concatenate(links)
 
 
 def set_keys(found: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -80,49 +123,58 @@ def set_keys(found: np.ndarray, percent: int) -> list[tuple[int, int]]:
 
 
 def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the keys of all sets in ``text`` that share a signature.
+    """Links ``a``, ``b`` that join the keys of all sets in ``text`` that share a signature with near sketches.
 
-    Each task keeps one set per signature and links the others with it, so a
-    signature has one row per task in the shuffle, however many texts share it.
-    Signatures are shuffled packed, by a shard of their hash.
+    Each task keeps one set per signature and sketch and links the others with
+    it, so copies do not add to the shuffle. Signatures are shuffled packed, by
+    a shard of their hash, as four bytes beside the four of the sketch.
     """
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    upper = np.uint64(32)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, owners, size = [], [], 0
+        held, sketches, owners, size = [], [], [], 0
 
         def packed() -> Iterator[pd.DataFrame]:
-            keys, ids, links = _same(np.concatenate(held), np.concatenate(owners))
+            keys, ids = np.concatenate(held), np.concatenate(owners)
+            marks = np.concatenate(sketches)
+            kept, links = _same(keys ^ mix(marks), ids)
+            keys, ids, marks = keys[kept], ids[kept], marks[kept]
             shard = (keys % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((ids, shard))  # a set's number repeats side by side, which compresses
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            rows = [(s, keys[order[low:high]].tobytes(), ids[order[low:high]].tobytes())
+            keys = (keys >> upper << upper | marks)[order]
+            rows = [(s, keys[low:high].tobytes(), ids[order[low:high]].tobytes())
                     for s, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])) if high > low]
             if len(links):
-                rows.append((int(links.a.iloc[0]) % shards, b"", links[["a", "b"]].to_numpy(np.int64).tobytes()))
+                rows.append((int(links[0, 0]) % shards, b"", links.tobytes()))
             yield pd.DataFrame(rows, columns=["shard", "keys", "ids"])
 
         for frame in frames:
             for text in frame.text:
                 found = shingles(text, words)
                 for band, key in set_keys(found, percent):
-                    held.append(signatures(found, percent, band))
-                    owners.append(np.full(len(held[-1]), key, np.int64))
-                    size += len(held[-1])
+                    signed, marks = signatures(found, percent, band)
+                    held.append(signed)
+                    sketches.append(marks)
+                    owners.append(np.full(len(signed), key, np.int64))
+                    size += len(signed)
                 if size > HELD:
                     yield from packed()
-                    held, owners, size = [], [], 0
+                    held, sketches, owners, size = [], [], [], 0
         if size:
             yield from packed()
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
         signed = frame["keys"].str.len() > 0
         links = [np.frombuffer(x, np.int64).reshape(-1, 2) for x in frame.ids[~signed]]
-        out = pd.DataFrame(np.concatenate([np.zeros((0, 2), np.int64), *links]), columns=["a", "b"])
-        if signed.any():
-            out = pd.concat([out, _same(np.frombuffer(b"".join(frame["keys"][signed]), np.uint64),
-                                        np.frombuffer(b"".join(frame.ids[signed]), np.int64))[2]])
-        return out.drop_duplicates()
+        keys = np.frombuffer(b"".join(frame["keys"][signed]), np.uint64)
+        ids = np.frombuffer(b"".join(frame.ids[signed]), np.int64)
+        kept, same = _same(keys, ids)
+        keys, ids = keys[kept], ids[kept]
+        links += [same, sketch_links(keys >> upper, keys & np.uint64(2**32 - 1), ids)]
+        out = pd.DataFrame(np.concatenate(links), columns=["a", "b"])
+        return out[out.a != out.b].drop_duplicates()
 
     packed = texts.select("text").mapInPandas(sign, "shard int, keys binary, ids binary")
     return packed.groupBy("shard").applyInPandas(meet, "a long, b long")
@@ -225,7 +277,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id that links reach, its own included).
 
     Equal sets are joined first, and one document stands for them. Documents
-    that signatures connect within a size band are candidates, and the exact
+    that signatures and sketches connect within a size band are candidates, and the exact
     similarity is computed among the candidates' whole sets. All links between different texts count.
 
     A text of fewer words has one shingle, of all of them. Null texts and texts

@@ -73,7 +73,13 @@ def test_large_clusters_meet_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, got), key=str) == expected(rows, 4, 85)
 
 
-def test_similar_sets_share_a_signature():
+def meet(a, b, percent, band):
+    (keys, marks), (others, sketches) = signatures(a, percent, band), signatures(b, percent, band)
+    _, at, to = np.intersect1d(keys, others, return_indices=True)
+    return (np.bitwise_count(marks[at] ^ sketches[to]) < ngram_join.RUN).any()
+
+
+def test_similar_sets_share_a_signature_and_its_sketch():
     rng = np.random.default_rng(5)
     for percent in (80, 85):
         for _ in range(1500):
@@ -85,7 +91,29 @@ def test_similar_sets_share_a_signature():
             a, b = np.union1d(both, more[:cut]), np.union1d(both, more[cut:])
             if most:
                 shared = set(bands_of(len(a), percent)) & set(bands_of(len(b), percent))
-                assert any(len(np.intersect1d(signatures(a, percent, i), signatures(b, percent, i))) for i in shared)
+                assert any(meet(a, b, percent, i) for i in shared)
+
+
+def test_sketch_links_connect_near_sketches():
+    rng = np.random.default_rng(3)
+    keys = np.sort(rng.integers(0, 60, 900)).astype(np.uint64)
+    seeds = rng.integers(0, 2**32, 9, dtype=np.uint64)
+    marks = seeds[rng.integers(0, 9, 900)] ^ (np.uint64(1) << rng.integers(0, 32, 900, dtype=np.uint64))
+    links = ngram_join.sketch_links(keys, marks, np.arange(900))
+    near = (keys[:, None] == keys) & (np.bitwise_count(marks[:, None] ^ marks) < ngram_join.RUN)
+    assert near[links[:, 0], links[:, 1]].all()
+
+    def roots(pairs):
+        root = np.arange(900)
+        while True:
+            low = root.copy()
+            np.minimum.at(low, pairs[:, 0], root[pairs[:, 1]])
+            np.minimum.at(low, pairs[:, 1], root[pairs[:, 0]])
+            if (low == root).all():
+                return root
+            root = low
+
+    assert (roots(links) == roots(np.argwhere(near))).all()
 
 
 def test_words_across_parts(monkeypatch):

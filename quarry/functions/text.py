@@ -23,8 +23,19 @@ _REGEX_SPECIALS = set("\\^$.|?*+()[]{}")
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 NON_NEGATIVE_INTEGER_PATTERN = r"^[0-9]+\z"
-_LONG_DIGITS = "-?([0-9]{1,18}|[1-8][0-9]{18})"
-INTEGER_LIST_PATTERN = "^" + _LONG_DIGITS + "(," + _LONG_DIGITS + r")*\z"
+
+
+def _up_to(most: int) -> str:
+    """A pattern for the numbers from 0 to ``most``, leading zeros allowed."""
+    digits = str(most)
+    lower = [f"{digits[:i]}[0-{int(d) - 1}][0-9]{{{len(digits) - i - 1}}}" for i, d in enumerate(digits) if d > "0"]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(lower)}|{digits})"
+
+
+# Numbers that fit a bigint.
+COUNT_PATTERN = _up_to(2**63 - 1)
+LONG_PATTERN = f"(?:{COUNT_PATTERN}|-{_up_to(2**63)})"
+INTEGER_LIST_PATTERN = f"^{LONG_PATTERN}(?:,{LONG_PATTERN})*\\z"
 
 
 def literal_regex(sep: str) -> str:

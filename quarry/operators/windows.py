@@ -1,8 +1,8 @@
 """Ranking, successor and running-total operators.
 
 Window functions partition by their key, so a key holding a large share of the
-rows lands in one task. The successor and running-total operators therefore
-come in a blocked form that spreads a hot key over many tasks.
+rows lands in one task. The running total therefore comes in a blocked form
+that spreads a hot key over many tasks.
 """
 
 from __future__ import annotations
@@ -42,25 +42,17 @@ def rank_distributed(df: DataFrame, order: Sequence[Column], rank: str = "rank")
 
 
 def adjacent_pairs(df: DataFrame, key: str, order: Sequence[str], value: str,
-                   names: tuple[str, str]) -> DataFrame:
-    """Each row's ``value`` with the next row's in its group; the last row gives no pair.
-
-    The rows are numbered in the total order ``(key, *order)`` across the
-    whole table (``order`` should end in a unique column); a row's successor
-    is the row numbered one higher when it has the same key. That is an
-    equi-join on unique numbers, so a group of any size is spread over all
-    tasks instead of landing in one.
-    """
-    return pairs_of_indexed(row_index(df.select(key, *order, value), [key, *order], "_i"), key, value, names)
-
+                   names: tuple[str, str], keep_last: bool = False) -> DataFrame:
+    """Each row's ``value`` with the next row's in its group.
 
-def pairs_of_indexed(indexed: DataFrame, key: str, value: str, names: tuple[str, str]) -> DataFrame:
-    """Successor pairs of a frame already numbered by :func:`adjacent_pairs`'s order (column ``_i``)."""
-    a = indexed.select(F.col(key).alias("_k"), "_i", F.col(value).alias(names[0]))
-    b = indexed.select(F.col(key).alias("_k2"), (F.col("_i") - 1).alias("_i"), F.col(value).alias(names[1]))
-    return a.join(b, "_i").where(F.col("_k") == F.col("_k2")).select(
-        F.col("_k").alias(key), names[0], names[1]
-    )
+    ``order`` should end in a unique column. The last row of a group gives no
+    pair, or with ``keep_last`` one whose second value is NULL. One shuffle by
+    ``key``; a group is sorted in one task, which spills if it is large.
+    """
+    following = Window.partitionBy(key).orderBy(*order)
+    pairs = df.select(key, F.col(value).alias(names[0]), F.lead(value).over(following).alias(names[1]),
+                      F.lead(F.lit(True)).over(following).alias("_more"))
+    return (pairs if keep_last else pairs.where("_more")).drop("_more")
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str,

@@ -331,11 +331,16 @@ def top_items_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     return run_top_items_by_subject(spark, folder, new_output_dir(spark, "top_items_by_subject"))
 
 
-def approx_unique_visitors_per_url(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Exact hits and a HyperLogLog++ estimate of distinct client addresses per URL."""
+def approx_unique_visitors_per_url(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Exact hits and a HyperLogLog estimate of distinct client addresses per URL.
+
+    The sketch starts small, so URLs with few visitors take little memory. It
+    ignores empty text, so each address gets a letter in front.
+    """
+    address = F.concat(F.lit("a"), "client_ip")
     return request_lines(_access(spark, folder)).groupBy("url").agg(
         F.count(F.lit(1)).alias("hits"),
-        F.greatest(F.lit(1), F.approx_count_distinct("client_ip", rsd)).cast("bigint").alias("visitors"),
+        F.greatest(F.lit(1), F.hll_sketch_estimate(F.hll_sketch_agg(address, lg_k))).cast("bigint").alias("visitors"),
     )
 
 

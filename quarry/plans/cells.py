@@ -38,7 +38,7 @@ def upsert_mutations(spark: SparkSession, store: str, mutations: DataFrame) -> D
     log_path = f"{store}/log"
     try:
         existing = spark.read.parquet(log_path)
-        fresh = mutations.join(existing, [*mutations.columns], "left_anti")
+        fresh = mutations.subtract(existing.select(*mutations.columns))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise

@@ -7,12 +7,12 @@ and every job here starts from its valid rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import semi_join
-from quarry.operators.relational import by_output_partition, hash_sample, materialize, row_index, slice_rows
-from quarry.operators.windows import adjacent_pairs, pairs_of_indexed, rank_all, top_n_per_group
+from quarry.operators.relational import by_output_partition, hash_sample, materialize, slice_rows
+from quarry.operators.windows import adjacent_pairs, rank_all, top_n_per_group
 from quarry.plans.parse import parse_action_lines
 from quarry.session import new_output_dir, prepare
 from quarry.sources.tables import read_table
@@ -154,10 +154,10 @@ def hot_category_sessions(spark: SparkSession, folder: str) -> DataFrame:
 # --- page flow -------------------------------------------------------------------------
 
 
-def page_moves(acts: DataFrame) -> DataFrame:
-    """Every action and the next one of its session, by time then line id."""
+def page_moves(acts: DataFrame, keep_last: bool = False) -> DataFrame:
+    """Every action's page and that of the next one of its session, by time then line id."""
     return adjacent_pairs(
-        acts, "session_id", ["action_time", "line_id"], "page_id", ("from_page", "to_page")
+        acts, "session_id", ["action_time", "line_id"], "page_id", ("from_page", "to_page"), keep_last
     )
 
 
@@ -172,22 +172,18 @@ def conversion_rates(acts: DataFrame, path: list[int]) -> DataFrame:
     """For each step a -> b of ``path``: direct moves a -> b divided by all visits to a.
 
     Moves are formed over all pages before the path filter; a step without
-    moves gives no row. The actions are parsed once: the numbered copy that
-    pairs each action with its successor also gives the visit counts.
+    moves gives no row. Every action is in one pair, a session's last one too,
+    so the pairs' counts by first page add up to its visits.
     """
     steps = list(zip(path[:-1], path[1:]))
     step_cond = None
     for a, b in steps:
         c = (F.col("from_page") == a) & (F.col("to_page") == b)
         step_cond = c if step_cond is None else step_cond | c
-    indexed = row_index(acts.select("session_id", "action_time", "line_id", "page_id"),
-                        ["session_id", "action_time", "line_id"], "_i")
-    moves = pairs_of_indexed(indexed, "session_id", "page_id", ("from_page", "to_page")).where(step_cond) \
+    counts = page_moves(acts, keep_last=True).where(F.col("from_page").isin(path[:-1])) \
         .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
-    visits = indexed.where(F.col("page_id").isin(path[:-1])).groupBy(F.col("page_id").alias("from_page")).agg(
-        F.count(F.lit(1)).alias("visits")
-    )
-    return moves.join(visits, "from_page", "left").select(
+    visits = F.sum("moves").over(Window.partitionBy("from_page"))
+    return counts.withColumn("visits", visits).where(step_cond).select(
         "from_page", "to_page", "moves", "visits", (F.col("moves") / F.col("visits")).alias("rate")
     )
 

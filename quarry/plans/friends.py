@@ -104,9 +104,11 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def friend_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Connected groups of users, each labelled by its smallest member."""
+    """Connected groups of users, each labelled by its smallest member; owners of empty lists stand alone."""
     prepare(spark)
-    edges = edges_of(read_table(spark, folder, "friend_lists"))
+    lines = read_table(spark, folder, "friend_lists")
+    owners = lines.where(F.instr("line", ":") > 0).select(F.substring_index("line", ":", 1).alias("owner"))
+    edges = edges_of(lines).unionByName(owners.withColumn("friend", F.col("owner")))
     return connected_components(edges, "owner", "friend").select(
         F.col("node").alias("user"), F.col("label").alias("component")
     )

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
+    COUNT_PATTERN,
+    LONG_PATTERN,
     field_at,
     fields,
     integer_list,
@@ -83,14 +85,12 @@ def parse_delimited(raw: DataFrame, column: str, sep: str, spec: dict[str, tuple
 
 # --- clickstream ----------------------------------------------------------------------
 
-# An integer that always fits a long: up to 18 digits, or 19 starting 1..8.
-_LONG = r"-?(?:[0-9]{1,18}|[1-8][0-9]{18})"
-_ID_LIST = f"(?:null|{_LONG}(?:,{_LONG})*)"
+_ID_LIST = f"(?:null|{LONG_PATTERN}(?:,{LONG_PATTERN})*)"
 # The whole clickstream line: 13 fields split by `_`, with their shapes.
 ACTION_LINE_SHAPE = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + _LONG + r"_[^_]*_" + _LONG
-    + r"_[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + _LONG + "_" + _LONG
-    + "_" + "_".join([_ID_LIST] * 4) + "_" + _LONG + r"\z"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + LONG_PATTERN + r"_[^_]*_" + LONG_PATTERN
+    + r"_[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + LONG_PATTERN + "_" + LONG_PATTERN
+    + "_" + "_".join([_ID_LIST] * 4) + "_" + LONG_PATTERN + r"\z"
 )
 
 
@@ -236,8 +236,7 @@ def order_file_day(file_name: Column) -> Column:
 
 # A usable traffic line: at least three leading fields, then upload and download
 # (non-negative, fitting a long) and an int status, then only trailing tabs.
-_COUNT = r"(?:[0-9]{1,18}|[1-8][0-9]{18})"
-TRAFFIC_LINE_SHAPE = r"^(?:[^\t]*\t){3,}" + _COUNT + r"\t" + _COUNT + r"\t-?[0-9]{1,10}\t*\z"
+TRAFFIC_LINE_SHAPE = r"^(?:[^\t]*\t){3,}" + COUNT_PATTERN + r"\t" + COUNT_PATTERN + r"\t-?[0-9]{1,10}\t*\z"
 
 
 def parse_traffic_lines(raw: DataFrame, keep_line: bool = False) -> Parsed:

@@ -459,7 +459,8 @@ FROM edges a JOIN edges b ON a.friend = b.friend AND a.owner < b.owner"""
 FRIEND_COMPONENTS_SQL = with_(_EDGES, """
 und AS (SELECT owner AS a, friend AS b FROM edges WHERE owner <> friend
         UNION SELECT friend, owner FROM edges WHERE owner <> friend),
-nodes AS (SELECT owner AS node FROM edges UNION SELECT friend FROM edges),
+nodes AS (SELECT split_part(line, ':', 1) AS node FROM friend_lists WHERE instr(line, ':') > 0
+          UNION SELECT friend FROM edges),
 reach AS (
   WITH RECURSIVE r(node, other) AS (
     SELECT node, node FROM nodes

@@ -496,3 +496,31 @@ def test_row_index_is_exact_across_many_range_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {k: i for i, k in enumerate(sorted(keys))}
     assert first == want and second == want
+
+
+def test_every_bigint_is_an_integer():
+    import re
+
+    from quarry.functions.text import COUNT_PATTERN, LONG_PATTERN
+
+    most = 2**63 - 1
+    for n in (0, 7, 10**18, 9 * 10**18, most - 1, most, most + 1, most + 10**6, 10**19):
+        assert bool(re.fullmatch(COUNT_PATTERN, str(n))) == (n <= most)
+        assert bool(re.fullmatch(LONG_PATTERN, str(-n - 1))) == (n <= most)
+    assert re.fullmatch(LONG_PATTERN, "000" + str(most)) and not re.fullmatch(LONG_PATTERN, "")
+
+
+def test_owner_of_an_empty_list_is_a_group(spark, tmp_path):
+    from quarry.plans.friends import friend_components
+
+    # made-up friend lists
+    spark.createDataFrame([("a:b",), ("c:",)], "line string").write.parquet(f"{tmp_path}/friend_lists.parquet")
+    assert {tuple(r) for r in friend_components(spark, str(tmp_path)).collect()} == {("a", "a"), ("b", "a"), ("c", "c")}
+
+
+def test_mutations_with_nulls_are_logged_once(spark, tmp_path):
+    from quarry.plans.cells import upsert_mutations
+
+    log = spark.createDataFrame([("r1", None, 1), ("r2", "x", None)], "row_key string, value string, version long")
+    for _ in range(2):
+        assert upsert_mutations(spark, str(tmp_path), log).count() == 2

@@ -8,7 +8,6 @@ returns its sink's final contents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.plans.access import rules as ip_rules
 from quarry.session import new_output_dir, prepare
@@ -73,28 +72,6 @@ def stream_batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.batch_word_counts(records(spark, folder), new_output_dir(spark, "stream_batch_word_counts"))
 
 
-def stream_socket_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts of a line stream read through a custom partitioned source.
-
-    The lines are the word topic's values, served by the ``parquet_slices``
-    source (one task per row group); :func:`quarry.streaming.sources.socket_lines`
-    reads a real socket into the same counting plan.
-    """
-    from quarry.streaming import table_source
-
-    prepare(spark)
-    table_source.register(spark)
-    lines = (
-        spark.readStream.format("parquet_slices")
-        .option("path", f"{folder.rstrip('/')}/topic_records.parquet")
-        .option("columns", "topic,part_no,log_offset,msg_value")
-        .load()
-        .select("topic", F.col("part_no").cast("int").alias("part_no"),
-                F.col("log_offset").cast("bigint").alias("log_offset"), "msg_value")
-    )
-    return jobs.running_word_counts(lines, new_output_dir(spark, "stream_socket_lines"))
-
-
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.window_word_counts(records(spark, folder), new_output_dir(spark, "stream_window_counts"))
 

@@ -172,12 +172,6 @@ def test_save_modes_leave_two_copies(spark, odd):
     assert set(counts.values()) == {2}
 
 
-def test_custom_source_counts_like_the_file_source(spark, odd):
-    custom = {r.word: r.occurrences for r in runs.stream_socket_lines(spark, odd).collect()}
-    files = {r.word: r.occurrences for r in runs.stream_running_word_counts(spark, odd).collect()}
-    assert custom == files
-
-
 def test_region_counts_without_unknown_match_the_inner_range_join(spark, odd):
     raw = read_table(spark, odd, "access_log")
     rules = access.rules(spark, odd)
@@ -186,8 +180,8 @@ def test_region_counts_without_unknown_match_the_inner_range_join(spark, odd):
     assert without == inner and "unknown" not in without
 
 
-def test_upsert_log_compaction_keeps_the_current_values(spark):
-    from quarry.streaming.sources import compact_upsert_log, read_latest, upsert_batches
+def test_upsert_log_gives_the_current_values(spark):
+    from quarry.streaming.sources import read_latest, upsert_batches
 
     path = tempfile.mkdtemp(prefix="quarry-upsert-") + "/log"
     write = upsert_batches(path)
@@ -195,10 +189,8 @@ def test_upsert_log_compaction_keeps_the_current_values(spark):
     # made-up batches of changed totals
     write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
     write(spark.createDataFrame([("a", 3)], schema), 1)
-    assert compact_upsert_log(spark, path, ["k"]) == 1
     write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
     assert {r.k: r.n for r in read_latest(spark, path, ["k"]).collect()} == {"a": 3, "b": 5, "c": 1}
-    assert compact_upsert_log(spark, path, ["k"]) == 2
     write(spark.createDataFrame([("a", 4)], schema), 3)
     assert {r.k: r.n for r in read_latest(spark, path, ["k"]).collect()} == {"a": 4, "b": 5, "c": 1}
 

@@ -30,6 +30,7 @@ from quarry.plans.parse import (
     request_time,
 )
 from quarry.session import new_output_dir, prepare
+from quarry.sources.catalog import quarantine
 from quarry.sources.files import write_routed, write_text
 from quarry.sources.tables import read_table
 
@@ -367,7 +368,7 @@ def load_access_day(spark: SparkSession, source: str, table_path: str, quarantin
     )
     by_output_partition(rows, "request_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("request_date").parquet(table_path)
-    parsed.invalid.write.mode("append").parquet(quarantine_path)
+    quarantine(parsed.invalid, quarantine_path)
     return spark.read.parquet(table_path)
 
 

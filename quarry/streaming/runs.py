@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.plans.access import rules as ip_rules
 from quarry.session import new_output_dir, prepare
 from quarry.streaming import jobs
+from quarry.sources.catalog import new_database
 from quarry.sources.files import file_inventory
 from quarry.sources.tables import table_path
 from quarry.streaming.sources import topic_stream
@@ -38,9 +39,10 @@ def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest_records(records(spark, folder), new_output_dir(spark, "read_topic_records"))
 
 
-def stream_devices_to_table(spark: SparkSession, folder: str, table: str = "device_records") -> DataFrame:
+def stream_devices_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid device records appended to table ``device_records`` of a new database."""
     out = new_output_dir(spark, "stream_devices_to_table")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    table = f"{new_database(spark, out)}.device_records"
     spark.sql(
         f"CREATE TABLE {table} (part_no int, log_offset bigint, action string, name string, "
         f"version string, os string, core string, mail string) USING parquet LOCATION '{out}/table'"

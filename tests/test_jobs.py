@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import access, clickstream, devices, exchange, text
 from quarry.plans.parse import parse_action_lines
+from quarry.sources import catalog
 from quarry.sources.tables import read_table
 from quarry.streaming import jobs, runs
 from quarry.streaming.sources import topic_stream
@@ -201,3 +202,24 @@ def test_topic_table_stored_as_a_directory_streams_the_same(spark, odd):
     from_dir = {tuple(r) for r in runs.read_topic_records(spark, folder).collect()}
     from_file = {tuple(r) for r in runs.read_topic_records(spark, odd).collect()}
     assert from_dir == from_file
+
+
+def test_repeated_load_adds_nothing_to_table_or_quarantine(spark, tmp_path):
+    # Order lines made up for the test: two valid, one broken, one broken without an id.
+    lines = [(1, "f", "o000000000001,c0000000001,000001,1.50,2"), (2, "f", "o000000000002,c0000000001,000002,3.00,1"),
+             (3, "f", "broken"), (None, "f", "broken")]
+    spark.createDataFrame(lines, "line_id long, file_name string, line string").write.parquet(f"{tmp_path}/in/order_lines.parquet")
+    table = f"{catalog.new_database(spark, str(tmp_path))}.facts"
+    counts = []
+    for _ in range(2):
+        loaded = exchange.ingest_orders(spark, f"{tmp_path}/in", table, str(tmp_path))
+        counts.append((loaded.count(), spark.read.parquet(f"{tmp_path}/quarantine").count()))
+    assert counts[0] == counts[1] and sum(counts[0]) == 4
+
+
+def test_loading_a_table_again_keeps_files_of_the_earlier_load(spark, tmp_path):
+    database = catalog.new_database(spark, str(tmp_path))
+    for n in (3, 2):
+        table = catalog.create_and_load_table(spark, database, "t", "id bigint", spark.range(n), str(tmp_path))
+        assert table.count() == n
+    assert len(list((tmp_path / f"{database}.db" / "t").iterdir())) == 2

@@ -9,10 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.operators.relational import materialize
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
@@ -51,20 +53,29 @@ def read_text(spark: SparkSession, path: str, with_file_name: bool = False,
 def read_text_lines_numbered(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Every line of every text file under ``folder`` with its relative path and line number.
 
-    Each file is read whole (``wholetext``), so line numbers are exact however
-    the files are split, then cut on ``\n``. A final newline ends the last
-    line rather than starting an empty one; an empty file has no lines.
+    Lines end with ``\n``. A final newline ends the last line rather than
+    starting an empty one; an empty file has no lines. A byte order mark that
+    starts a file is not part of its first line.
+
+    Large files are read in splits. The lines of a split get consecutive ids
+    in one task, so a line's number is its place in the split after the lines
+    of the file's earlier splits, whose counts take one small row each.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    docs = reader.text(folder, wholetext=True).select("value", F.col("_metadata.file_path").alias("_path"))
+    lines = materialize(reader.text(folder).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_id"),
+    ))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")).select(
+        "_path", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
     root = folder.rstrip("/").split("://")[-1]
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _quote(root) + "/", "")
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return docs.select(rel.alias("file_name"), F.posexplode(lines).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    return lines.join(splits, ["_path", "_split"]).select(
+        F.regexp_replace("_path", r"^.*?" + _quote(root) + "/", "").alias("file_name"),
+        (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"),
+        "line",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import access, clickstream, devices, exchange, text
 from quarry.plans.parse import parse_action_lines
-from quarry.sources import catalog
+from quarry.sources import catalog, files
 from quarry.sources.tables import read_table
 from quarry.streaming import jobs, runs
 from quarry.streaming.sources import topic_stream
@@ -223,3 +223,19 @@ def test_loading_a_table_again_keeps_files_of_the_earlier_load(spark, tmp_path):
         table = catalog.create_and_load_table(spark, database, "t", "id bigint", spark.range(n), str(tmp_path))
         assert table.count() == n
     assert len(list((tmp_path / f"{database}.db" / "t").iterdir())) == 2
+
+
+def test_lines_are_numbered_across_splits_of_a_file(spark, tmp_path):
+    texts = {"a/long.txt": "".join(f"line {i}\r\n" * (i % 3) + "\n" for i in range(300)), "b.txt": "one\n\ntwo", "c.txt": "",
+             "d.txt": "\n"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        found = sorted(tuple(r) for r in files.read_text_lines_numbered(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == sorted((name, i, line) for name, text in texts.items()
+                           for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1))

@@ -47,14 +47,6 @@ def ingest_records(records: DataFrame, out: str, horizon: str | None = None) ->
     return records.sparkSession.read.parquet(f"{out}/records")
 
 
-def start_ingest(records: DataFrame, out: str, horizon: str | None = None):
-    """Start :func:`ingest_records` as a continuously running query (for a later ``stop``)."""
-    distinct = deduplicate(records, TOPIC_KEY, horizon)
-    return distinct.writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", f"{out}/_checkpoints/records").option("path", f"{out}/records") \
-        .trigger(processingTime="0 seconds").start()
-
-
 ACTION_LINE_SCHEMA = "line_id bigint, file_name string, line string"
 ACTION_STREAM_COLUMNS = ["line_id", "user_id", "session_id", "page_id", "action_time", "city_id"]
 

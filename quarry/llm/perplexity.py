@@ -1,4 +1,4 @@
-"""Quality classifier: perplexity under a Kneser-Ney character model of trusted text."""
+"""Quality classifier: perplexity under a Kneser-Ney character model of trusted text, and windows typical of toxic text."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import checkpointed
@@ -17,6 +17,8 @@ BITS = 12
 SYMBOLS = (1 << BITS) - 1
 #: Characters coded at once.
 CHUNK = 1 << 21
+#: Characters over which a text's likeness to toxic text is summed: an insult or two.
+WINDOW = 12
 
 
 def coded_grams(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -54,16 +56,19 @@ def _codes(parts: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """``code``, ``n`` and ``n_train`` (those in rows with ``train``) over all of ``text``, ``train``."""
+    """``code``, ``n`` and, for each flag beside ``text``, such as ``train``, ``n_train``: those in rows that have it."""
+    flags = [c for c in texts.columns if c != "text"]
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for train, part in frame.groupby("train"):
+            for held, part in frame.groupby(flags):
                 for _, _, codes in coded_grams(part.text):
                     code, n = np.unique(codes, return_counts=True)
-                    yield pd.DataFrame({"code": code, "n": n, "n_train": n * bool(train)})
+                    yield pd.DataFrame({"code": code, "n": n} | {f"n_{f}": n * bool(h) for f, h in zip(flags, held)})
 
-    counted = texts.mapInPandas(count, "code long, n long, n_train long")
-    return counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train"))
+    names = ["n", *[f"n_{f}" for f in flags]]
+    counted = texts.mapInPandas(count, ", ".join(f"{c} long" for c in ["code", *names]))
+    return counted.groupBy("code").agg(*[F.sum(c).alias(c) for c in names])
 
 
 def _discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
@@ -75,16 +80,16 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(found)]
 
 
-def gram_probabilities(grams: DataFrame) -> DataFrame:
+def gram_probabilities(grams: DataFrame, count: str = "n_train") -> DataFrame:
     """``code``, ``n`` and ``logp`` for each gram of the corpus, by interpolated modified Kneser-Ney.
 
-    ``grams`` is what :func:`count_grams` returns. The longest grams count how
-    often they stand in the trusted text, shorter ones after how many different
-    characters. The counts are joined with the corpus's grams by code, from the
+    ``grams`` is what :func:`count_grams` returns, and ``count`` its column for
+    the text to model. The longest grams count how often they stand in that
+    text, shorter ones after how many different characters. The counts are joined with the corpus's grams by code, from the
     shortest up, each level adding its discounted share to what the context
     leaves to the level below.
     """
-    seen = grams.where("n_train > 0").select("code", F.col("n_train").alias("c"))
+    seen = grams.where(F.col(count) > 0).select("code", F.col(count).alias("c"))
     levels = [seen]
     for k in range(ORDER - 1, 0, -1):
         levels.append(levels[-1].groupBy(F.col("code").bitwiseAND((1 << BITS * k) - 1).alias("code"))
@@ -117,8 +122,19 @@ def gram_probabilities(grams: DataFrame) -> DataFrame:
     return result.select("code", "n", F.log("rest").alias("logp"))
 
 
-def _frequent(grams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and log probabilities of the grams above the lowest count that at most ``most`` reach."""
+def with_toxic_ratio(usual: DataFrame, grams: DataFrame) -> DataFrame:
+    """``usual`` with ``ratio``: how much likelier, as a log, each gram is in the text counted by ``n_toxic``.
+
+    Without such text no gram is likelier.
+    """
+    if grams.where("n_toxic > 0").isEmpty():
+        return usual.withColumn("ratio", F.lit(0.0))
+    toxic = gram_probabilities(grams, "n_toxic").select("code", F.col("logp").alias("toxic"))
+    return usual.join(toxic, "code").select("code", "n", "logp", (F.col("toxic") - F.col("logp")).alias("ratio"))
+
+
+def _frequent(grams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, log probabilities and ratios of the grams above the lowest count that at most ``most`` reach."""
     power = F.floor(F.log2("n")).cast("int").alias("power")
     above, least = 0, 64
     for power, n in sorted(map(tuple, grams.groupBy(power).count().collect()), reverse=True):
@@ -126,46 +142,92 @@ def _frequent(grams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
         if above > most:
             break
         least = power
-    table = grams.where(F.col("n") >= float(2 ** least)).select("code", F.col("logp").cast("float")).toPandas()
+    table = grams.where(F.col("n") >= float(2 ** least)).select(
+        "code", F.col("logp").cast("float"), F.col("ratio").cast("float")).toPandas()
     table = table.sort_values("code")
-    return table.code.to_numpy(np.int64), table.logp.to_numpy(np.float32)
+    return table.code.to_numpy(np.int64), table.logp.to_numpy(np.float32), table.ratio.to_numpy(np.float32)
+
+
+def _window_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each place, the sum of the last ``WINDOW`` values up to it, from its text's start at the earliest."""
+    sums = np.append(0, np.cumsum(values))
+    return sums[1:] - sums[np.maximum(np.arange(len(values)) - WINDOW + 1, starts)]
 
 
 def score_texts(docs: DataFrame, grams: DataFrame, most_frequent: int = 1_000_000) -> DataFrame:
-    """``docs`` (with ``text``) without the text, but with ``n_chars`` and its ``surprise`` in nats.
+    """``docs`` (with ``text``) without the text, but with ``n_chars``, its ``surprise`` in nats and its ``toxicity``.
 
-    The ``most_frequent`` grams at most are sent to every task. Characters of
-    all other grams find theirs by a join on the code.
+    The toxicity is the largest sum of ``ratio`` (0 if ``grams`` has none) over
+    ``WINDOW`` characters in a row; a text without characters has none. The
+    ``most_frequent`` grams at most are sent to every task. Characters of all
+    other grams find theirs by a join on the code, and so do the windows that
+    hold such characters.
     """
-    codes, logs = _frequent(grams, most_frequent)
+    if "ratio" not in grams.columns:
+        grams = grams.withColumn("ratio", F.lit(0.0))
+    codes, logs, ratios = _frequent(grams, most_frequent)
     kept = [c for c in docs.columns if c != "text"]
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            total, n, rest = np.zeros(len(frame)), np.zeros(len(frame), np.int64), [[] for _ in range(len(frame))]
+            total, n, worst = np.zeros(len(frame)), np.zeros(len(frame), np.int64), np.full(len(frame), -np.inf)
+            rest = [([], [], []) for _ in range(len(frame))]
+            # The end of the text before, which may go on: its number, codes, ratios, and what is missing or was sent.
+            last, tail = -1, (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool), np.zeros(0, bool))
             for numbers, begins, found in coded_grams(frame.text):
                 at = np.minimum(np.searchsorted(codes, found), max(0, len(codes) - 1))
                 known = codes[at] == found if len(codes) else np.zeros(len(found), bool)
                 np.add.at(total, numbers, np.add.reduceat(
                     np.where(known, logs[at] if len(codes) else 0, 0).astype(np.float64), begins))
-                np.add.at(n, numbers, np.diff(np.append(begins, len(found))))
-                for i in np.flatnonzero(~known):
-                    rest[numbers[np.searchsorted(begins, i, "right") - 1]].append(found[i])
-            yield frame[kept].assign(n_chars=n, known=total, rest=rest)
-
-    scored = docs.mapInPandas(score, docs.select(*kept).schema.simpleString()[7:-1].replace(":", " ") +
-                              ", n_chars long, known double, rest array<long>")
+                ratio = np.where(known, ratios[at] if len(codes) else 0, 0).astype(np.float64)
+                before = len(tail[0]) if numbers[0] == last else 0
+                found, ratio, missing, sent = (np.append(t[:before], x) for t, x in zip(
+                    tail, (found, ratio, ~known, np.zeros(len(found), bool))))
+                starts = np.append(0, begins[1:] + before)
+                ends = np.append(starts[1:], len(found))
+                start = np.repeat(starts, ends - starts)
+                sums = _window_sums(ratio, start)
+                if missing.any():
+                    open_ = _window_sums(missing, start) > 0
+                    open_[:before] = False
+                    sums[open_] = -np.inf
+                    # A character is needed if a window that holds it is open.
+                    needed = _window_sums(open_[::-1], np.repeat(len(found) - ends, ends - starts)[::-1])[::-1] > 0
+                    for i in np.flatnonzero([needed[a:b].any() for a, b in zip(starts, ends)]):
+                        send = starts[i] + np.flatnonzero((needed & ~sent)[starts[i]:ends[i]])
+                        places = send - starts[i] + n[numbers[i]] - (before if i == 0 else 0)
+                        for column, values in zip(rest[numbers[i]], (places, np.where(missing, found, 0)[send], ratio[send])):
+                            column.append(values)
+                    sent |= needed
+                sums[:before] = -np.inf
+                np.maximum.at(worst, numbers, np.maximum.reduceat(sums, starts))
+                np.add.at(n, numbers, ends - starts - np.append(before, np.zeros(len(starts) - 1, int)))
+                last, low = numbers[-1], max(starts[-1], len(found) - WINDOW + 1)
+                tail = found[low:], ratio[low:], missing[low:], sent[low:]
+            places, others, near = ([np.concatenate(r[i]) if r[i] else [] for r in rest] for i in range(3))
+            yield frame[kept].assign(n_chars=n, known=total, worst=worst, place=places, code=others, ratio=near)
+
+    schema = docs.select(*kept).schema.simpleString()[7:-1].replace(":", " ")
+    scored = docs.mapInPandas(score, schema + ", n_chars long, known double, worst double, "
+                              "place array<long>, code array<long>, ratio array<double>")
     scored = checkpointed(scored.withColumn("row", F.monotonically_increasing_id()))
-    joined = (scored.select("row", F.explode("rest").alias("code")).join(grams, "code")
-              .groupBy("row").agg(F.sum("logp").alias("joined")))
+    near = scored.select("row", F.inline(F.arrays_zip("place", "code", "ratio")))
+    joined = near.where("code > 0").select("row", "place", "code").join(grams, "code").select(
+        "row", "place", "logp", "ratio", F.lit(True).alias("joined"))
+    joined = joined.unionByName(near.where("code = 0").select(
+        "row", "place", F.lit(0.0).alias("logp"), "ratio", F.lit(False).alias("joined")))
+    window = Window.partitionBy("row").orderBy("place").rangeBetween(1 - WINDOW, 0)
+    joined = (joined.select("row", "logp", F.when(F.max("joined").over(window), F.sum("ratio").over(window)).alias("sum"))
+              .groupBy("row").agg(F.sum("logp").alias("joined"), F.max("sum").alias("sum")))
     return scored.join(joined, "row", "left").select(
-        *kept, "n_chars", (-F.col("known") - F.coalesce("joined", F.lit(0.0))).alias("surprise"))
+        *kept, "n_chars", (-F.col("known") - F.coalesce("joined", F.lit(0.0))).alias("surprise"),
+        F.when(F.col("n_chars") > 0, F.greatest("worst", "sum")).alias("toxicity"))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", quantile: float = 0.995, margin: float = 1.05,
-                     least_docs: int = 30, prior_chars: int = 200) -> DataFrame:
-    """Perplexity of each document, and whether it is usual for its language.
+                     least_docs: int = 30, prior_chars: int = 200, toxic_quantile: float = 0.995) -> DataFrame:
+    """Perplexity of each document, and whether it is usual for its language and free of toxic passages.
 
     Trusted documents are those that ``labels`` (``doc_id``, ``quality``,
     ``toxic``) calls good and not toxic. The model counts four fifths of them;
@@ -175,6 +237,11 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ``prior_chars`` more with its language's mean, so a few odd characters don't
     condemn a short text.
 
+    A second model counts the documents that ``labels`` calls toxic. A few
+    insults vanish in the mean of a text, so its worst ``WINDOW`` characters
+    decide: no more than the ``toxic_quantile`` of trusted documents may they be
+    likelier in toxic text than in trusted text.
+
     Returns ``doc_id``, ``lang``, ``n_chars``, ``perplexity``, ``threshold`` and
     ``kept``. Null and empty texts have no characters and are kept, as is
     everything when no text is trusted. A null language is a language. Repeated
@@ -182,14 +249,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(text_col).alias("text"))
-    good = (labels.groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-            .where("good").select("doc_id", F.lit(True).alias("trusted")))
+    marks = labels.groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("trusted"),
+                                         F.max(F.col("toxic") == 1).alias("toxic"))
+    good = marks.where("trusted").select("doc_id", "trusted")
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(5)) == 0
     train = F.coalesce("trusted", F.lit(False)) & ~held_out
     # Labels grow with the documents, so texts always meet them by a shuffle, whatever their number.
-    labelled = texts.join(good.hint("shuffle_hash"), "doc_id", "left")
-    grams = checkpointed(count_grams(labelled.select("text", train.alias("train"))))
-    scored = score_texts(texts, checkpointed(gram_probabilities(grams)))
+    labelled = texts.join(marks.hint("shuffle_hash"), "doc_id", "left")
+    toxic = F.coalesce("toxic", F.lit(False))
+    grams = checkpointed(count_grams(labelled.select("text", train.alias("train"), toxic.alias("toxic"))))
+    scored = score_texts(texts, checkpointed(with_toxic_ratio(gram_probabilities(grams), grams)))
     scored = scored.join(good, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
 
     mean = F.sum("surprise") / F.sum("n_chars")
@@ -205,12 +274,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     judged = checkpointed(with_perplexity(scored))
     at = F.percentile_approx("perplexity", quantile, 100_000) * margin
+    toxic_at = F.percentile_approx("toxicity", toxic_quantile, 100_000)
     usable = judged.where(F.col("trusted") & held_out & (F.col("n_chars") > 0))
-    by_lang = usable.groupBy(F.col("lang").alias("_of")).agg(at.alias("own"))
-    threshold = F.when(F.col("n_docs") >= least_docs, F.col("own")).otherwise(F.col("common"))
+    by_lang = usable.groupBy(F.col("lang").alias("_of")).agg(at.alias("own"), toxic_at.alias("toxic_own"))
+    enough = F.col("n_docs") >= least_docs
+    threshold = F.when(enough, F.col("own")).otherwise(F.col("common"))
+    most_toxic = F.when(enough, F.col("toxic_own")).otherwise(F.col("toxic_common"))
+    usual = (F.col("perplexity") <= F.col("threshold")) & (F.col("toxicity") <= most_toxic)
     return (
         judged.join(by_lang, F.col("lang").eqNullSafe(F.col("_of")), "left")
-        .join(F.broadcast(usable.agg(at.alias("common")))).withColumn("threshold", threshold)
+        .join(F.broadcast(usable.agg(at.alias("common"), toxic_at.alias("toxic_common")))).withColumn("threshold", threshold)
         .select("doc_id", "lang", "n_chars", "perplexity", "threshold",
-                ((F.col("n_chars") == 0) | F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))).alias("kept"))
+                ((F.col("n_chars") == 0) | F.coalesce(usual, F.lit(True))).alias("kept"))
     )

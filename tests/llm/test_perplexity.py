@@ -90,6 +90,39 @@ def test_classifier_drops_junk_only(spark):
     assert all(r.kept for r in got if not r.n_chars)
 
 
+def test_toxicity_is_that_of_the_worst_window(spark, monkeypatch):
+    monkeypatch.setattr(P, "CHUNK", 40)
+    texts = ["the cat sat on the mat " * 6, "xyz the dog", "", None, "cat", "the bat sat on the cat 中文 and the log " * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    codes = [[c for _, _, found in P.coded_grams([t]) for c in found.tolist()] for t in texts]
+    ratio = {c: float(c % 7 - 4) for c in sorted({c for own in codes for c in own})}
+    grams = spark.createDataFrame([(c, 1 + i % 9, -1.0, r) for i, (c, r) in enumerate(ratio.items())],
+                                  "code long, n long, logp double, ratio double")
+    for most_frequent in (10**6, 50, 0):
+        got = {r.id: r for r in P.score_texts(docs, grams, most_frequent).collect()}
+        for i, own in enumerate(codes):
+            sums = [sum(ratio[c] for c in own[max(0, j - P.WINDOW + 1):j + 1]) for j in range(len(own))]
+            assert got[i].toxicity == (pytest.approx(max(sums)) if sums else None), (most_frequent, i)
+            assert (got[i].n_chars, got[i].surprise) == (len(own), len(own))
+
+
+def test_classifier_drops_prose_with_insults(spark):
+    """The insulted texts are made up for the test: usual prose with one or two insults."""
+    rng = random.Random(5)
+    docs, labels = corpus()
+    for i in range(1000, 1060):
+        words = docs[i - 1000][1].split()
+        words.insert(rng.randrange(len(words)), rng.choice(["you idiot", "worthless scum"]))
+        docs.append((i, " ".join(words), "en", "x", 0.5))
+    labels += [(i, 1, 1) for i in range(1000, 1030)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, trusted string, perplexity double")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in P.classify_quality(docs, labels).collect()}
+    assert not any(got[i] for i in range(1000, 1060))
+    # Either threshold is the largest value of some 60 documents, which one in 60 others passes.
+    assert sum(not got[i] for i in range(400)) <= 0.05 * 400
+
+
 def test_nothing_trusted_or_empty(spark):
     docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -225,17 +227,19 @@ def score_texts(docs: DataFrame, grams: DataFrame, most_frequent: int = 1_000_00
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     lang_col: str = "lang", quantile: float = 0.995, margin: float = 1.05,
+                     lang_col: str = "lang", quantile: float = 0.98,
                      least_docs: int = 30, prior_chars: int = 200, toxic_quantile: float = 0.995) -> DataFrame:
     """Perplexity of each document, and whether it is usual for its language and free of toxic passages.
 
     Trusted documents are those that ``labels`` (``doc_id``, ``quality``,
     ``toxic``) calls good and not toxic. The model counts four fifths of them;
-    the rest set each language's threshold, ``margin`` times the ``quantile`` of
-    their perplexities. Languages with fewer than ``least_docs`` of those use the
-    threshold of all. A document's perplexity is that of its characters and of
-    ``prior_chars`` more with its language's mean, so a few odd characters don't
-    condemn a short text.
+    the rest set each language's threshold, the ``quantile`` of their
+    perplexities plus three standard errors. That closes in on the quantile as
+    documents grow in number, since words repeated over and over are only a
+    little stranger than prose. Languages with fewer than ``least_docs`` of
+    those use the threshold of all. A document's perplexity is that of its
+    characters and of ``prior_chars`` more with its language's mean, so a few odd
+    characters don't condemn a short text.
 
     A second model counts the documents that ``labels`` calls toxic. A few
     insults vanish in the mean of a text, so its worst ``WINDOW`` characters
@@ -273,7 +277,11 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 .join(F.broadcast(overall)).withColumn("perplexity", F.exp(per_char)))
 
     judged = checkpointed(with_perplexity(scored))
-    at = F.percentile_approx("perplexity", quantile, 100_000) * margin
+    # Three standard errors of a normal distribution's quantile, in standard deviations of one document.
+    bell = NormalDist()
+    error = 3 * math.sqrt(quantile * (1 - quantile)) / bell.pdf(bell.inv_cdf(quantile))
+    at = (F.percentile_approx("perplexity", quantile, 100_000)
+          + error * F.stddev_pop("perplexity") / F.sqrt(F.count("perplexity")))
     toxic_at = F.percentile_approx("toxicity", toxic_quantile, 100_000)
     usable = judged.where(F.col("trusted") & held_out & (F.col("n_chars") > 0))
     by_lang = usable.groupBy(F.col("lang").alias("_of")).agg(at.alias("own"), toxic_at.alias("toxic_own"))

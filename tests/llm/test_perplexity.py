@@ -123,6 +123,18 @@ def test_classifier_drops_prose_with_insults(spark):
     assert sum(not got[i] for i in range(400)) <= 0.05 * 400
 
 
+def test_nothing_stranger_than_all_trusted_texts_stays(spark):
+    """Long prose that ends in more and more repeated words, made up for the test."""
+    docs, labels = corpus()
+    docs += [(2000 + i, " ".join(d[1] for d in docs[300:320]) + " Of" * i, "en", "x", 0.5) for i in range(60)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, trusted string, perplexity double")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in P.classify_quality(docs, labels).collect()}
+    strangest = max(got[i].perplexity for i in range(300) if i != 6)
+    stranger = [got[i] for i in range(2000, 2060) if got[i].perplexity > strangest]
+    assert stranger and not any(r.kept for r in stranger)
+
+
 def test_nothing_trusted_or_empty(spark):
     docs = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

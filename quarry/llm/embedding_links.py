@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -114,7 +115,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     The index is fitted to at most ``sample_rows`` vectors. Every vector joins
     the list of its nearest centroid and is compared with the lists of its
-    nearest ``probes`` ones. Equal vectors are compared once and counted as
+    nearest ``probes`` ones, or as many as the square root of all lists if that is
+    more: the more lists there are, the more of them part near vectors. A link
+    counts for both of its ends, whichever of them finds it. Equal vectors are compared once and counted as
     often as they occur. A long list is dealt to blocks, each compared in a task
     of its own; tasks return counts and spanning links, never all pairs.
 
@@ -138,25 +141,27 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     sample = distinct.select("vector").orderBy(F.xxhash64("id")).limit(sample_rows).toPandas()
     lists = min(most_lists, n // list_rows + 1, len(sample))
     index = train_index(np.stack(sample.vector.to_numpy()), lists, min(subspaces, width[0]))
+    probes = min(max(probes, math.ceil(math.sqrt(lists))), len(index.centroids))
 
     def place(frames):
         for frame in frames:
-            near = nearest(np.stack(frame.vector.to_numpy()), index.centroids, min(probes, len(index.centroids)))
+            near = nearest(np.stack(frame.vector.to_numpy()), index.centroids, probes)
             yield frame[["id", "copies", "vector"]].assign(near=near.tolist())
 
     placed = checkpointed(distinct.select("id", "copies", "vector").mapInPandas(
         place, "id long, copies long, vector array<double>, near array<int>"))
     sizes = placed.groupBy(F.col("near")[0].alias("list")).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    asked = placed.select("id", "copies", "vector", F.posexplode("near").alias("rank", "list"))
+    asked = placed.select("id", "copies", "vector", F.col("near").alias("probed"), F.posexplode("near").alias("rank", "list"))
     asks = asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / (8 * BLOCK_ROWS)).alias("turns"))
     sizes = F.broadcast(sizes.join(asks, "list"))  # most_lists rows at most
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     turn = F.pmod(F.xxhash64("id", F.lit(1)), F.col("turns")).cast("int")
     members = asked.where("rank = 0").join(sizes, "list").select(
-        "id", "copies", "vector", "list", block.alias("block"),
+        "id", "copies", "vector", "probed", "list", block.alias("block"),
         F.explode(F.expr("sequence(0, int(turns) - 1)")).alias("turn"), F.lit(True).alias("member"))
     asking = asked.join(sizes, "list").select(
-        "id", "copies", "vector", "list", F.explode(F.expr("sequence(0, int(blocks) - 1)")).alias("block"),
+        "id", "copies", "vector", F.slice("probed", 1, 1).alias("probed"), "list",
+        F.explode(F.expr("sequence(0, int(blocks) - 1)")).alias("block"),
         turn.alias("turn"), F.lit(False).alias("member"))
 
     def compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -166,13 +171,23 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         held, ids, asks = np.stack(own.vector.to_numpy()), own.id.to_numpy(), other.id.to_numpy()
         codes, error = encode(index, held, np.full(len(held), key[0]))
         counts, links = np.zeros(len(other), np.int64), pd.DataFrame({"id": asks, "root": asks})
+        probed, homes, back = np.stack(own.probed.to_numpy()), np.stack(other.probed.to_numpy())[:, 0], np.zeros(len(own), np.int64)
         for low in range(0, len(other), 1024):
             row, column = linked_pairs(index, key[0], np.stack(other.vector.to_numpy()[low:low + 1024]), held, codes, error, least)
             apart = asks[low + row] != ids[column]
             row, column = low + row[apart], column[apart]
             np.add.at(counts, row, own.copies.to_numpy()[column])
+            # Members that don't ask in the other's own list have their side of the link from here.
+            lists_asking, home = np.unique(homes[low:low + 1024], return_inverse=True)
+            at = np.minimum(np.searchsorted(lists_asking, probed), len(lists_asking) - 1)
+            member, place = np.nonzero(lists_asking[at] == probed)
+            asks_there = np.zeros((len(own), len(lists_asking)), bool)
+            asks_there[member, at[member, place]] = True
+            alone = ~asks_there[column, home[row - low]]
+            np.add.at(back, column[alone], other.copies.to_numpy()[row[alone]])
             links = spanning_links(np.append(links.id, asks[row]), np.append(links.root, ids[column]))
-        return links.merge(pd.DataFrame({"id": asks, "n": counts}), "left", "id").fillna(0).astype("int64")
+        found = links.merge(pd.DataFrame({"id": asks, "n": counts}), "left", "id").fillna(0).astype("int64")
+        return pd.concat([found, pd.DataFrame({"id": ids, "root": ids, "n": back})[back > 0]])
 
     found = checkpointed(members.unionByName(asking).groupBy("list", "block", "turn")
                          .applyInPandas(compare, "id long, root long, n long"))

@@ -45,6 +45,21 @@ def test_links(spark, monkeypatch, block):
     assert sum(r.component_id == want[r.vec_id][1] for r in got) >= 0.97 * len(rows)
 
 
+def test_pairs_among_many_lists(spark):
+    """Made-up pairs with a cosine of 0.91, in some 330 lists: nearly all are found, and both ends count them."""
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=(2, 1000, 16))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(1)[:, None] * a
+    b = 0.91 * a + np.sqrt(1 - 0.91 ** 2) * b / np.linalg.norm(b, axis=1)[:, None]
+    rows = [(i, v.tolist(), 1, None, "x") for i, v in enumerate(np.concatenate([a, b]))]
+    links = link_embeddings(spark.createDataFrame(rows, SCHEMA), list_rows=6, sample_rows=400).collect()
+    component = {r.vec_id: r.component_id for r in links}
+    got = {r.vec_id: r.n_links for r in links}
+    assert all((got[i] > 0) == (got[i + 1000] > 0) for i in range(1000))
+    assert sum(component[i] == component[i + 1000] for i in range(1000)) >= 990
+
+
 def test_repeated_id_and_no_vectors(spark):
     one = [1.0, 2.0]
     rows = [(1, one, 1, "", ""), (1, one, 1, "", ""), (2, one, 1, "", ""), (None, one, None, None, None)]

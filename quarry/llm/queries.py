@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import (
+    bit_plane_clusters,
+    block_search,
     embedding_links,
     exact_dedup,
     html_text,
@@ -15,6 +17,7 @@ from quarry.llm import (
     perplexity,
     repeated_passages,
     url_rules,
+    vector_codes,
 )
 from quarry.sources.tables import read_table
 
@@ -77,3 +80,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of 200 bytes that stand elsewhere too."""
     return repeated_passages.without_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster of forty."""
+    return bit_plane_clusters.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return block_search.best_matches(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def short_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in four bytes."""
+    return vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -82,57 +83,51 @@ def _discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(found)]
 
 
-def gram_probabilities(grams: DataFrame, count: str = "n_train") -> DataFrame:
+def gram_probabilities(grams: DataFrame, counts: tuple[str, ...] = ("n_train",)) -> DataFrame:
     """``code``, ``n`` and ``logp`` for each gram of the corpus, by interpolated modified Kneser-Ney.
 
-    ``grams`` is what :func:`count_grams` returns, and ``count`` its column for
-    the text to model. The longest grams count how often they stand in that
-    text, shorter ones after how many different characters. The counts are joined with the corpus's grams by code, from the
-    shortest up, each level adding its discounted share to what the context
-    leaves to the level below.
+    ``grams`` is what :func:`count_grams` returns, and ``counts`` its columns for
+    the texts to model. With a second one, ``ratio`` tells how much likelier, as a
+    log, each gram is in that text; without such text no gram is likelier.
+
+    The longest grams count how often they stand in a text, shorter ones after how
+    many different characters. From the shortest up, each level adds its
+    discounted share to what the context leaves to the level below. All models go
+    through the same shuffles, and a context has at most ``SYMBOLS`` grams.
     """
-    seen = grams.where(F.col(count) > 0).select("code", F.col(count).alias("c"))
-    levels = [seen]
+    names = [f"c{i}" for i in range(len(counts))]
+    levels = [grams.select("code", "n", *[F.col(c).alias(name) for c, name in zip(counts, names)])]
     for k in range(ORDER - 1, 0, -1):
         levels.append(levels[-1].groupBy(F.col("code").bitwiseAND((1 << BITS * k) - 1).alias("code"))
-                      .agg(F.count(F.lit(1)).alias("c")))
-    levels.reverse()
-    counts = levels[0].withColumn("k", F.lit(1))
-    for k, level in enumerate(levels[1:], 2):
-        counts = counts.unionByName(level.withColumn("k", F.lit(k)))
-    counts = checkpointed(counts)
-    of = {r.k: _discounts(*r[1:]) for r in counts.groupBy("k").agg(
-        *[F.count_if(F.col("c") == i).alias(f"c{i}") for i in (1, 2, 3, 4)]).collect()}
-
-    known = grams.select("code", "n")
-    result = known.sparkSession.createDataFrame([(0, 1 / SYMBOLS)], "short long, rest double")
+                      .agg(F.sum("n").alias("n"), *[F.count_if(F.col(name) > 0).alias(name) for name in names]))
+    shorter = reduce(DataFrame.unionByName, [level.withColumn("k", F.lit(ORDER - i)) for i, level in enumerate(levels) if i])
+    shorter = checkpointed(shorter)
+    seen = shorter.unionByName(levels[0].withColumn("k", F.lit(ORDER))).groupBy("k").agg(
+        *[F.count_if(F.col(name) == i).alias(f"{name}_{i}") for name in names for i in (1, 2, 3, 4)],
+        *[F.count_if(F.col(name) > 0).alias(f"{name}_any") for name in names]).collect()
+
+    result, seen = None, [r.asDict() for r in seen]
     for k in range(1, ORDER + 1):
-        discount = of.get(k, [0.5, 0.75, 0.9])
-        take = F.element_at(F.array(*map(F.lit, discount)), F.least(F.col("c"), F.lit(3)).cast("int"))
-        level = counts.where(F.col("k") == k).select("code", "c", take.alias("take"))
-        contexts = level.groupBy(F.shiftright("code", BITS).alias("context")).agg(
-            F.sum("c").alias("total"), F.sum("take").alias("free"))
-        asked = known.select(F.col("code").bitwiseAND((1 << BITS * k) - 1).alias("code")).distinct() if k < ORDER else known
-        asked = asked.withColumns({"context": F.shiftright("code", BITS),
-                                   "short": F.col("code").bitwiseAND((1 << BITS * (k - 1)) - 1)})
-        own = F.coalesce((F.col("c") - F.col("take")) / F.col("total"), F.lit(0.0))
-        left = F.coalesce(F.col("free") / F.col("total"), F.lit(1.0))
-        result = (asked.join(level, "code", "left").join(contexts, "context", "left").join(result, "short")
-                  .select(*[c for c in ("code", "n") if c in asked.columns], (own + left * F.col("rest")).alias("rest")))
-        if k < ORDER:
-            result = result.withColumnRenamed("code", "short")
-    return result.select("code", "n", F.log("rest").alias("logp"))
-
-
-def with_toxic_ratio(usual: DataFrame, grams: DataFrame) -> DataFrame:
-    """``usual`` with ``ratio``: how much likelier, as a log, each gram is in the text counted by ``n_toxic``.
-
-    Without such text no gram is likelier.
-    """
-    if grams.where("n_toxic > 0").isEmpty():
-        return usual.withColumn("ratio", F.lit(0.0))
-    toxic = gram_probabilities(grams, "n_toxic").select("code", F.col("logp").alias("toxic"))
-    return usual.join(toxic, "code").select("code", "n", "logp", (F.col("toxic") - F.col("logp")).alias("ratio"))
+        level = levels[0] if k == ORDER else shorter.where(F.col("k") == k).drop("k")
+        if result is None:
+            level = level.withColumns({f"rest{i}": F.lit(1 / SYMBOLS) for i in range(len(names))})
+        else:
+            level = level.withColumn("short", F.col("code").bitwiseAND((1 << BITS * (k - 1)) - 1)).join(result, "short")
+        found = next((r for r in seen if r["k"] == k), {})
+        context = Window.partitionBy(F.shiftright("code", BITS))
+        probabilities = []
+        for i, name in enumerate(names):
+            discounts = F.array(*map(F.lit, _discounts(*[found.get(f"{name}_{j}", 0) for j in (1, 2, 3, 4)])))
+            take = F.when(F.col(name) > 0, F.element_at(discounts, F.least(F.col(name), F.lit(3)).cast("int"))).otherwise(0.0)
+            total, free = F.sum(name).over(context), F.sum(take).over(context)
+            share = F.when(total > 0, (F.col(name) - take + free * F.col(f"rest{i}")) / total)
+            probabilities.append(F.coalesce(share, F.col(f"rest{i}")).alias(f"rest{i}"))
+        result = level.select(F.col("code").alias("short"), *(["n"] if k == ORDER else []), *probabilities)
+    result = result.withColumnRenamed("short", "code").withColumn("logp", F.log("rest0"))
+    if len(names) == 1:
+        return result.select("code", "n", "logp")
+    any_text = any(r["c1_any"] for r in seen)
+    return result.select("code", "n", "logp", (F.log("rest1") - F.col("logp") if any_text else F.lit(0.0)).alias("ratio"))
 
 
 def _frequent(grams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -262,7 +257,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     labelled = texts.join(marks.hint("shuffle_hash"), "doc_id", "left")
     toxic = F.coalesce("toxic", F.lit(False))
     grams = checkpointed(count_grams(labelled.select("text", train.alias("train"), toxic.alias("toxic"))))
-    scored = score_texts(texts, checkpointed(with_toxic_ratio(gram_probabilities(grams), grams)))
+    scored = score_texts(texts, checkpointed(gram_probabilities(grams, ("n_train", "n_toxic"))))
     scored = scored.join(good, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
 
     mean = F.sum("surprise") / F.sum("n_chars")

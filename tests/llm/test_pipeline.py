@@ -10,7 +10,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_stages(spark, tmp_path):
     rng = random.Random(6)
     prose = [" ".join(rng.choices([f"word{i}" for i in range(200)], k=80)) for _ in range(300)]
-    texts = prose + [prose[0], prose[1] + " more", "".join(rng.choices("#$%&*!QXZ", k=500)), None, "", "  "]
+    texts = prose + [prose[0], prose[1] + " word7", "".join(rng.choices("#$%&*!QXZ", k=500)), None, "", "  "]
     docs = spark.createDataFrame([(i, t, "en", f"s{i % 3}", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(

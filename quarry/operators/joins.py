@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import materialize
+
 # Rows a broadcast side may have. A few million narrow rows fit comfortably in
 # executor memory; beyond that the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -49,9 +51,14 @@ def one_row_per_key(dim: DataFrame, key: Sequence[str], order: Sequence[Column])
 
 
 def enrich_shuffle(fact: DataFrame, dim: DataFrame, on: Sequence[str],
-                   order: Sequence[Column]) -> DataFrame:
-    """Reduce-side enrichment: both sides shuffled on the key, dimension deduplicated."""
-    return fact.join(one_row_per_key(dim, on, order).hint("merge"), list(on), "left")
+                   order: Sequence[Column], keep_dim: bool = False) -> DataFrame:
+    """Reduce-side enrichment: both sides shuffled on the key, dimension deduplicated.
+
+    Facts without a match stay, or with ``keep_dim`` the dimension's rows
+    without one instead.
+    """
+    join = right_join if keep_dim else left_join
+    return join(fact, one_row_per_key(dim, on, order).hint("merge"), list(on))
 
 
 def enrich_broadcast(fact: DataFrame, dim: DataFrame, on: Sequence[str],
@@ -192,3 +199,54 @@ def join_filter_sum(left: DataFrame, right: DataFrame, condition: Column,
     as an equi-join rather than a cartesian product.
     """
     return left.join(right, how="inner").where(condition).agg(F.sum(value).alias(name))
+
+
+#: Members of one group are paired in blocks of this many, so that the pairs of
+#: a group with millions of members come from many tasks, each a bounded block.
+PAIR_BLOCK = 2048
+
+
+def blocks_of(df: DataFrame, key: str, block: int, name: str = "_nb") -> DataFrame:
+    """How many blocks of about ``block`` rows each value of ``key`` fills."""
+    return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias(name))
+
+
+def pairs_within(df: DataFrame, group: str, member: str, names: tuple[str, str],
+                 block: int = PAIR_BLOCK) -> DataFrame:
+    """``names[0] < names[1]`` and ``group`` for every two members of a group.
+
+    ``df`` has each member of a group once. The output grows with the square of
+    a group's size. Members are hashed into blocks and every two blocks are
+    joined apart, so no task sees more than ``block^2`` pairs of one group.
+    """
+    tagged = df.join(blocks_of(df, group, block), group).withColumn(
+        "_blk", F.pmod(F.xxhash64(member), F.col("_nb")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    left = tagged.select(group, F.col(member).alias(names[0]), F.col("_blk").alias("_ba"), every.alias("_bb"))
+    right = tagged.select(group, F.col(member).alias(names[1]), F.col("_blk").alias("_bb"), every.alias("_ba"))
+    pairs = left.join(right, [group, "_ba", "_bb"]).where(F.col(names[0]) < F.col(names[1]))
+    return pairs.select(*names, group)
+
+
+def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence[str], block: Column,
+              columns: Sequence[str], name: str = "match") -> DataFrame:
+    """Each row of ``left`` with ``name``: the latest row of ``right`` with its key that comes before it.
+
+    Both frames have the columns ``on`` and ``order``; ``name`` is a struct of
+    the right row's ``columns``, null where no row comes before. Rows of both
+    sides are sorted together once, never paired. ``block`` is a value, such as
+    a day, that never falls along ``order``: rows are sorted within their block,
+    and a block's first rows look up the latest earlier block, so a key with
+    most of the rows is spread over its blocks.
+    """
+    keys, at = [*on, "_block"], F.struct(*order).alias("_at")
+    rows = materialize(
+        left.select(*on, block.alias("_block"), at, F.struct(*left.columns).alias("_row")).unionByName(
+            right.dropna(subset=[*on]).select(*on, block.alias("_block"), at, F.struct(*columns).alias("_found")), allowMissingColumns=True))
+    latest = rows.groupBy(*keys).agg(F.max_by("_found", F.when(F.col("_found").isNotNull(), F.col("_at"))).alias("_latest"))
+    earlier = Window.partitionBy(*on).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    latest = latest.select(*keys, F.last("_latest", ignorenulls=True).over(earlier).alias("_earlier"))
+    # Of rows at the same place, left ones come first: a match comes before its row.
+    before = Window.partitionBy(*keys).orderBy("_at", F.col("_row").isNull()).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("_inside", F.last("_found", ignorenulls=True).over(before)).where(F.col("_row").isNotNull())
+    return found.join(latest, keys, "left").select("_row.*", F.coalesce("_inside", "_earlier").alias(name))

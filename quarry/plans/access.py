@@ -8,9 +8,12 @@ the session's work folder (see :mod:`quarry.session`) or a path given to them.
 from __future__ import annotations
 
 import datetime as dt
+import hmac
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -19,7 +22,8 @@ from pyspark.sql.types import StringType
 from quarry.functions.network import first_label, http_host, ipv4_number, last_path_segment
 from quarry.functions.text import utc_instant
 from quarry.operators.joins import BROADCAST_ROW_LIMIT, range_join, range_lookup
-from quarry.operators.relational import by_output_partition
+from quarry.operators.relational import by_output_partition, materialize
+from quarry.operators.udf import map_partitions
 from quarry.operators.windows import rank_all, rank_distributed, top_n_per_group
 from quarry.plans.parse import (
     FULL_LINE_FIELDS,
@@ -241,17 +245,40 @@ def hits_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return run_hits_by_region(spark, folder, url)
 
 
-def register_region_function(spark: SparkSession, rule_table: DataFrame, name: str = "ip_province") -> str:
+#: Dotted IPv4 text as a number, NULL for anything else.
+IP_NUMBER_SQL = r"""
+    CASE WHEN ip RLIKE r'^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z' AND forall(split(ip, r'\.'), x -> try_cast(x AS BIGINT) <= 255)
+         THEN aggregate(split(ip, r'\.'), 0L, (n, x) -> n * 256 + CAST(x AS BIGINT)) END"""
+
+
+def _register_region_join(spark: SparkSession, rule_table: DataFrame, name: str, shift: int = 12) -> str:
+    """The region function over rules of any number: a query that calls it joins them by blocks of ``2^shift`` addresses."""
+    block = F.explode(F.sequence(F.shiftright("lo", shift), F.shiftright("hi", shift))).alias("block")
+    materialize(rule_table.where("lo <= hi").select(block, F.struct("lo", "hi", "province").alias("rule")).groupBy("block").agg(
+        F.collect_list("rule").alias("rules"))).createOrReplaceTempView(f"{name}_rules")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_number(ip STRING) RETURNS BIGINT RETURN {IP_NUMBER_SQL}")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_among(number BIGINT, rules ARRAY<STRUCT<lo: BIGINT, hi: BIGINT, province: STRING>>)
+        RETURNS STRING RETURN coalesce(get(filter(rules, r -> number BETWEEN r.lo AND r.hi), 0).province, '{REGION_DEFAULT}')""")
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}_of(number BIGINT) RETURNS STRING RETURN {name}_among(
+          number, (SELECT any_value(rules) FROM {name}_rules WHERE block = shiftright(number, {shift})))""")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING) RETURNS STRING RETURN {name}_of({name}_number(ip))")
+    return name
+
+
+def register_region_function(spark: SparkSession, rule_table: DataFrame, name: str = "ip_province",
+                             max_rows: int = BROADCAST_ROW_LIMIT) -> str:
     """Register a SQL function mapping a dotted IP to its province.
 
-    The rules are collected once (their size is checked first) and broadcast;
-    the function is an Arrow-batched pandas UDF doing a binary search per
-    batch, and it answers exactly as the range lookup does.
+    Up to ``max_rows`` rules are collected once and broadcast; the function is
+    then an Arrow-batched pandas UDF doing a binary search per batch. More rules
+    stay a distributed table that the function looks up by a join. Either way it
+    answers exactly as the range lookup does.
     """
 
-    n = rule_table.count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"{n} rules are too many to broadcast; use the range lookup join")
+    if rule_table.limit(max_rows + 1).count() > max_rows:
+        return _register_region_join(spark, rule_table, name)
     rows = rule_table.select("lo", "hi", "province").orderBy("lo").collect()
     bc = spark.sparkContext.broadcast(
         (
@@ -382,3 +409,38 @@ def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per HTTP status among valid request lines that carry a status."""
     parsed = parse_access_lines(_access(spark, folder)).valid
     return parsed.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("hits"))
+
+
+# --- sharing -------------------------------------------------------------------------------
+
+SHARE_COLUMNS = "line_id bigint, client string, request_time timestamp, method string, page string, status int, bytes bigint"
+
+
+def pseudonymize(requests: DataFrame, key: bytes) -> DataFrame:
+    """Requests with a keyed code (HMAC-SHA-256) for the client address, and pages without query or fragment.
+
+    Equal addresses get equal codes, which nobody can compute without ``key``.
+    Each partition prepares the keyed hash once and codes each address of a
+    batch once.
+    """
+    def coded(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keyed = hmac.new(key, digestmod="sha256")
+
+        def code(address: str) -> str:
+            one = keyed.copy()
+            one.update(address.encode())
+            return one.hexdigest()
+
+        for batch in batches:
+            held = batch["client"].dictionary_encode()
+            codes = pa.array([code(address) for address in held.dictionary.to_pylist()], pa.string())
+            yield batch.set_column(batch.schema.get_field_index("client"), "client", codes.take(held.indices))
+
+    shared = requests.select("line_id", F.col("client_ip").alias("client"), "request_time", "method",
+                             F.regexp_extract("url", r"^[^?#]*", 0).alias("page"), "status", "bytes")
+    return map_partitions(shared, coded, SHARE_COLUMNS, arrow=True)
+
+
+def pseudonymized_requests(spark: SparkSession, folder: str, key: bytes = b"log-share-1") -> DataFrame:
+    """The access log in a form fit for sharing."""
+    return pseudonymize(parse_access_lines(_access(spark, folder)).valid, key)

@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import PAIR_BLOCK, anti_join, blocks_of, pairs_within
 from quarry.operators.relational import materialize
+from quarry.operators.windows import top_n_per_group
 from quarry.session import checkpoint_dir, new_output_dir, prepare
 from quarry.sources.tables import read_table
 
-# Owners of one friend are handled in blocks of this many, so the pairs of a
-# friend listed by millions are produced by many tasks, each a bounded block.
-PAIR_BLOCK = 2048
-
 
 def edges_of(lines: DataFrame) -> DataFrame:
     """Distinct directed ``(owner, friend)`` edges; friends trimmed, empty pieces dropped."""
@@ -33,28 +31,8 @@ def edges_of(lines: DataFrame) -> DataFrame:
 
 
 def common_friend_triples(edges: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """``(user_a, user_b, friend)`` for every two owners listing the same friend, a < b.
-
-    The output is inherently quadratic in a friend's popularity. Each friend's
-    owners are hashed into ``ceil(degree / block)`` blocks and every pair of
-    blocks is joined separately, so no task handles more than ``block^2``
-    candidate pairs however popular the friend.
-    """
-    degree = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("_deg"))
-    blocks = degree.select("friend", F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(block))).cast("int").alias("_nb"))
-    tagged = edges.join(blocks, "friend").withColumn(
-        "_blk", F.pmod(F.xxhash64("owner"), F.col("_nb")).cast("int")
-    )
-    left = tagged.select(
-        "friend", F.col("owner").alias("user_a"), F.col("_blk").alias("_ba"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bb"),
-    )
-    right = tagged.select(
-        "friend", F.col("owner").alias("user_b"), F.col("_blk").alias("_bb"),
-        F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_ba"),
-    )
-    pairs = left.join(right, ["friend", "_ba", "_bb"]).where(F.col("user_a") < F.col("user_b"))
-    return pairs.select("user_a", "user_b", "friend")
+    """``(user_a, user_b, friend)`` for every two owners listing the same friend, a < b."""
+    return pairs_within(edges, "friend", "owner", ("user_a", "user_b"), block)
 
 
 def run_common_friends(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -112,3 +90,69 @@ def friend_components(spark: SparkSession, folder: str) -> DataFrame:
     return connected_components(edges, "owner", "friend").select(
         F.col("node").alias("user"), F.col("label").alias("component")
     )
+
+
+def suggest_friends(edges: DataFrame, n: int = 10, block: int = PAIR_BLOCK) -> DataFrame:
+    """For each owner the ``n`` people that most of the owner's friends list, except those the owner lists.
+
+    The owners who list one friend are hashed into blocks of about ``block``,
+    each joined with that friend's own list apart, so someone whom millions
+    list is spread over many tasks.
+    """
+    known = materialize(edges.where(F.col("owner") != F.col("friend")))
+    blocks = blocks_of(known, "friend", block)
+    fans = known.join(blocks, "friend").select(
+        F.col("owner").alias("user"), F.col("friend").alias("via"), F.pmod(F.xxhash64("owner"), F.col("_nb")).cast("int").alias("_blk"))
+    lists = known.withColumnRenamed("friend", "suggestion").join(blocks.withColumnRenamed("friend", "owner"), "owner").select(
+        F.col("owner").alias("via"), "suggestion", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_blk"))
+    counts = (fans.join(lists, ["via", "_blk"]).where(F.col("user") != F.col("suggestion"))
+              .groupBy("user", "suggestion").agg(F.count(F.lit(1)).alias("mutual")))
+    new = anti_join(counts, known.toDF("user", "suggestion"), ["user", "suggestion"])
+    return top_n_per_group(new, ["user"], [F.desc("mutual"), F.asc("suggestion")], n)
+
+
+def friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """People each user may know: up to ten, by how many of the user's friends list them."""
+    prepare(spark)
+    return suggest_friends(edges_of(read_table(spark, folder, "friend_lists"))).select(
+        "user", "suggestion", "mutual", F.col("rank").cast("int"))
+
+
+def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``user`` and ``score``: how often a walk along the edges that now and then starts anew is at each node.
+
+    With probability ``damping`` the walk follows one of the node's edges, and
+    from a node without any it goes anywhere; else it starts anew anywhere.
+    Rounds end when no score changes by more than the share ``tolerance`` of
+    itself. What is still missing then is a few times that share at most, as
+    later changes shrink by ``damping``. ``nodes`` (one column) also names nodes
+    without edges. Each round's scores are checkpointed.
+    """
+    links = materialize(edges.where(F.col("owner") != F.col("friend")).distinct())
+    users = nodes.toDF("user").unionByName(links.select(F.col("owner").alias("user"))).unionByName(
+        links.select(F.col("friend").alias("user"))).distinct()
+    out = links.groupBy(F.col("owner").alias("user")).agg(F.count(F.lit(1)).alias("out"))
+    users = materialize(users.join(out, "user", "left"))
+    n = users.count()
+    if not n:
+        return users.select("user", F.lit(0.0).alias("score"))
+    scores, lost = users.withColumn("score", F.lit(1 / n)), None
+    while True:
+        if lost is None:
+            lost = scores.where("out is null").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+        passed = scores.select(F.col("user").alias("owner"), (F.col("score") / F.col("out")).alias("share"))
+        gained = links.join(passed, "owner").groupBy(F.col("friend").alias("user")).agg(F.sum("share").alias("gained"))
+        score = (1 - damping + damping * lost) / n + damping * F.coalesce("gained", F.lit(0.0))
+        scores = materialize(scores.join(gained, "user", "left").select(
+            "user", "out", score.alias("score"), F.abs(score / F.col("score") - 1).alias("change")))
+        change, lost = scores.agg(F.max("change"), F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("score"))), F.lit(0.0))).first()
+        if change <= tolerance:
+            return scores.select("user", "score")
+
+
+def friend_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Influence of every user in the friendship graph, owners of empty lists included."""
+    prepare(spark)
+    lines = read_table(spark, folder, "friend_lists")
+    owners = lines.where(F.instr("line", ":") > 0).select(F.substring_index("line", ":", 1))
+    return influence_scores(edges_of(lines), owners)

@@ -3,7 +3,7 @@
 Order lines arrive as CSV text files with a header line per file; the product
 catalogue is a small dimension table in which a product may have several
 versions. The current version of a product is its latest ``updated_at``,
-ties broken by the smallest name (NULL last).
+ties broken by the smallest name, then the smallest category (NULL last).
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from quarry.sources.tables import read_table
 
 ORDER_COLUMNS = ["line_id", "order_id", "user_id", "product_id", "price", "quantity"]
 def current_product_order() -> list:
-    """Latest update first; among equal updates the smallest name, NULL last."""
-    return [F.col("updated_at").desc(), F.col("name").asc_nulls_last()]
+    """Latest update first; among equal updates the smallest name, then the smallest category, NULL last."""
+    return [F.col("updated_at").desc(), F.col("name").asc_nulls_last(), F.col("category").asc_nulls_last()]
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,11 +86,11 @@ def parse_delimited(raw: DataFrame, column: str, sep: str, spec: dict[str, tuple
 # --- clickstream ----------------------------------------------------------------------
 
 _ID_LIST = f"(?:null|{LONG_PATTERN}(?:,{LONG_PATTERN})*)"
-# The whole clickstream line: 13 fields split by `_`, with their shapes.
+# The whole clickstream line: 13 fields split by `_`, with their shapes; empty pieces at the end don't count.
 ACTION_LINE_SHAPE = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_" + LONG_PATTERN + r"_[^_]*_" + LONG_PATTERN
     + r"_[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}_[^_]*_" + LONG_PATTERN + "_" + LONG_PATTERN
-    + "_" + "_".join([_ID_LIST] * 4) + "_" + LONG_PATTERN + r"\z"
+    + "_" + "_".join([_ID_LIST] * 4) + "_" + LONG_PATTERN + r"_*\z"
 )
 
 
@@ -265,8 +265,8 @@ def parse_traffic_lines(raw: DataFrame, keep_line: bool = False) -> Parsed:
 
 
 def parse_ad_lines(raw: DataFrame) -> Parsed:
-    """Space lines ``time province city user ad``, all integers."""
-    staged = with_pieces(raw, pieces("line", " "), "line_id", "line")
+    """Space lines ``time province city user ad``, all integers; spaces at the end don't count."""
+    staged = with_pieces(raw, fields("line", " "), "line_id", "line")
     ok = None
     for i in range(5):
         ok = is_integer(_at(i)) if ok is None else ok & is_integer(_at(i))

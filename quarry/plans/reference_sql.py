@@ -19,7 +19,7 @@ def _id_list(i: int) -> str:
 
 
 ACTIONS = f"""
-action_parts AS (SELECT line_id, file_name, line, string_split(line, '_') AS p FROM action_log),
+action_parts AS (SELECT line_id, file_name, line, string_split(rtrim(line, '_'), '_') AS p FROM action_log),
 actions AS (
   SELECT line_id,
          TRY_CAST(p[1] AS DATE) AS action_date,
@@ -104,7 +104,8 @@ valid_orders AS (
 ),
 current_products AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, name ASC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY product_id
+                                 ORDER BY updated_at DESC, name ASC NULLS LAST, category ASC NULLS LAST) AS rn
     FROM products) WHERE rn = 1
 )"""
 
@@ -348,7 +349,7 @@ FROM requests r JOIN labelled l USING (line_id) WHERE r.request_time IS NOT NULL
 # --- ads -------------------------------------------------------------------------------------
 
 _ADS = """
-ad_parts AS (SELECT line_id, string_split(line, ' ') AS p FROM ad_log),
+ad_parts AS (SELECT line_id, string_split(rtrim(line, ' '), ' ') AS p FROM ad_log),
 ads AS (
   SELECT line_id, CAST(p[1] AS BIGINT) AS time_ms, CAST(p[2] AS BIGINT) AS province, CAST(p[5] AS BIGINT) AS ad
   FROM ad_parts
@@ -711,3 +712,92 @@ TOP_SEARCH_KEYWORDS_SQL = with_(ACTIONS) + """
 SELECT search_keyword AS keyword, count(*) AS searches,
        CAST(row_number() OVER (ORDER BY count(*) DESC, search_keyword) AS INTEGER) AS rank
 FROM actions WHERE search_keyword IS NOT NULL GROUP BY search_keyword QUALIFY rank <= 10"""
+
+# --- journeys ----------------------------------------------------------------------------------
+
+WEB_VISITS_SQL = with_(ACCESS, """
+flagged AS (
+  SELECT *, CASE WHEN request_time - lag(request_time) OVER c <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM requests WHERE request_time IS NOT NULL WINDOW c AS (PARTITION BY client_ip ORDER BY request_time, line_id)),
+numbered AS (
+  SELECT *, CAST(sum(starts) OVER (PARTITION BY client_ip ORDER BY request_time, line_id) AS BIGINT) AS visit_no
+  FROM flagged)""") + """
+SELECT client_ip, visit_no, min(request_time) AS started, max(request_time) AS ended, count(*) AS hits,
+       first(url ORDER BY request_time, line_id) AS entry_url, last(url ORDER BY request_time, line_id) AS exit_url
+FROM numbered GROUP BY client_ip, visit_no"""
+
+SESSION_FUNNEL_SQL = with_(ACTIONS, """
+placed AS (SELECT session_id, kind, row_number() OVER (ORDER BY action_time, line_id) AS place FROM kinds),
+searched AS (SELECT session_id, min(place) AS place FROM placed WHERE kind = 'search' GROUP BY session_id),
+clicked AS (SELECT session_id, min(p.place) AS place FROM placed p JOIN searched b USING (session_id)
+            WHERE kind = 'click' AND p.place > b.place GROUP BY session_id),
+ordered AS (SELECT session_id, min(p.place) AS place FROM placed p JOIN clicked b USING (session_id)
+            WHERE kind = 'order' AND p.place > b.place GROUP BY session_id),
+paid AS (SELECT session_id, min(p.place) AS place FROM placed p JOIN ordered b USING (session_id)
+         WHERE kind = 'pay' AND p.place > b.place GROUP BY session_id),
+steps AS (SELECT 0 AS step, '' AS kind, count(DISTINCT session_id) AS sessions FROM kinds
+          UNION ALL SELECT 1, 'search', count(*) FROM searched UNION ALL SELECT 2, 'click', count(*) FROM clicked
+          UNION ALL SELECT 3, 'order', count(*) FROM ordered UNION ALL SELECT 4, 'pay', count(*) FROM paid)""") + """
+SELECT a.step, a.kind, a.sessions, CASE WHEN b.sessions > 0 THEN a.sessions / b.sessions END AS rate
+FROM steps a JOIN steps b ON a.step = b.step + 1"""
+
+USER_ACTIVITY_STREAKS_SQL = with_(ACTIONS, """
+days AS (SELECT DISTINCT user_id, action_date FROM actions),
+runs AS (SELECT *, action_date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY action_date) AS INTEGER) AS run FROM days),
+lengths AS (SELECT user_id, count(*) AS n, min(action_date) AS a, max(action_date) AS b FROM runs GROUP BY user_id, run)""") + """
+SELECT user_id, CAST(sum(n) AS BIGINT) AS active_days, min(a) AS first_day, max(b) AS last_day, max(n) AS longest_streak
+FROM lengths GROUP BY user_id"""
+
+PAYMENT_ATTRIBUTION_SQL = with_(ACTIONS, """
+paid AS (SELECT line_id, user_id, action_time, unnest(list_distinct(pay_product_ids)) AS product_id FROM kinds WHERE kind = 'pay'),
+found AS (
+  SELECT p.line_id, p.product_id, p.user_id, c.line_id AS click_line_id, c.session_id AS click_session_id,
+         CAST(epoch(p.action_time) - epoch(c.action_time) AS BIGINT) AS seconds_between,
+         row_number() OVER (PARTITION BY p.line_id, p.product_id ORDER BY c.action_time DESC, c.line_id DESC) AS n
+  FROM paid p LEFT JOIN kinds c ON c.kind = 'click' AND c.user_id = p.user_id AND c.click_product_id = p.product_id
+    AND (c.action_time < p.action_time OR c.action_time = p.action_time AND c.line_id < p.line_id))""") + """
+SELECT * EXCLUDE (n) FROM found WHERE n = 1"""
+
+# --- friends -----------------------------------------------------------------------------------
+
+FRIEND_SUGGESTIONS_SQL = with_(_EDGES) + """
+SELECT a.owner AS user, b.friend AS suggestion, count(*) AS mutual,
+       CAST(row_number() OVER (PARTITION BY a.owner ORDER BY count(*) DESC, b.friend) AS INTEGER) AS rank
+FROM edges a JOIN edges b ON a.friend = b.owner
+WHERE b.friend <> a.owner AND NOT EXISTS (SELECT 1 FROM edges k WHERE k.owner = a.owner AND k.friend = b.friend)
+GROUP BY a.owner, b.friend QUALIFY rank <= 10"""
+
+# --- sales -------------------------------------------------------------------------------------
+
+PRODUCT_SALES_REPORT_SQL = with_(ORDERS) + """
+SELECT p.product_id, any_value(p.name) AS name, any_value(p.category) AS category, count(o.line_id) AS lines,
+       CAST(coalesce(sum(o.quantity), 0) AS BIGINT) AS quantity,
+       CAST(coalesce(sum(o.price * o.quantity), 0) AS DECIMAL(38,2)) AS revenue
+FROM current_products p LEFT JOIN valid_orders o USING (product_id) GROUP BY p.product_id"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_(ORDERS, """
+held AS (SELECT DISTINCT order_id, product_id FROM valid_orders),
+totals AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)""") + """
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders, count(*) / any_value(t.n) AS share,
+       CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER) AS rank
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id JOIN totals t ON t.product_id = a.product_id
+GROUP BY a.product_id, b.product_id QUALIFY rank <= 5"""
+
+ORDER_DOCUMENTS_SQL = with_(ORDERS) + """
+SELECT order_id, list({'product_id': product_id, 'price': price, 'quantity': quantity} ORDER BY line_id) AS items,
+       CAST(sum(price * quantity) AS DECIMAL(38,2)) AS total
+FROM valid_orders GROUP BY order_id"""
+
+
+def _pad(key: bytes, byte: int) -> str:
+    """The key as HMAC mixes it into its inner (0x36) or outer (0x5C) hash, in hexadecimal."""
+    return bytes(b ^ byte for b in key.ljust(64, b"\0")).hex()
+
+
+PSEUDONYMIZED_REQUESTS_SQL = with_(ACCESS) + f"""
+SELECT line_id,
+       sha256(unhex('{_pad(b"log-share-1", 0x5C)}') || unhex(sha256(unhex('{_pad(b"log-share-1", 0x36)}') || encode(client_ip)))) AS client,
+       request_time, f[6] AS method, regexp_extract(url, '^[^?#]*') AS page,
+       CASE WHEN len(f) >= 10 AND regexp_full_match(f[9], '-?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END AS status,
+       CASE WHEN len(f) >= 10 AND regexp_full_match(f[10], '-?[0-9]+') THEN TRY_CAST(f[10] AS BIGINT) END AS bytes
+FROM requests WHERE request_time IS NOT NULL"""

@@ -125,12 +125,12 @@ def test_partition_writers_open_once_per_partition(spark):
         def __init__(self, pid):
             self.fh = open(os.path.join(out, f"part-{pid}.txt"), "w")
 
-        def write(self, row):
-            self.fh.write(f"{row.id}\n")
+        def write(self, batch):
+            self.fh.writelines(f"{i}\n" for i in batch["id"].to_pylist())
 
         def close(self):
             self.fh.close()
 
-    write_partitions(spark.range(50).repartition(5), Writer)
+    assert write_partitions(spark.range(50).repartition(5), Writer) == 50
     written = sorted(int(x) for f in os.listdir(out) for x in open(os.path.join(out, f)).read().split())
     assert written == list(range(50)) and len(os.listdir(out)) == 5

@@ -121,26 +121,34 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     often as they occur. A long list is dealt to blocks, each compared in a task
     of its own; tasks return counts and spanning links, never all pairs.
 
-    Vectors that are null, zero, of another length than most or with null or
-    non-finite parts link with nothing. Rows that repeat an id are separate
-    vectors with one component. An empty table gives no rows.
+    Vectors of one length are compared, each length with an index of its own.
+    Vectors that are null, zero or with null or non-finite parts link with
+    nothing. Rows that repeat an id are separate vectors. An empty table gives no
+    rows.
     """
     parts = F.col(vector_col).cast("array<double>")
     norm = F.sqrt(F.aggregate(parts, F.lit(0.0), lambda s, x: s + x * x))
     rows = vectors.select(F.col(id_col).alias("vec_id"), parts.alias("vector"), norm.alias("norm"), F.size(parts).alias("width"))
     good = rows.where("vec_id is not null and norm > 0 and norm < double('infinity')")
-    width = good.groupBy("width").count().orderBy(F.desc("count"), "width").first()
-    unlinked = (F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if width is None:
-        return rows.select("vec_id", *unlinked, F.lit(True).alias("kept"))
-    good = good.where(F.col("width") == width[0])
+    usable = F.coalesce(F.expr("vec_id is not null and norm > 0 and norm < double('infinity')"), F.lit(False))
+    result = rows.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for width, in sorted(good.select("width").distinct().collect()):
+        result = result.unionByName(_links_of_one_length(
+            good.where(F.col("width") == width), width, least, probes, list_rows, most_lists, sample_rows, subspaces))
+    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def _links_of_one_length(good: DataFrame, width: int, least: float, probes: int, list_rows: int, most_lists: int,
+                         sample_rows: int, subspaces: int) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` for usable vectors of ``width`` parts; equal ones share a number, ``id``."""
     distinct = checkpointed(good.groupBy("vector").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("norm").alias("norm"))
-        .select("id", "copies", F.transform("vector", lambda x: x / F.col("norm")).alias("vector"), F.col("vector").alias("given")))
+        F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"), F.first("norm").alias("norm"))
+        .select(F.monotonically_increasing_id().alias("id"), "least_id", "copies",
+                F.transform("vector", lambda x: x / F.col("norm")).alias("vector"), F.col("vector").alias("given")))
     n = distinct.count()
-    sample = distinct.select("vector").orderBy(F.xxhash64("id")).limit(sample_rows).toPandas()
+    sample = distinct.select("vector").orderBy(F.xxhash64("given")).limit(sample_rows).toPandas()
     lists = min(most_lists, n // list_rows + 1, len(sample))
-    index = train_index(np.stack(sample.vector.to_numpy()), lists, min(subspaces, width[0]))
+    index = train_index(np.stack(sample.vector.to_numpy()), lists, min(subspaces, width))
     probes = min(max(probes, math.ceil(math.sqrt(lists))), len(index.centroids))
 
     def place(frames):
@@ -193,10 +201,8 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                          .applyInPandas(compare, "id long, root long, n long"))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    per_vector = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
-        "given", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
-    result = good.join(per_vector, F.col("vector") == F.col("given")).select(
+    reached = distinct.join(counts, "id", "left").join(groups, "id", "left").select(
+        "given", "least_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("group"))
+    names = reached.groupBy("group").agg(F.min("least_id").alias("component"))
+    return good.join(reached.join(names, "group"), F.col("vector") == F.col("given")).select(
         "vec_id", F.col("n").cast("long").alias("n_links"), F.col("component").alias("component_id"))
-    usable = F.coalesce(F.expr("vec_id is not null and norm > 0 and norm < double('infinity')") & (F.col("width") == width[0]), F.lit(False))
-    result = result.unionByName(rows.where(~usable).select("vec_id", *unlinked))
-    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -22,16 +22,16 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_repeats: float) -> DataFrame:
     """Words each source is to give: ``source``, ``source_size``, ``target``.
 
-    Sources in code-point order (null last) take the weights in turn and divide
-    ``share`` times all words. No target passes ``max_repeats`` times its
+    Sources in code-point order (null last) take the weights in turn, those
+    without words too, and the others divide ``share`` times all words. No target passes ``max_repeats`` times its
     source; what is over goes to the others by weight, until none is above.
     Sources are sorted by how soon they fill, so one running sum finds the level
     at which the rest share. The table has one row per source.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).where("source_size > 0")
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))
-    capped = totals.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(max_repeats))
+    capped = totals.withColumn("weight", weight).where("source_size > 0").withColumn("most", F.col("source_size") * float(max_repeats))
     fill = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
     everything = Window.partitionBy(F.lit(1))
     level = (
@@ -144,34 +144,41 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Per document, the words that :func:`mix_sources` takes of it, repeats counted.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (its source's) and
-    ``taken``.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (its source's),
+    ``taken`` and ``position``, the first block of the mix that holds some of its
+    words (null for none).
     """
     mix, placed = mix_sources(docs, **options)
-    taken = mix.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"))
+    taken = mix.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"), F.min("position").alias("position"))
     with_words = placed.where("size > 0").join(taken, ["source_no", "start"], "left")
     return with_words.unionByName(placed.where("size = 0"), allowMissingColumns=True).select(
         "doc_id", "size", F.coalesce("source_size", F.lit(0)).cast("long").alias("source_size"),
-        F.coalesce("target", F.lit(0.0)).alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("target", F.lit(0.0)).alias("target"), F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "position")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents that a mix takes, once for each time, with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_blocks: int = 4096,
+                    **options) -> DataFrame:
+    """The documents that a mix takes, once for each time, with the columns of ``docs`` and in the order of the mix.
 
     Where the mix takes only the first words of a document, the text has only
     those, with single spaces. ``n_chars``, if there is one, follows the text.
-    Documents without words are in no mix.
+    Documents without words are in no mix. Each partition holds the next
+    ``part_blocks`` blocks, in order; a document in several blocks stands where it
+    begins.
     """
-    taken = words_taken(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-    taken = taken.groupBy("doc_id", "size").agg(F.max("taken").alias("_taken")).withColumnsRenamed(
-        {"doc_id": "_id", "size": "_size"})
-    once = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (word_count(F.col(text_col)) == F.col("_size")))
-    times = once.withColumn("_time", F.explode(F.expr("sequence(0L, (_taken - 1) div _size)")))
+    mix, placed = mix_sources(docs, id_col=id_col, text_col=text_col, **options)
+    taken = checkpointed(mix.groupBy("source_no", "start", "repeat").agg(
+        F.sum("n_words").alias("_taken"), F.min_by("position", "from_word").alias("_position")))
+    last = taken.agg(F.max("_position")).first()[0] or 0
+    taken = placed.where("size > 0").join(taken, ["source_no", "start"]).groupBy(
+        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("repeat").alias("_repeat")).agg(
+        F.max("_taken").alias("_taken"), F.min("_position").alias("_position"))
+    times = docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id")) & (word_count(F.col(text_col)) == F.col("_size")))
     words = F.filter(F.split(text_col, r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    left = F.col("_taken") - F.col("_time") * F.col("_size")
-    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(
-        F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
+    text = F.when(F.col("_taken") >= F.col("_size"), F.col(text_col)).otherwise(
+        F.array_join(F.slice(words, F.lit(1), F.col("_taken").cast("int")), " "))
     out = times.withColumn(text_col, text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    part = (F.col("_position") / part_blocks).cast("int")
+    return out.repartitionById(last // part_blocks + 1, part).sortWithinPartitions("_position", F.xxhash64("_id")).select(*docs.columns)

@@ -24,22 +24,34 @@ ISLAND_PIECES = 8192
 def token_pieces(docs: DataFrame, vocabulary: str, most: int, end_id: int = 0) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of each document's tokens.
 
-    ``vocabulary`` is the path of a byte-pair rank file. A document (``doc_id``,
-    ``text``) of more than ``most`` tokens, its end included, is cut so that all
-    pieces but the first are full.
+    ``vocabulary`` is the path of a byte-pair rank file, with the same vocabulary
+    as a ``.json`` tokenizer beside it. The ranks encode several times faster, but
+    not a million spaces in a row; such texts take the other way. A document
+    (``doc_id``, ``text``) of more than ``most`` tokens, its end included, is cut so
+    that all pieces but the first are full.
     """
+    with open(f"{os.path.splitext(vocabulary)[0]}.json", encoding="utf-8") as lines:
+        slower = lines.read()
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
+        from tokenizers import Tokenizer
 
         coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                   special_tokens={END_OF_TEXT: len(ranks)})
+
+        def encode(text: str) -> list[int]:
+            try:
+                return coder.encode(text, allowed_special="all")
+            except ValueError:  # its pattern runs out of stack
+                return Tokenizer.from_str(slower).encode(text, add_special_tokens=False).ids
+
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame.doc_id.astype("Int64"), frame.text):
-                ids = np.array([*coder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 cuts = [0, *range(len(ids) % most or most, len(ids), most), len(ids)] if len(ids) > most else [0, len(ids)]
                 rows += [(doc_id, i, low, high - low, zlib.crc32(ids[low:high].tobytes()))
                          for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:]))]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import lower_ascii
 
 RULE_SCHEMA = "host string, path string, verdict string"
+#: URLs of one host or domain that one task judges, about.
+TASK_URLS = 100_000
 
 
 def url_host(url: Column) -> Column:
@@ -35,7 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     (``default`` where no rule fits).
 
     Method: a host's key is its labels in reverse order, and each URL asks for
-    the keys of its host and of the host's parents. Under one key a rule's path
+    the keys of its host and of those parents that have as many labels as some rule. Under one key a rule's path
     prefix is an interval of the sorted paths: it opens at the prefix and closes
     at the prefix followed by byte FF, which no UTF-8 text holds. Such intervals
     nest or are disjoint, so a sweep in path order needs a stack only: the
@@ -49,28 +51,29 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     places = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"),
                           url_path(F.col(url_col)).alias("path"))
-    slots = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     clean = (
         rules.where("host is not null and path is not null")
         .select(lower_ascii(F.col("host")).alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
         .groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("verdict"))
     )
-    opened = clean.select(
-        host_key(F.col("rule_host")).alias("key"),
-        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"),
-        F.encode("rule_path", "UTF-8").alias("at"),
-        F.struct(F.concat("rule_host", "rule_path").alias("rule"), "verdict").alias("found"),
-    )
+    labels = [r.n for r in clean.select(F.size(F.split("rule_host", r"\.", -1)).alias("n")).distinct().collect()]
+    has = F.length("host") - F.length(F.replace("host", F.lit("."))) + 1
+    parents = [F.when(has >= n, F.substring_index("host", ".", -n)) for n in labels]
+    asked = places.where("host <> ''").select("host", "path").distinct().select(
+        "host", "path", F.explode(F.array_compact(F.array(*parents).cast("array<string>"))).alias("parent"))
+    asked = asked.select(host_key(F.col("parent")).alias("key"), "host", "path")
+    # At most one row for every TASK_URLS of the input.
+    busy = F.broadcast(asked.groupBy("key").agg((F.count(F.lit(1)) / TASK_URLS).cast("int").alias("more")).where("more > 0"))
+    more = F.coalesce("more", F.lit(0))
+    opened = clean.select(host_key(F.col("rule_host")).alias("key"), "rule_host", "rule_path", "verdict").join(
+        busy, "key", "left").select(
+        "key", F.explode(F.sequence(F.lit(0), more)).alias("slot"), F.encode("rule_path", "UTF-8").alias("at"),
+        F.struct(F.concat("rule_host", "rule_path").alias("rule"), "verdict").alias("found"))
     closed = opened.select("key", "slot", F.concat("at", F.lit(b"\xff")).alias("at"),
                            F.lit(None).cast("struct<rule:string,verdict:string>").alias("found"))
-    asked = places.where("host <> ''").select("host", "path").distinct().select(
-        "host", "path",
-        F.explode(F.expr("transform(sequence(1, length(host) - length(replace(host, '.')) + 1), "
-                         "n -> substring_index(host, '.', -n))")).alias("parent"))
-    asked = asked.select(
-        host_key(F.col("parent")).alias("key"),
-        F.pmod(F.xxhash64("path", "host"), F.lit(slots)).cast("int").alias("slot"),
-        F.encode("path", "UTF-8").alias("at"), "host", "path")
+    asked = asked.join(busy, "key", "left").select(
+        "key", F.pmod(F.xxhash64("path", "host"), more + 1).cast("int").alias("slot"), F.encode("path", "UTF-8").alias("at"),
+        "host", "path")
     none = F.lit(None).cast("string")
     events = (
         opened.select("*", none.alias("host"), none.alias("path"), F.lit(1).alias("step"))

@@ -67,3 +67,10 @@ def test_repeated_id_and_no_vectors(spark):
     assert got == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (None, 0, None, True)]
     assert [tuple(r) for r in link_embeddings(spark.createDataFrame([(4, None, 1, "", "")], SCHEMA)).collect()] == [(4, 0, 4, True)]
     assert link_embeddings(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_rare_lengths_and_unlike_vectors_of_one_id(spark):
+    rows = [(i, [1.0, 0.1 * i], 1, "", "") for i in range(3)] + [(7, [1.0, 2.0, 3.0], 1, "", ""), (8, [1.0, 2.0, 3.0], 1, "", "")]
+    rows += [(1, [0.0, -5.0], 1, "", "")]
+    got = sorted(map(tuple, link_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert got == [(0, 2, 0, True), (1, 0, 1, True), (1, 2, 0, False), (2, 2, 0, False), (7, 1, 7, True), (8, 1, 7, False)]

@@ -40,6 +40,38 @@ def test_articles(spark):
         assert (r.text, r.n_chars) == (want[r.page_id], len(want[r.page_id])), r.page_id
 
 
+def texts(spark, bodies, host="a.com", around="<html><body><nav>Menu</nav>{}<footer>f</footer></body></html>"):
+    """Texts of made-up pages of one host, in order."""
+    rows = [(i, f"http://{host}/{i}", around.format(body), "", 1, "") for i, body in enumerate(bodies)]
+    return [r.text for r in sorted(extract_text(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: r.page_id)]
+
+
+def test_titles_and_leads_beside_an_inner_body_stay(spark):
+    body = "<article><h1>Title {0}</h1><p>Lead {0}</p><div class='body'><p>" + "long text {0} " * 50 + "</p></div></article>"
+    for n in (1, 6):
+        got = texts(spark, [body.format(i) for i in range(n)])
+        assert [t.split("\n")[:2] for t in got] == [[f"Title {i}", f"Lead {i}"] for i in range(n)]
+        assert all(t.count("long text") == 50 for t in got)
+
+
+def test_all_sections_of_a_page_alone_on_its_host_stay(spark):
+    got = texts(spark, ["<section id=one><p>short</p></section><section id=two><p>" + "long " * 100 + "</p></section>"])
+    assert got == ["short\n" + "long " * 99 + "long"]
+
+
+def test_text_that_all_pages_share_around_the_article_goes(spark):
+    got = texts(spark, [f"<div class=top>Welcome!</div><div class=story><p>Story {i}</p></div>" for i in range(5)])
+    assert got == [f"Story {i}" for i in range(5)]
+
+
+def test_names_that_tell_a_topic_keep_their_text(spark):
+    got = texts(spark, [
+        "<article><h2 id='related-work'>Related work</h2><section id='search-algorithms'><p>Trees</p></section>"
+        "<div class='market-share-analysis'>Shares</div><div class='comment-list'>Nice!</div><p class='notice'>Cookies!<p>More"
+        "<ul><li class='ad'>Buy<li>point</ul></article>"])
+    assert got == ["Related work\nTrees\nShares\nMore\npoint"]
+
+
 def test_missing_end_tags():
     found = [t for t, _, _ in blocks("<body><div class=menu><ul><li>a<li>b</div>text<td>cell<td>other</body>") if t]
     assert found == ["text", "cell", "other"]

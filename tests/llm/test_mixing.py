@@ -6,16 +6,16 @@ from collections import defaultdict
 
 import pytest
 
-from quarry.llm.mixing import golden_step, mix_sources, schedule, words_taken
+from quarry.llm.mixing import golden_step, mix_sources, mixed_documents, schedule, words_taken
 
 SCHEMA = "doc_id long, source string, text string, size int, target string"
 
 
 def reshared_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
     """Targets found by handing the excess on, round after round."""
-    sources = sorted((s for s in sizes if sizes[s]), key=lambda s: (s is None, (s or "").encode()))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(sources)}
-    left, target, free = share * sum(sizes.values()), {}, set(sources)
+    sources = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sources) if sizes[s]}
+    left, target, free = share * sum(sizes.values()), {}, set(weight)
     while free:
         total = sum(weight[s] for s in free)
         over = {s for s in free if left * weight[s] / total >= most * sizes[s]}
@@ -86,3 +86,23 @@ def test_golden_step_visits_every_cell():
 
 def test_empty_table(spark):
     assert words_taken(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_source_without_words_takes_its_weight(spark):
+    """Weights go round all sources: ``b`` has 1 and ``c`` 2, though ``a`` has no words to give."""
+    rows = [(1, "a", " ", 1, "x"), *[(i, s, "w " * 10, 1, "x") for i, s in enumerate("b" * 6 + "c" * 6, 2)]]
+    got = {r.source_size and r.doc_id: r.target for r in words_taken(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[0] == 0 and got[2] == pytest.approx(60) and got[13] == pytest.approx(120)
+
+
+def test_documents_come_in_the_order_of_the_mix(spark):
+    docs = spark.createDataFrame(rows(), SCHEMA).where("doc_id <> 2004")
+    options = {"block_words": 64}
+    at = {r.doc_id: r.position for r in words_taken(docs, **options).collect()}
+    mixed = mixed_documents(docs, part_blocks=50, **options)
+    assert mixed.columns == docs.columns and mixed.rdd.getNumPartitions() > 1
+    got = [r.doc_id for r in mixed.collect()]
+    first = {doc: at[doc] for doc in reversed(got)}
+    assert {doc for doc, place in at.items() if place is not None} == set(got)
+    order = list(dict.fromkeys(got))
+    assert [first[doc] for doc in order] == sorted(first[doc] for doc in order)

@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, length int, bin string, item long"
 def test_pieces_and_places(spark):
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["the", "Quick", "brün", "x1", "\n", "don't", "  "], k=rng.randint(1, 400))) for _ in range(300)]
-    texts += [None, "", "a" * 3000, "word " * 20_000, "中文 字 " * 500, "a <|endoftext|> b", "tab\t\tend  ", texts[0]]
+    texts += [None, "", "a" * 3000, "word " * 20_000, "中文 字 " * 500, "a <|endoftext|> b", "tab\t\tend  ", texts[0], "a" + " " * 1_200_000 + "b"]
     rows = [(i, t, 1, None, 5) for i, t in enumerate(texts)] + [(0, texts[0], None, "", None), (None, texts[1], 1, "x", 5)]
     got = pack_documents(spark.createDataFrame(rows, SCHEMA), size=256).collect()
 

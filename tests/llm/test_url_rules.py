@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from quarry.llm import url_rules
 from quarry.llm.url_rules import RULE_SCHEMA, judge_urls
 
 RULES = [
@@ -16,7 +19,7 @@ URLS = [
     "http://com", "http://a.b.org/xy", "http://a.b.org?x", "http://.org/x", "http://z.net/éa", "http://z.net/e",
     "nothing", "", None, "http://example.com/en/zebra", "http://example.com/en/y", "http:///en/", "http://a..com/\n/x",
     "http://example.com/en/a\xff", "x://y.com/http://b.org/", "http://example.com/en/a", "http://b.community/",
-    "http://" + "s." * 300 + "com/",
+    "http://" + "s." * 300 + "com/", "http://" + "s." * 60_000 + "example.com/en/", "http://" + "." * 1000 + "/",
 ]
 
 
@@ -33,7 +36,9 @@ def judged(url):
     return host, path, best, fits.get(best, "allow")
 
 
-def test_longest_rule_wins(spark):
+@pytest.mark.parametrize("urls", [url_rules.TASK_URLS, 2])
+def test_longest_rule_wins(spark, monkeypatch, urls):
+    monkeypatch.setattr(url_rules, "TASK_URLS", urls)
     pages = spark.createDataFrame([(i, u, "x", None) for i, u in enumerate(URLS)],
                                   "page_id long, url string, host string, verdict string")
     got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, spark.createDataFrame(RULES, RULE_SCHEMA)).collect()}

@@ -21,6 +21,8 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Pages of one host that meet their template in a task.
+PART_PAGES = 1000
 #: Elements that hold blocks of text.
 CONTAINERS = frozenset("html body main article section div td center".split())
 #: Other elements that begin a new block of text.
@@ -152,7 +154,7 @@ def _occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def host_templates(pages: DataFrame, least_share: float = 0.6) -> DataFrame:
-    """``host`` and ``main``, the path of the element that holds the articles of its pages.
+    """``host``, ``main``, the path of the element that holds the articles of its pages, and their number, ``pages``.
 
     ``pages`` has ``host``, ``mark`` (a random number) and ``html``. Elements
     that stand equally often on every page are one class: the sum of the pages'
@@ -181,7 +183,7 @@ def host_templates(pages: DataFrame, least_share: float = 0.6) -> DataFrame:
         .withColumn("alike", F.count(F.lit(1)).over(of_class))
         .where("depth > 0 and times = pages and 2 * pages >= all_pages and alike > 1")
         .where(nothing_else | article & (F.col("chars") >= least_share * F.col("all_chars")))
-        .groupBy("host").agg(F.max(F.struct("depth", "chars", "element")).element.alias("main"))
+        .groupBy("host").agg(F.max(F.struct("depth", "chars", "element")).element.alias("main"), F.max("all_pages").alias("pages"))
     )
 
 
@@ -211,7 +213,13 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                           url_host(F.col(url_col)).alias("host"))
     mark = F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 40))
     mains = checkpointed(host_templates(source.select("host", mark.alias("mark"), "html")))
-    # Hosts grow with the pages, so pages always meet their template by a shuffle.
-    joined = source.join(mains.hint("shuffle_hash"), "host", "left").select("page_id", "url", "html", "main")
+    # Hosts grow with the pages, so pages always meet their template by a shuffle, those of a large host in several parts.
+    # At most one row for every PART_PAGES of the input tells which hosts are large.
+    more = (F.col("pages") / PART_PAGES).cast("int")
+    large = F.broadcast(mains.select("host", more.alias("more")).where("more > 0"))
+    dealt = source.withColumn("number", F.xxhash64("url", "page_id")).join(large, "host", "left").withColumn(
+        "part", F.pmod("number", F.coalesce("more", F.lit(0)) + 1).cast("int"))
+    copies = mains.select("host", "main", F.explode(F.sequence(F.lit(0), more)).alias("part"))
+    joined = dealt.join(copies.hint("shuffle_hash"), ["host", "part"], "left").select("page_id", "url", "html", "main")
     schema = f"page_id {joined.schema['page_id'].dataType.simpleString()}, url string, text string"
     return joined.mapInPandas(_texts, schema).withColumn("n_chars", F.length("text").cast("long"))

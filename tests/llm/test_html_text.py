@@ -1,5 +1,6 @@
 """Article texts of made-up pages with several templates."""
 
+from quarry.llm import html_text
 from quarry.llm.html_text import blocks, extract_text
 
 SCHEMA = "page_id long, url string, html string, text string, host int, main string"
@@ -24,7 +25,8 @@ BODIES = [
 ]
 
 
-def test_articles(spark):
+def test_articles(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "PART_PAGES", 5)
     rows, want = [], {}
     for host, wrap in (("a.com", "article"), ("b.com", "div class='story'"), ("c.com", "main")):
         for i, (body, text) in enumerate(BODIES * 2):

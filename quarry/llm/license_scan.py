@@ -33,6 +33,19 @@ MORE_NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms", "use in source and binary forms"),
     Notice("lgpl", "licensed under the gnu lesser general public license", "lesser general public license"),
     Notice("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    # Whole licence texts often stand without the licence's name; these are their first sentences.
+    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+           "documentation files the software to deal in the software without restriction", "permission is hereby granted free of charge"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+           "granted provided that the above copyright notice and this permission notice appear in all copies",
+           "permission to use copy modify and or distribute this software"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain",
+           "free and unencumbered software released into the public domain"),
+    Notice("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at",
+           "use this file except in compliance with the license"),
+    Notice("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+           "public license as published by the free software foundation", "free software you can redistribute it and or modify it under the terms"),
+    Notice("all-rights-reserved", "copyright all rights reserved", "all rights reserved"),
 )
 
 
@@ -52,30 +65,42 @@ def inverse_frequencies(docs: DataFrame, text_col: str, words: Sequence[str]) ->
     return {w: math.log((everything + 1) / (counts.get(w, 0) + 1)) + 1e-9 for w in words}
 
 
-def _places(words: Column, notice: Notice, idf: dict[str, float]) -> Column:
-    """Positions in the notice's key phrase, each with the share of the notice around it.
+def find_notices(words: Column, notices: Sequence[Notice], idf: dict[str, float]) -> Column:
+    """Where the notices' key phrases stand: ``start``, ``notice`` (its number) and the ``share`` of it that is there.
 
-    The phrase is looked up by its rarest word: each position of that word gives
-    one place where the phrase would start, and the phrase is compared there.
-    The share is the inverse frequency of those notice words that stand at their
-    place, over that of all of them.
+    The index has a posting for the rarest word of each key phrase, with the
+    notice and the word's place in the phrase. A text is searched only if it
+    holds one of these words. Each place of such a word, less the posting's, is
+    where the phrase would start; there the phrase must stand complete. The share
+    is the inverse frequency of those notice words that stand at their place
+    around it, over that of all of them.
     """
-    key, text = notice.key.split(), notice.text.split()
-    rarest = max(range(len(key)), key=lambda i: (idf[key[i]], -i))
-    before = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
-    total = sum(idf[w] for w in text)
-
-    def share(start: Column) -> Column:
-        held = [F.when(F.get(words, start + (i - before)) == w, idf[w] / total).otherwise(0.0)
-                for i, w in enumerate(text)]
-        return F.least(F.lit(1.0), sum(held, F.lit(0.0)))
-
-    starts = F.filter(F.transform(words, lambda w, i: F.when(w == key[rarest], i - rarest)), lambda s: s >= 0)
-    complete = F.filter(starts, lambda s: F.slice(words, s + 1, len(key)) == F.array(*[F.lit(w) for w in key]))
-    found = F.transform(complete, lambda s: F.struct(
-        s.cast("long").alias("start"), share(s).alias("share"), F.lit(notice.label).alias("label")))
-    return F.when(F.array_contains(words, key[rarest]), found).otherwise(
-        F.array().cast("array<struct<start:bigint,share:double,label:string>>"))
+    literal = lambda rows: F.array(*[F.array(*map(F.lit, row)) for row in rows])
+    keys, texts = [n.key.split() for n in notices], [n.text.split() for n in notices]
+    before = [next(i for i in range(len(text)) if text[i:i + len(key)] == key) for key, text in zip(keys, texts)]
+    weights = [[idf[w] / sum(idf[v] for v in text) for w in text] for text in texts]
+    postings: dict[str, list[Column]] = {}
+    for number, key in enumerate(keys):
+        rarest = max(range(len(key)), key=lambda i: (idf[key[i]], -i))
+        postings.setdefault(key[rarest], []).append(F.struct(F.lit(number).alias("notice"), F.lit(rarest).alias("place")))
+    rare = F.array(*map(F.lit, postings))
+    index = F.create_map(*[x for word, held in postings.items() for x in (F.lit(word), F.array(*held))])
+
+    def share(found: Column) -> Column:
+        begin = found.start - F.get(F.array(*map(F.lit, before)), found.notice)
+        there = F.transform(F.get(literal(texts), found.notice), lambda w, i: F.when(
+            F.get(words, begin + i) == w, F.get(F.get(literal(weights), found.notice), i)).otherwise(0.0))
+        return F.least(F.lit(1.0), F.aggregate(there, F.lit(0.0), lambda total, x: total + x))
+
+    held = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.struct(w.alias("word"), i.alias("at")))),
+                    lambda x: x.isNotNull())
+    starts = F.flatten(F.transform(held, lambda x: F.transform(F.try_element_at(index, x.word), lambda posting: F.struct(
+        (x.at - posting.place).alias("start"), posting.notice.alias("notice")))))
+    key = lambda found: F.get(literal(keys), found.notice)
+    complete = F.filter(starts, lambda x: (x.start >= 0) & (F.slice(words, F.greatest(x.start, F.lit(0)) + 1, F.size(key(x))) == key(x)))
+    found = F.transform(complete, lambda x: F.struct(
+        x.start.cast("long").alias("start"), x.notice.alias("notice"), share(x).alias("share")))
+    return F.when(F.arrays_overlap(words, rare), found).otherwise(F.array().cast("array<struct<start:bigint,notice:int,share:double>>"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -88,23 +113,21 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sorted, comma-joined) and ``score``: the best share of a notice's words,
     weighed by their rarity in ``docs``, that stands around a key phrase.
 
-    One pass counts how many texts hold each notice word; the second looks
-    every notice up by its rarest word. Rows stay where they were read, so a
-    frequent source or repeated rows cost no more than others. A text that is
-    null, empty or without licences has no places, empty labels and score 0.
+    One pass counts how many texts hold each notice word; the second looks up
+    the rarest ones in the index of :func:`find_notices`. Rows stay where they
+    were read, so a frequent source or repeated rows cost no more than others. A
+    text that is null, empty or without licences has no places, empty labels and
+    score 0.
     """
     notices = [*base, *more]
     idf = inverse_frequencies(docs, text_col, sorted({w for n in notices for w in n.text.split()}))
     words = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    found = words.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.concat(*[_places(F.col("words"), n, idf) for n in base]).alias("base"),
-        F.concat(F.array().cast("array<struct<start:bigint,share:double,label:string>>"),
-                 *[_places(F.col("words"), n, idf) for n in more]).alias("more"))
-    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places)), ",")
+    found = words.select("doc_id", F.size("words").cast("long").alias("n_words"), find_notices(F.col("words"), notices, idf).alias("found"))
+    found = found.withColumn("base", F.filter("found", lambda x: x.notice < len(base)))
+    name = F.array(*[F.lit(n.label) for n in notices])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: F.get(name, x.notice)))), ",")
     return found.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min("base.start").alias("first_word"), F.array_max("base.start").alias("last_word"),
-        labels(F.col("base.label")).alias("base_labels"),
-        labels(F.concat("base.label", "more.label")).alias("labels"),
-        F.coalesce(F.array_max(F.concat("base.share", "more.share")), F.lit(0.0)).alias("score"))
+        labels("base").alias("base_labels"), labels("found").alias("labels"),
+        F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"))

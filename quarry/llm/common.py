@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
+#: Text whose hashes or passages one task compares.
+PART_BYTES = 16 << 20
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -16,6 +18,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def text_parts(texts: DataFrame) -> int:
+    """Into how many parts of about ``PART_BYTES`` the column ``text`` divides: one that a task holds in memory."""
+    return int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it was."""
     return F.translate(text, UPPER, UPPER.lower())

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import checkpointed, components
+from quarry.llm.common import checkpointed, components, text_parts
 from quarry.llm.hashing import mix, shingles
 
 #: Signatures that a task holds before it passes them on.
@@ -122,14 +122,13 @@ def set_keys(found: np.ndarray, percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def candidate_links(texts: DataFrame, words: int, percent: int, shards: int) -> DataFrame:
     """Links ``a``, ``b`` that join the keys of all sets in ``text`` that share a signature with near sketches.
 
     Each task keeps one set per signature and sketch and links the others with
     it, so copies do not add to the shuffle. Signatures are shuffled packed, by
-    a shard of their hash, as four bytes beside the four of the sketch.
+    one of ``shards`` by their hash, as four bytes beside the four of the sketch.
     """
-    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     upper = np.uint64(32)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,7 +176,7 @@ def candidate_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         return out[out.a != out.b].drop_duplicates()
 
     packed = texts.select("text").mapInPandas(sign, "shard int, keys binary, ids binary")
-    return packed.groupBy("shard").applyInPandas(meet, "a long, b long")
+    return packed.repartition(shards, "shard").groupBy("shard").applyInPandas(meet, "a long, b long")
 
 
 def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -229,14 +228,13 @@ def _restored(stored: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def verified_links(texts: DataFrame, asked: DataFrame, words: int, percent: int) -> DataFrame:
+def verified_links(texts: DataFrame, asked: DataFrame, words: int, percent: int, bins: int) -> DataFrame:
     """Links ``a``, ``b`` that join the truly similar ``texts`` (``id``, ``text``) of each cluster.
 
     ``asked`` has ``id``, ``cluster`` and ``n``, the size of the text's set.
-    Small clusters share tasks. A cluster with more shingles than a task should
+    Small clusters share ``bins``. A cluster with more shingles than a task should
     hold is dealt to blocks, and every two blocks meet in a task.
     """
-    bins = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = asked.groupBy("cluster").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"),
         F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -299,11 +297,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = checkpointed(sets.where("n > 0 and id is not null").select("id", "n", "keys", "digest").join(equal, "digest")
                          .select("id", "n", "keys", "first"))
     named = texts.where("id is not null")
-    clusters = components(candidate_links(named, words, percent)).select(
+    parts = text_parts(named)
+    clusters = components(candidate_links(named, words, percent, parts)).select(
         F.col("id").alias("key"), F.col("component").alias("cluster"))
     asked = (equal.where("id = first").select("id", "n", F.explode("keys").alias("key")).join(clusters, "key")
              .groupBy("id", "cluster").agg(F.max("n").alias("n")))
-    links = verified_links(named, checkpointed(asked), words, percent)
+    links = verified_links(named, checkpointed(asked), words, percent, 4 * parts)
     groups = components(links.unionByName(equal.select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return sets.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),

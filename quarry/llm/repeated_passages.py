@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import text_parts
 from quarry.llm.hashing import byte_values, mix, powers
 
 BASE = 0xD6E8FEB86659FD93
@@ -115,8 +116,8 @@ def repeated_triggers(texts: DataFrame, length: int, shards: int) -> DataFrame:
         return pd.DataFrame({"row": np.append(rows, _joined(frame.rows[open_], np.int64)[found]),
                              "place": np.append(places, asked[found])})
 
-    return texts.select("row", "text").mapInPandas(parse, "shard int, keys binary, rows binary, places binary").groupBy(
-        "shard").applyInPandas(meet, "row long, place long")
+    return texts.select("row", "text").mapInPandas(parse, "shard int, keys binary, rows binary, places binary").repartition(
+        shards, "shard").groupBy("shard").applyInPandas(meet, "row long, place long")
 
 
 def shared_columns(around: np.ndarray, left: np.ndarray, right: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
@@ -215,7 +216,7 @@ def repeated_spans(asked: DataFrame, length: int, shards: int) -> DataFrame:
 
     return asked.mapInPandas(
         surround, "shard int, keys binary, rows binary, places binary, sides binary, around binary, spans binary",
-    ).groupBy("shard").applyInPandas(order, "row long, low long, high long")
+    ).repartition(shards, "shard").groupBy("shard").applyInPandas(order, "row long, low long, high long")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -233,8 +234,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null texts are empty; texts shorter than ``length`` stay whole. Repeated
     rows are copies of each other. An empty table gives no rows.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    shards = text_parts(texts)
     places = repeated_triggers(texts, length, shards).groupBy("row").agg(F.collect_list("place").alias("places"))
     asked = texts.join(places.hint("shuffle_hash"), "row").select("doc_id", "row", "text", F.array_distinct("places").alias("places"))
     spans = repeated_spans(asked, length, shards).groupBy("row").agg(

@@ -68,6 +68,7 @@ def test_like_brute_force(spark, words, percent):
 def test_large_clusters_meet_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 300)
     monkeypatch.setattr(ngram_join, "HELD", 500)
+    monkeypatch.setattr("quarry.llm.common.PART_BYTES", 5000)
     rows = corpus()
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=4, percent=85).collect()
     assert sorted(map(tuple, got), key=str) == expected(rows, 4, 85)

@@ -43,6 +43,7 @@ def corpus():
 @pytest.mark.parametrize("held, part", [(1 << 20, 1 << 22), (128, 50)])
 def test_like_brute_force(spark, monkeypatch, held, part):
     monkeypatch.setattr(repeated_passages, "HELD", held)
+    monkeypatch.setattr("quarry.llm.common.PART_BYTES", 10 * held)
     monkeypatch.setattr(repeated_passages, "PART", part)
     monkeypatch.setattr(repeated_passages, "ORDERED", held * 4)
     rows = corpus()

@@ -1,7 +1,8 @@
 """A text corpus made ready for training: filtered, without copies, mixed and packed.
 
 Each stage takes the documents that its predecessor left and returns a
-DataFrame, which is written before the next stage reads it.
+DataFrame, which is written before the next stage reads it. Rows that share an
+id share its fate in the first three stages. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,25 +17,28 @@ from quarry.sources.tables import read_table
 
 
 def usual_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose perplexity is usual for their language."""
+    """Documents whose perplexity is usual for their language and that hold no toxic passage; null and empty texts stay."""
     judged = perplexity.classify_quality(docs, read_table(spark, folder, "labels"))
     return rows_with_ids(docs, judged.where("kept").select("doc_id"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; null and empty texts are equal."""
     kept = exact_dedup.copy_groups(docs).where("kept").select("doc_id")
     return rows_with_ids(docs, kept).dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies; texts without words are no copies."""
     groups = ngram_join.near_duplicates(docs)
     return rows_with_ids(docs, groups.where("doc_id <=> component_id").select("doc_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them; one that it takes in part has only those words."""
+    """Documents in the order of the mix, as often as it takes them; one that it takes in part has only those words.
+
+    Texts without words are in no mix.
+    """
     return mixing.mixed_documents(docs)
 
 

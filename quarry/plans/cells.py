@@ -1,7 +1,9 @@
-"""Cell-store jobs over the mutation log: current cells, versions, gets, scans, pivots."""
+"""Cell-store jobs over the mutation log: current cells, versions, changes, gets, scans, pivots."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,26 @@ def cell_versions(spark: SparkSession, folder: str) -> DataFrame:
     return run_cell_versions(spark, folder, new_output_dir(spark, "cell_versions"))
 
 
+def changes_since(log: DataFrame, version: int) -> DataFrame:
+    """Cells added, removed or changed by the mutations from ``version`` on, with old and new value.
+
+    Both states are grouped by cell instead of joined, as NULL is a name like
+    any other there. A value is wrapped, which tells NULL from no cell.
+    """
+    def state(mutations: DataFrame, name: str) -> DataFrame:
+        return cellops.latest_cells(cellops.surviving_puts(mutations)).select(*cellops.CELL, F.struct("value").alias(name))
+
+    both = state(log.where(F.col("version") < version), "old").unionByName(state(log, "new"), allowMissingColumns=True)
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.groupBy(*cellops.CELL).agg(F.max("old").alias("old"), F.max("new").alias("new")).where("NOT old <=> new").select(
+        *cellops.CELL, change.alias("change"), F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value"))
+
+
+def cell_changes(spark: SparkSession, folder: str, since: datetime = datetime(2026, 3, 16, tzinfo=timezone.utc)) -> DataFrame:
+    """Change report of the store since the given moment."""
+    return changes_since(mutation_log(spark, folder), int(since.timestamp() * 1000))
+
+
 def get_cells(spark: SparkSession, folder: str, keys: tuple[str, ...] = ("42", "12", "1203")) -> DataFrame:
     return cellops.get_cells(current_cells(spark, folder), list(keys))
 

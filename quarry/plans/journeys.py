@@ -1,4 +1,4 @@
-"""How people move through the shop: visits, purchase funnels, streaks of active days, clicks that led to payments."""
+"""How people move through the shop: visits, purchase funnels, streaks of active days, return in later weeks, clicks that led to payments."""
 
 from __future__ import annotations
 
@@ -144,6 +144,29 @@ def user_activity_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return activity_streaks(actions(spark, folder))
 
 
+# --- retention ------------------------------------------------------------------------------
+
+
+def retention(acts: DataFrame) -> DataFrame:
+    """Of the users who first came in a given week, how many are active in each later week.
+
+    Weeks begin on Monday. Actions become one row per user and week before they
+    meet by user, so a user has no more rows there than the log has weeks.
+    """
+    weeks = acts.select("user_id", F.date_trunc("week", "action_date").cast("date").alias("week")).distinct()
+    joined = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = joined.groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT)").alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    everyone = F.max("active_users").over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_users", everyone).select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("rate"))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention report by the week in which users first came."""
+    return retention(actions(spark, folder))
+
+
 # --- attribution ----------------------------------------------------------------------------
 
 

@@ -7,6 +7,8 @@ Spark plans, so a test can compare the two answers on small data.
 
 from __future__ import annotations
 
+import re
+
 # --- shared parsing fragments (CTE bodies) -----------------------------------------------
 
 _INT = "'-?[0-9]{1,18}'"
@@ -436,6 +438,13 @@ INVERTED_INDEX_SQL = with_(TOKENS) + """
 SELECT word, list({'file_name': file_name, 'occurrences': occurrences} ORDER BY file_name) AS postings
 FROM (SELECT word, file_name, count(*) AS occurrences FROM tokens GROUP BY ALL) GROUP BY word"""
 
+FILE_KEYWORDS_SQL = with_(TOKENS, """
+counts AS (SELECT file_name, word, count(*) AS occurrences FROM tokens WHERE word <> '' GROUP BY ALL),
+scored AS (SELECT *, round(occurrences * ln((SELECT count(DISTINCT file_name) FROM text_lines)
+                                            / count(*) OVER (PARTITION BY word)), 6) AS score FROM counts)""") + """
+SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
 CHAR_FREQUENCY_SQL = """
 SELECT ch, count(*) AS occurrences FROM (SELECT unnest(string_split(line, '')) AS ch FROM text_lines WHERE line <> '')
 GROUP BY ch"""
@@ -599,6 +608,17 @@ SELECT row_key, family, qualifier, version, value FROM alive
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC)
         <= CASE family WHEN 'info' THEN 2 ELSE 1 END"""
 
+_EARLIER_LOG = "earlier_log AS (SELECT * FROM cell_log WHERE version < 1773619200000)"
+_EARLIER_CELLS = re.sub(r"\b(puts|row_deletes|cell_deletes|removed|alive|latest)\b", r"earlier_\1", CELLS).replace("cell_log", "earlier_log")
+
+CELL_CHANGES_SQL = with_(CELLS, _EARLIER_LOG, _EARLIER_CELLS) + """
+SELECT coalesce(a.row_key, b.row_key) AS row_key, coalesce(a.family, b.family) AS family, coalesce(a.qualifier, b.qualifier) AS qualifier,
+       CASE WHEN b.version IS NULL THEN 'added' WHEN a.version IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS old_value, a.value AS new_value
+FROM latest a FULL JOIN earlier_latest b ON a.row_key = b.row_key AND a.family IS NOT DISTINCT FROM b.family
+  AND a.qualifier IS NOT DISTINCT FROM b.qualifier
+WHERE a.version IS NULL OR b.version IS NULL OR a.value IS DISTINCT FROM b.value"""
+
 # --- message log -----------------------------------------------------------------------------
 
 _DISTINCT_RECORDS = "records AS (SELECT DISTINCT ON (topic, part_no, log_offset) * FROM topic_records)"
@@ -758,6 +778,14 @@ found AS (
     AND (c.action_time < p.action_time OR c.action_time = p.action_time AND c.line_id < p.line_id))""") + """
 SELECT * EXCLUDE (n) FROM found WHERE n = 1"""
 
+COHORT_RETENTION_SQL = with_(ACTIONS, """
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', action_date) AS DATE) AS week FROM actions),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)""") + """
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, any_value(cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) / any_value(cohort_users) AS rate
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week"""
+
 # --- friends -----------------------------------------------------------------------------------
 
 FRIEND_SUGGESTIONS_SQL = with_(_EDGES) + """
@@ -775,6 +803,27 @@ SELECT p.product_id, any_value(p.name) AS name, any_value(p.category) AS categor
        CAST(coalesce(sum(o.price * o.quantity), 0) AS DECIMAL(38,2)) AS revenue
 FROM current_products p LEFT JOIN valid_orders o USING (product_id) GROUP BY p.product_id"""
 
+_DATED_ORDERS = """
+dated_orders AS (
+  SELECT o.*, price * quantity AS amount, c.category,
+         CAST(try_strptime(regexp_extract(file_name, 'orders/([0-9]{8})', 1), '%Y%m%d') AS DATE) AS order_day
+  FROM valid_orders o LEFT JOIN current_products c USING (product_id))"""
+
+SALES_CUBE_SQL = with_(ORDERS, _DATED_ORDERS) + " UNION ALL ".join(f"""
+SELECT '{level}' AS level, {day} AS order_day, {category} AS category, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       count(DISTINCT user_id) AS buyers, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue
+FROM dated_orders GROUP BY {keys}""" for level, day, category, keys in [
+    ("day_category", "order_day", "category", "order_day, category"), ("day", "order_day", "NULL", "order_day"),
+    ("category", "NULL", "category", "category"), ("total", "NULL", "NULL", "()")])
+
+CUSTOMER_SCORES_SQL = with_(ORDERS, _DATED_ORDERS, """
+buyers AS (SELECT user_id, max(order_day) AS last_day, count(DISTINCT order_id) AS orders,
+                  CAST(sum(amount) AS DECIMAL(38,2)) AS spend FROM dated_orders GROUP BY user_id)""") + """
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_day NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM buyers"""
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = with_(ORDERS, """
 held AS (SELECT DISTINCT order_id, product_id FROM valid_orders),
 totals AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id)""") + """

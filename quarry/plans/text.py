@@ -1,4 +1,4 @@
-"""Text jobs: word counts, inverted index, characters, search, compaction.
+"""Text jobs: word counts, inverted index, keywords, characters, search, compaction.
 
 Tokens are the pieces of a line split on single spaces, trailing empty pieces
 dropped; no case folding or punctuation stripping. Counting aggregates
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import code_points, tokens
-from quarry.operators.relational import search_lines as contains_filter
+from quarry.operators.relational import materialize, search_lines as contains_filter
+from quarry.operators.windows import top_n_per_group
 from quarry.session import new_output_dir, prepare
 from quarry.sources.files import compact_files, file_inventory as list_files, input_bytes, write_text
 from quarry.sources.tables import read_table, table_path
@@ -77,6 +78,24 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return run_inverted_index(spark, folder, new_output_dir(spark, "inverted_index"))
 
 
+def keywords(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words of each file that set it apart: frequent there (TF) and in few other files (IDF).
+
+    A word that every file holds scores 0 and is never a keyword.
+    """
+    files = lines.select("file_name").distinct().count()
+    counts = materialize(term_counts(lines).where("word <> ''"))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding")).where(F.col("holding") < files)
+    score = F.round(F.col("occurrences") * F.log(F.lit(files) / F.col("holding")), 6)
+    scored = counts.join(holding, "word").select("file_name", "word", "occurrences", score.alias("score")).where("score > 0")
+    return top_n_per_group(scored, ["file_name"], [F.desc("score"), F.asc("word")], n)
+
+
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten keywords of every text file."""
+    return keywords(text_lines(spark, folder))
+
+
 def char_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every Unicode code point over all lines."""
     lines = text_lines(spark, folder)

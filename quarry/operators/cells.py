@@ -18,8 +18,9 @@ processed by many tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.windows import top_n_per_group
@@ -31,6 +32,11 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
 VERSION_BLOCK = 3_600_000
 
 
+def same_cell(a: DataFrame, b: DataFrame, also: str) -> Column:
+    """Whether rows of both agree in their cell, where NULL is a name like any other, and in the column ``also``."""
+    return reduce(Column.__and__, [a[c].eqNullSafe(b[c]) for c in CELL], a[also] == b[also])
+
+
 def collapsed_puts(log: DataFrame) -> DataFrame:
     """One put per cell and version: the greatest value (byte order)."""
     return log.where(F.col("op") == "put").groupBy(*CELL, "version").agg(F.max("value").alias("value"))
@@ -49,8 +55,8 @@ def cell_delete_targets(puts: DataFrame, log: DataFrame, block: int = VERSION_BL
         Window.unboundedPreceding, 0
     )
     scanned = events.withColumn("_run", F.max("_put").over(within)).where(F.col("_kind") == 1)
-    targets = scanned.join(carried, [*CELL, "_blk"], "inner").select(
-        *CELL, F.greatest(F.col("_run"), F.col("_carry")).alias("version")
+    targets = scanned.join(carried, same_cell(scanned, carried, "_blk"), "inner").select(
+        *[scanned[c] for c in CELL], F.greatest(F.col("_run"), F.col("_carry")).alias("version")
     )
     return targets.where(F.col("version").isNotNull()).distinct()
 
@@ -68,7 +74,7 @@ def surviving_puts(log: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
         F.col("_row_deleted").isNull() | (F.col("version") > F.col("_row_deleted"))
     ).drop("_row_deleted")
     removed = cell_delete_targets(puts, log, block)
-    return alive.join(removed, [*CELL, "version"], "left_anti").select(*CELL_COLUMNS)
+    return alive.join(removed, same_cell(alive, removed, "version"), "left_anti").select(*CELL_COLUMNS)
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:

@@ -151,15 +151,15 @@ row_deletes AS (SELECT row_key, max(version) AS v FROM cell_log WHERE op = 'dele
 cell_deletes AS (SELECT DISTINCT row_key, family, qualifier, version FROM cell_log WHERE op = 'delete_cell'),
 removed AS (
   SELECT DISTINCT d.row_key, d.family, d.qualifier,
-         (SELECT max(p.version) FROM puts p WHERE p.row_key = d.row_key AND p.family = d.family
-            AND p.qualifier = d.qualifier AND p.version <= d.version) AS version
+         (SELECT max(p.version) FROM puts p WHERE p.row_key = d.row_key AND p.family IS NOT DISTINCT FROM d.family
+            AND p.qualifier IS NOT DISTINCT FROM d.qualifier AND p.version <= d.version) AS version
   FROM cell_deletes d
 ),
 alive AS (
   SELECT p.* FROM puts p LEFT JOIN row_deletes r USING (row_key)
   WHERE (r.v IS NULL OR p.version > r.v)
-    AND NOT EXISTS (SELECT 1 FROM removed x WHERE x.row_key = p.row_key AND x.family = p.family
-                      AND x.qualifier = p.qualifier AND x.version = p.version)
+    AND NOT EXISTS (SELECT 1 FROM removed x WHERE x.row_key = p.row_key AND x.family IS NOT DISTINCT FROM p.family
+                      AND x.qualifier IS NOT DISTINCT FROM p.qualifier AND x.version = p.version)
 ),
 latest AS (
   SELECT row_key, family, qualifier, version, value FROM alive

@@ -1,4 +1,11 @@
-"""Repeated passages: prefix-free parsing by rolling-hash triggers, and strings ordered around equal triggers."""
+"""Repeated passages by prefix-free parsing.
+
+Rolling-hash triggers cut texts into phrases. Every string of the wanted length
+holds a trigger, so it is the end of a phrase and what the parse has after it.
+Both are put in order, and the two orders together give that of the corpus,
+where repeats are neighbours. Only triggers that stand at several places take
+part, and each shard of the triggers is ordered by itself.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +21,8 @@ from quarry.llm.common import text_parts
 from quarry.llm.hashing import byte_values, mix, powers
 
 BASE = 0xD6E8FEB86659FD93
-#: Bytes of a text that are parsed at once, triggers that a task holds, and strings that it orders at once.
-PART, HELD, ORDERED = 1 << 22, 1 << 20, 1 << 22
+#: Bytes of a text that are parsed at once, and triggers that a task holds.
+PART, HELD = 1 << 22, 1 << 20
 
 
 def _slide(x: np.ndarray, width: int, op: np.ufunc, fill: int) -> np.ndarray:
@@ -68,7 +75,12 @@ def _by_shard(keys: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[t
 
 
 def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and which places are the first of theirs."""
+    """Which keys (numbers or rows of bytes) occur more than once, and which places are the first of theirs."""
+    if keys.ndim > 1:
+        order, common = in_order(keys)
+        number = np.empty(len(keys), np.int64)
+        number[order] = np.cumsum(common < keys.shape[1])
+        keys = number
     _, first, number, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     lead = np.zeros(len(keys), bool)
     lead[first] = True
@@ -120,36 +132,41 @@ def repeated_triggers(texts: DataFrame, length: int, shards: int) -> DataFrame:
         shards, "shard").groupBy("shard").applyInPandas(meet, "row long, place long")
 
 
-def shared_columns(around: np.ndarray, left: np.ndarray, right: np.ndarray, keys: np.ndarray, length: int) -> np.ndarray:
-    """First and last start (or -1) of the strings in each row of ``around`` that another row of its key has too.
+def in_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``strings`` in byte order, and how many first bytes each shares with the one before it."""
+    order = np.argsort(np.ascontiguousarray(strings).view(f"V{strings.shape[1]}").ravel())
+    common = np.zeros(len(order), np.int64)
+    for low in range(1, len(order), 4096):
+        differ = strings[order[low:low + 4096]] != strings[order[low - 1:low + 4095][:len(order) - low]]
+        common[low:low + 4096] = np.where(differ.any(1), differ.argmax(1), strings.shape[1])
+    return order, common
+
+
+def shared_columns(around: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+    """First and last start (or -1) of the strings of ``length`` in each row of ``around`` that another row has too.
 
     Rows hold the bytes around a trigger, aligned at it, of which ``left`` before
-    and ``right`` from it on are text. The strings of each column are put in
-    order by a hash of their ``length`` bytes, so equal ones are neighbours.
+    and ``right`` from it on are text. Two orders are made: of the phrases' ends
+    before the trigger, read backwards (the dictionary), and of what follows from
+    the trigger on (the parse). A string is an end of some length and the bytes
+    that follow, so strings are equal where they have the same rank in both.
+    Bytes are compared, not hashes.
     """
     before = around.shape[1] - length
+    ends, ends_common = in_order(around[:, :before][:, ::-1]) if before else (np.arange(len(around)), np.zeros(len(around)))
+    follow, follow_common = in_order(around[:, before:])
     bounds = np.full((len(around), 2), -1)
-    per_turn = max(1, ORDERED // max(1, len(around)))
-    for low in range(0, before + 1, per_turn):
-        columns = np.arange(low, min(before + 1, low + per_turn))
-        hashes = np.empty((len(around), len(columns)), np.uint64)
-        for top in range(0, len(around), 4096):
-            values = byte_values()[around[top:top + 4096]] * powers(BASE, around.shape[1])
-            sums = np.concatenate([np.zeros((len(values), 1), np.uint64), np.cumsum(values, 1)], 1)
-            hashes[top:top + 4096] = sums[:, columns + length] - sums[:, columns]
-        hashes = mix(hashes + mix(columns.astype(np.uint64))) ^ mix(keys)[:, None]
-        row, column = np.nonzero((columns >= before - left[:, None]) & (columns + length <= before + right[:, None]))
-        order = np.argsort(hashes[row, column])
-        ordered = hashes[row, column][order]
-        same = np.append(False, ordered[1:] == ordered[:-1])[:len(ordered)]
-        found = order[same | np.append(same[1:], False)[:len(same)]]
-        row, column = row[found], columns[column[found]]
-        new = np.full((len(around), 2), [2 * around.shape[1], -1])
-        np.minimum.at(new[:, 0], row, column)
-        np.maximum.at(new[:, 1], row, column)
-        hit = new[:, 1] >= 0
-        bounds[hit, 0] = np.where(bounds[hit, 0] < 0, new[hit, 0], bounds[hit, 0])
-        bounds[hit, 1] = new[hit, 1]
+    rank = np.empty((2, len(around)), np.int64)
+    for column in range(before + 1):
+        rows = np.flatnonzero((left >= before - column) & (right >= length - before + column))
+        rank[0, ends] = np.cumsum(ends_common < before - column)
+        rank[1, follow] = np.cumsum(follow_common < length - before + column)
+        both = rank[0, rows] * (len(around) + 1) + rank[1, rows]
+        order = np.argsort(both)
+        same = np.diff(both[order]) == 0
+        found = rows[order[np.append(same, False)[:len(rows)] | np.append(False, same)[:len(rows)]]]
+        bounds[found, 0] = np.where(bounds[found, 0] < 0, column, bounds[found, 0])
+        bounds[found, 1] = column
     return bounds
 
 
@@ -168,8 +185,7 @@ def repeated_spans(asked: DataFrame, length: int, shards: int) -> DataFrame:
 
         def packed() -> pd.DataFrame:
             keys, rows, places, left, right, around = map(np.concatenate, zip(*held))
-            whole = mix((byte_values(1)[around] * powers(BASE, around.shape[1])).sum(1) + mix(
-                (left * 65536 + right).astype(np.uint64)))
+            whole = np.hstack([around, np.stack([left, right], 1).astype(np.int64).view(np.uint8)])
             twice, lead = _repeated(whole)
             spans = np.stack([places - left, places + right], 1)
             out = [(s, b"", r, b"", b"", b"", p) for s, _, r, p in _by_shard(
@@ -208,7 +224,7 @@ def repeated_spans(asked: DataFrame, length: int, shards: int) -> DataFrame:
             if following is not None and following - low <= HELD // 64:
                 continue
             now, low = by_key[low:end], end
-            bounds = shared_columns(around[now], sides[now, 0], sides[now, 1], keys[now], length)
+            bounds = shared_columns(around[now], sides[now, 0], sides[now, 1], length)
             hit = (bounds[:, 0] >= 0) & (places[now] >= 0)
             begins = places[now][hit] - before
             out.append(np.column_stack([rows[now][hit], begins + bounds[hit, 0], begins + bounds[hit, 1] + length]))
@@ -227,10 +243,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts, may overlap and are judged on the texts as given, so all copies of a
     passage go.
 
-    Rolling-hash triggers cut texts into phrases. Only around triggers that
-    stand at several places are strings put in order, and equal neighbours are
-    repeats.
-
     Null texts are empty; texts shorter than ``length`` stay whole. Repeated
     rows are copies of each other. An empty table gives no rows.
     """

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import repeated_passages
-from quarry.llm.repeated_passages import triggers, without_repeats
+from quarry.llm.repeated_passages import in_order, shared_columns, triggers, without_repeats
 
 SCHEMA = "doc_id long, text string, row int, places string, n_bytes long"
 
@@ -45,12 +45,32 @@ def test_like_brute_force(spark, monkeypatch, held, part):
     monkeypatch.setattr(repeated_passages, "HELD", held)
     monkeypatch.setattr("quarry.llm.common.PART_BYTES", 10 * held)
     monkeypatch.setattr(repeated_passages, "PART", part)
-    monkeypatch.setattr(repeated_passages, "ORDERED", held * 4)
     rows = corpus()
     got = without_repeats(spark.createDataFrame(rows, SCHEMA).repartition(3), length=30).drop("kept").collect()
     assert sorted(map(tuple, got), key=str) == expected(rows, 30)
 
 
+def test_order_of_strings():
+    rng = np.random.default_rng(2)
+    for n, letters in ((0, 2), (1, 2), (5000, 3)):
+        rows = rng.integers(0, letters, (n, 9)).astype(np.uint8)
+        order, common = in_order(rows)
+        texts = [rows[i].tobytes() for i in order]
+        assert texts == sorted(texts)
+        assert list(common[1:]) == [next((i for i in range(9) if a[i] != b[i]), 9) for a, b in zip(texts, texts[1:])]
+
+
+def test_shared_strings_around_triggers():
+    rng = np.random.default_rng(3)
+    around = rng.integers(0, 2, (300, 16)).astype(np.uint8)
+    left, right = rng.integers(0, 7, 300), rng.integers(3, 11, 300)
+    strings = {(i, c): (c, around[i, c:c + 10].tobytes()) for i in range(300) for c in range(7) if 6 - c <= left[i] and c + 4 <= right[i]}
+    times = Counter(strings.values())
+    for i, (low, high) in enumerate(shared_columns(around, left, right, 10)):
+        shared = [c for c in range(7) if times.get(strings.get((i, c)), 0) > 1]
+        assert (low, high) == ((shared[0], shared[-1]) if shared else (-1, -1))
+
+
 def test_every_string_holds_a_trigger():
     rng = np.random.default_rng(1)
     for letters in (1, 2, 250):

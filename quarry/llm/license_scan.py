@@ -68,23 +68,31 @@ def inverse_frequencies(docs: DataFrame, text_col: str, words: Sequence[str]) ->
 def find_notices(words: Column, notices: Sequence[Notice], idf: dict[str, float]) -> Column:
     """Where the notices' key phrases stand: ``start``, ``notice`` (its number) and the ``share`` of it that is there.
 
-    The index has a posting for the rarest word of each key phrase, with the
+    The index has postings for the two rarest words of each key phrase, with the
     notice and the word's place in the phrase. A text is searched only if it
-    holds one of these words. Each place of such a word, less the posting's, is
-    where the phrase would start; there the phrase must stand complete. The share
-    is the inverse frequency of those notice words that stand at their place
-    around it, over that of all of them.
+    holds one of the rarest. Each place of a posted word, less the posting's, is
+    where the phrase would start. Where both words give the same start, the
+    phrase must stand complete. The share is the inverse frequency of those
+    notice words that stand at their place around it, over that of all of them.
     """
     literal = lambda rows: F.array(*[F.array(*map(F.lit, row)) for row in rows])
     keys, texts = [n.key.split() for n in notices], [n.text.split() for n in notices]
     before = [next(i for i in range(len(text)) if text[i:i + len(key)] == key) for key, text in zip(keys, texts)]
     weights = [[idf[w] / sum(idf[v] for v in text) for w in text] for text in texts]
-    postings: dict[str, list[Column]] = {}
-    for number, key in enumerate(keys):
-        rarest = max(range(len(key)), key=lambda i: (idf[key[i]], -i))
-        postings.setdefault(key[rarest], []).append(F.struct(F.lit(number).alias("notice"), F.lit(rarest).alias("place")))
-    rare = F.array(*map(F.lit, postings))
-    index = F.create_map(*[x for word, held in postings.items() for x in (F.lit(word), F.array(*held))])
+    rarest = [sorted(range(len(key)), key=lambda i: (-idf[key[i]], i)) for key in keys]
+
+    def starts(nth: int) -> tuple[Column, Column]:
+        """The words posted as the ``nth`` rarest of a phrase (the only one where it has no more), and the starts they give."""
+        postings: dict[str, list[Column]] = {}
+        for number, (key, places) in enumerate(zip(keys, rarest)):
+            place = places[min(nth, len(places) - 1)]
+            postings.setdefault(key[place], []).append(F.struct(F.lit(number).alias("notice"), F.lit(place).alias("place")))
+        posted = F.array(*map(F.lit, postings))
+        index = F.create_map(*[x for word, held in postings.items() for x in (F.lit(word), F.array(*held))])
+        held = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(posted, w), F.struct(w.alias("word"), i.alias("at")))),
+                        lambda x: x.isNotNull())
+        return posted, F.flatten(F.transform(held, lambda x: F.transform(F.try_element_at(index, x.word), lambda posting: F.struct(
+            (x.at - posting.place).alias("start"), posting.notice.alias("notice")))))
 
     def share(found: Column) -> Column:
         begin = found.start - F.get(F.array(*map(F.lit, before)), found.notice)
@@ -92,12 +100,9 @@ def find_notices(words: Column, notices: Sequence[Notice], idf: dict[str, float]
             F.get(words, begin + i) == w, F.get(F.get(literal(weights), found.notice), i)).otherwise(0.0))
         return F.least(F.lit(1.0), F.aggregate(there, F.lit(0.0), lambda total, x: total + x))
 
-    held = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.struct(w.alias("word"), i.alias("at")))),
-                    lambda x: x.isNotNull())
-    starts = F.flatten(F.transform(held, lambda x: F.transform(F.try_element_at(index, x.word), lambda posting: F.struct(
-        (x.at - posting.place).alias("start"), posting.notice.alias("notice")))))
+    (rare, by_first), (_, by_second) = starts(0), starts(1)
     key = lambda found: F.get(literal(keys), found.notice)
-    complete = F.filter(starts, lambda x: (x.start >= 0) & (F.slice(words, F.greatest(x.start, F.lit(0)) + 1, F.size(key(x))) == key(x)))
+    complete = F.filter(F.array_intersect(by_first, by_second), lambda x: (x.start >= 0) & (F.slice(words, F.greatest(x.start, F.lit(0)) + 1, F.size(key(x))) == key(x)))
     found = F.transform(complete, lambda x: F.struct(
         x.start.cast("long").alias("start"), x.notice.alias("notice"), share(x).alias("share")))
     return F.when(F.arrays_overlap(words, rare), found).otherwise(F.array().cast("array<struct<start:bigint,notice:int,share:double>>"))

@@ -250,3 +250,19 @@ def asof_join(left: DataFrame, right: DataFrame, on: Sequence[str], order: Seque
     before = Window.partitionBy(*keys).orderBy("_at", F.col("_row").isNull()).rowsBetween(Window.unboundedPreceding, -1)
     found = rows.withColumn("_inside", F.last("_found", ignorenulls=True).over(before)).where(F.col("_row").isNotNull())
     return found.join(latest, keys, "left").select("_row.*", F.coalesce("_inside", "_earlier").alias(name))
+
+
+def next_join(left: DataFrame, right: DataFrame, on: Sequence[str], time: str, wait: int, block: int,
+              columns: Sequence[str], name: str = "next") -> DataFrame:
+    """Each row of ``left`` with ``name``: the first row of ``right`` with its key that is at least ``wait`` later.
+
+    ``time`` is a bigint column of both frames, and ``columns`` are the right
+    row's that ``name`` holds, null where no row is that late. This is
+    :func:`asof_join` with time running backwards, in blocks of ``block``.
+    """
+    # Unlike -t, no bigint makes ~t overflow. A left time too late to have a next row gets null. At the same place right rows come first.
+    backwards = F.bitwise_not(F.col(time))
+    found = asof_join(left.withColumns({"_back": F.try_subtract(backwards, F.lit(wait)), "_side": F.lit(1)}),
+                      right.withColumns({"_back": backwards, "_side": F.lit(0)}),
+                      on, ["_back", "_side"], F.floor(F.col("_back") / block), columns, name)
+    return found.drop("_back", "_side")

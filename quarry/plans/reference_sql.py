@@ -353,7 +353,8 @@ FROM requests r JOIN labelled l USING (line_id) WHERE r.request_time IS NOT NULL
 _ADS = """
 ad_parts AS (SELECT line_id, string_split(rtrim(line, ' '), ' ') AS p FROM ad_log),
 ads AS (
-  SELECT line_id, CAST(p[1] AS BIGINT) AS time_ms, CAST(p[2] AS BIGINT) AS province, CAST(p[5] AS BIGINT) AS ad
+  SELECT line_id, CAST(p[1] AS BIGINT) AS time_ms, CAST(p[2] AS BIGINT) AS province, CAST(p[4] AS BIGINT) AS user_id,
+         CAST(p[5] AS BIGINT) AS ad
   FROM ad_parts
   WHERE len(p) = 5 AND list_bool_and(list_transform(p, lambda x: regexp_full_match(x, '-?[0-9]{1,18}')))
 )"""
@@ -365,6 +366,16 @@ SELECT province, ad, count(*) AS clicks,
        CAST(row_number() OVER (PARTITION BY province ORDER BY count(*) DESC, ad) AS INTEGER) AS rank
 FROM ads GROUP BY province, ad QUALIFY rank <= 3"""
 
+BILLABLE_AD_CLICKS_SQL = with_(_ADS, """
+billed AS (
+  SELECT user_id, ad, min(time_ms) AS at FROM ads GROUP BY ALL
+  UNION ALL
+  SELECT b.user_id, b.ad, min(a.time_ms) FROM billed b
+  JOIN ads a ON a.user_id = b.user_id AND a.ad = b.ad AND a.time_ms >= b.at + 86400000 GROUP BY ALL)""").replace(
+    "WITH", "WITH RECURSIVE", 1) + """
+SELECT min(line_id) AS line_id, b.user_id AS "user", b.ad, b.at AS clicked_ms
+FROM billed b JOIN ads a ON a.user_id = b.user_id AND a.ad = b.ad AND a.time_ms = b.at GROUP BY ALL"""
+
 ZIP_HOURLY_HITS_SQL = with_(_ADS, ACCESS, """
 ad_hours AS (SELECT CAST(hour(make_timestamp(time_ms * 1000)) AS INTEGER) AS ad_hour, count(*) AS ad_clicks
              FROM ads GROUP BY ALL),
@@ -768,6 +779,13 @@ lengths AS (SELECT user_id, count(*) AS n, min(action_date) AS a, max(action_dat
 SELECT user_id, CAST(sum(n) AS BIGINT) AS active_days, min(a) AS first_day, max(b) AS last_day, max(n) AS longest_streak
 FROM lengths GROUP BY user_id"""
 
+UNPAID_ORDERS_SQL = with_(ACTIONS, """
+ordered AS (SELECT line_id, user_id, action_time, unnest(list_distinct(order_product_ids)) AS product_id FROM kinds WHERE kind = 'order'),
+paid AS (SELECT user_id, action_time, unnest(list_distinct(pay_product_ids)) AS product_id FROM kinds WHERE kind = 'pay')""") + """
+SELECT line_id, product_id, user_id, action_time AS ordered_at FROM ordered o
+WHERE NOT EXISTS (SELECT 1 FROM paid p WHERE p.user_id = o.user_id AND p.product_id = o.product_id
+                  AND p.action_time BETWEEN o.action_time AND o.action_time + INTERVAL 24 HOUR)"""
+
 PAYMENT_ATTRIBUTION_SQL = with_(ACTIONS, """
 paid AS (SELECT line_id, user_id, action_time, unnest(list_distinct(pay_product_ids)) AS product_id FROM kinds WHERE kind = 'pay'),
 found AS (

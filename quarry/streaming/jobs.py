@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.text import tokens
-from quarry.operators.joins import range_lookup
+from quarry.operators.joins import next_join, range_lookup
 from quarry.plans.parse import TOPIC_KEY, parse_device_values, parse_order_values, parse_vertex_values
 from quarry.streaming.sources import (
     deduplicate,
@@ -69,6 +69,36 @@ def ingest_action_files(spark: SparkSession, folder: str, out: str, max_files_pe
     return spark.read.parquet(f"{out}/actions")
 
 
+PAYMENT_SECONDS = 24 * 3600
+
+
+def unpaid_orders(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int = 8,
+                  within: int = PAYMENT_SECONDS) -> DataFrame:
+    """Ordered products without a payment by the same user up to ``within`` seconds later.
+
+    The stream keeps one row per product ordered or paid in ``out/items``,
+    exactly once across restarts. The list is made from all of them, because a
+    payment may arrive before its order or long after it. Each order looks up the first
+    payment from its own time on, in one sorted pass.
+    """
+    from quarry.plans.clickstream import action_kind
+    from quarry.plans.parse import parse_action_lines
+    from quarry.streaming.sources import file_stream
+
+    lines = file_stream(spark, folder, ACTION_LINE_SCHEMA, "parquet", max_files_per_trigger,
+                        options={"recursiveFileLookup": "true"})
+    acts = parse_action_lines(lines).valid
+    kind = action_kind(acts)
+    ids = F.when(kind == "order", F.col("order_product_ids")).when(kind == "pay", F.col("pay_product_ids"))
+    to_files(acts.select("line_id", "user_id", F.unix_seconds("action_time").alias("at"), kind.alias("kind"),
+                         F.explode(F.array_distinct(ids)).alias("product_id")), f"{out}/items", f"{out}/_checkpoints/items")
+    items = spark.read.parquet(f"{out}/items")
+    orders, payments = (items.where(F.col("kind") == k).drop("kind") for k in ("order", "pay"))
+    found = next_join(orders, payments, ["user_id", "product_id"], "at", 0, within, ["at"], "paid")
+    return found.where(F.coalesce(F.col("paid.at") - F.col("at") > within, F.lit(True))).select(
+        "line_id", "product_id", "user_id", F.timestamp_seconds("at").alias("ordered_at"))
+
+
 def devices_to_table(records: DataFrame, table: str, out: str) -> DataFrame:
     """Valid device records appended to a catalog table; invalid ones quarantined."""
     parsed = parse_device_values(of_topic(records, "devices"))

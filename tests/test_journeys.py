@@ -13,8 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import asof_join
-from quarry.plans import access, clickstream, journeys, parse, sales
+from quarry.operators.joins import asof_join, next_join
+from quarry.plans import access, ads, clickstream, journeys, parse, sales
 from quarry.plans.friends import influence_scores, suggest_friends
 from quarry.sources.documents import DocumentWriter, stored_documents
 
@@ -104,6 +104,27 @@ def test_asof_join_keeps_rows_without_key_or_match(spark):
     assert {(r.v, tuple(r.match) if r.match else None) for r in got} == {("n", None), ("x", None), ("y", (3, None)), ("z", None)}
 
 
+def test_next_row_after_a_wait(spark):
+    last = 2**63 - 1
+    df = spark.createDataFrame([("a", 0), ("a", 10), ("a", 19), ("a", last), ("b", -last - 1), ("b", 5), (None, 1)], "k string, t long")
+    for wait, want in ((0, {0: 0, 10: 10, 19: 19, last: last, -last - 1: -last - 1, 5: 5, 1: None}),
+                       (10, {0: 10, 10: last, 19: last, last: None, -last - 1: 5, 5: None, 1: None})):
+        got = next_join(df, df, ["k"], "t", wait, 7, ["t"]).collect()
+        assert {r.t: r.next and r.next.t for r in got} == want
+
+
+def test_clicks_count_once_within_the_wait(spark):
+    rnd = random.Random(8)
+    rows = [(i, rnd.randrange(3), rnd.randrange(2), rnd.randrange(3000)) for i in range(900)] + [(900, 9, 9, 5), (901, 9, 9, 5), (902, 9, 9, 105)]
+    want, last = set(), {}
+    for line, user, ad, at in sorted(rows, key=lambda r: (r[3], r[0])):
+        if at - last.get((user, ad), -100) >= 100:
+            last[user, ad] = at
+            want.add((line, user, ad, at))
+    got = ads.clicks_to_bill(spark.createDataFrame(rows, "line_id long, user_id long, ad long, time_ms long"), wait=100).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
+
+
 def test_streaks_join_across_tasks_months_and_years(spark):
     rnd = random.Random(1)
     days = {u: {dt.date(2025, 12, 1) + dt.timedelta(days=rnd.randrange(120)) for _ in range(u * 12)} for u in range(1, 9)}

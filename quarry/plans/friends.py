@@ -126,13 +126,14 @@ def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     Rounds end when no score changes by more than the share ``tolerance`` of
     itself. What is still missing then is a few times that share at most, as
     later changes shrink by ``damping``. ``nodes`` (one column) also names nodes
-    without edges. Each round's scores are checkpointed.
+    without edges. Each round's scores are checkpointed, and joined by sorting:
+    a broadcast would bring all users to the driver again in every round.
     """
     links = materialize(edges.where(F.col("owner") != F.col("friend")).distinct())
     users = nodes.toDF("user").unionByName(links.select(F.col("owner").alias("user"))).unionByName(
         links.select(F.col("friend").alias("user"))).distinct()
     out = links.groupBy(F.col("owner").alias("user")).agg(F.count(F.lit(1)).alias("out"))
-    users = materialize(users.join(out, "user", "left"))
+    users = materialize(users.join(out.hint("merge"), "user", "left"))
     n = users.count()
     if not n:
         return users.select("user", F.lit(0.0).alias("score"))
@@ -141,9 +142,9 @@ def influence_scores(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
         if lost is None:
             lost = scores.where("out is null").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
         passed = scores.select(F.col("user").alias("owner"), (F.col("score") / F.col("out")).alias("share"))
-        gained = links.join(passed, "owner").groupBy(F.col("friend").alias("user")).agg(F.sum("share").alias("gained"))
+        gained = links.join(passed.hint("merge"), "owner").groupBy(F.col("friend").alias("user")).agg(F.sum("share").alias("gained"))
         score = (1 - damping + damping * lost) / n + damping * F.coalesce("gained", F.lit(0.0))
-        scores = materialize(scores.join(gained, "user", "left").select(
+        scores = materialize(scores.join(gained.hint("merge"), "user", "left").select(
             "user", "out", score.alias("score"), F.abs(score / F.col("score") - 1).alias("change")))
         change, lost = scores.agg(F.max("change"), F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("score"))), F.lit(0.0))).first()
         if change <= tolerance:

@@ -162,6 +162,16 @@ def test_influence_solves_its_equations(spark):
     assert influence_scores(empty, empty.select("owner")).collect() == []
 
 
+def test_influence_sends_no_table_to_every_task(spark):
+    df = spark.createDataFrame(graph(), "owner string, friend string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        scores = influence_scores(df, df.select("owner")).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sum(r.score for r in scores) == pytest.approx(1, rel=1e-3)
+
+
 @pytest.mark.parametrize("block", [2048, 4])
 def test_suggestions_by_mutual_friends(spark, block):
     edges = graph()

@@ -125,6 +125,23 @@ def test_clicks_count_once_within_the_wait(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
 
 
+def test_only_clicks_after_the_first_wait_are_followed(spark, monkeypatch):
+    followed = []
+
+    def noted(left, *rest):
+        followed.extend(tuple(r) for r in left.select("user_id", "ad", "time_ms").collect())
+        return next_join(left, *rest)
+
+    monkeypatch.setattr(ads, "next_join", noted)
+    last = 2**63 - 1
+    # Made-up clicks: one of a pair, some close together, repeated lines, unknown users and ads, and the last moment there is.
+    rows = [(0, 1, 1, 5), (1, 2, 1, 0), (2, 2, 1, 99), (3, 3, 1, 0), (4, 3, 1, 50), (5, 3, 1, 100), (5, 3, 1, 100), (6, 3, 1, 160), (7, 3, 1, 200),
+            (8, None, 1, 0), (9, None, 1, 500), (10, 4, None, 0), (11, 4, None, 500), (12, 5, 1, last - 1), (13, 5, 1, last), (14, 6, 1, 7), (14, 6, 1, 7)]
+    got = ads.clicks_to_bill(spark.createDataFrame(rows, "line_id long, user_id long, ad long, time_ms long"), wait=100).collect()
+    assert sorted(r.line_id for r in got) == [0, 1, 3, 5, 7, 8, 10, 12, 14]
+    assert set(followed) == {(3, 1, 100), (3, 1, 160), (3, 1, 200)} and len(followed) == 3
+
+
 def test_streaks_join_across_tasks_months_and_years(spark):
     rnd = random.Random(1)
     days = {u: {dt.date(2025, 12, 1) + dt.timedelta(days=rnd.randrange(120)) for _ in range(u * 12)} for u in range(1, 9)}

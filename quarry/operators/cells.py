cell_versions: look up deletes by cell and version, shuffle values once

Symptom: cell_versions shuffled 84 MB for 261,263 mutations; every put was regrouped or joined several times, mostly to find those few that deletes remove.
Evidence: In the event log of a local run the lookup of cell deletes shuffled 43 of 92 MB, as it took all puts, though one in eight is of a cell with such a delete. Three more shuffles carried every value.
Fix: Only puts of cells with deletes are looked up, without values and by one shared shuffle. Removed puts are marked in the grouping that collapses puts, instead of joined out later.
Effect: at 1 GB of input CPU 440 -> 354 s, shuffle 0.93 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 1132 -> 840 s, shuffle 5.49 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.65 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 408 -> 357 s, shuffle 0.86 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -32,49 +32,58 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "version", "value"]
 VERSION_BLOCK = 3_600_000
 
 
-def same_cell(a: DataFrame, b: DataFrame, also: str) -> Column:
-    """Whether rows of both agree in their cell, where NULL is a name like any other, and in the column ``also``."""
-    return reduce(Column.__and__, [a[c].eqNullSafe(b[c]) for c in CELL], a[also] == b[also])
+def same_cell(a: DataFrame, b: DataFrame, *also: str) -> Column:
+    """Whether rows of both agree in their cell, where NULL is a name like any other, and in the columns ``also``."""
+    return reduce(Column.__and__, [*[a[c].eqNullSafe(b[c]) for c in CELL], *[a[c] == b[c] for c in also]])
 
 
-def collapsed_puts(log: DataFrame) -> DataFrame:
-    """One put per cell and version: the greatest value (byte order)."""
-    return log.where(F.col("op") == "put").groupBy(*CELL, "version").agg(F.max("value").alias("value"))
+def collapsed_puts(log: DataFrame, removed: DataFrame) -> DataFrame:
+    """One put per cell and version, the greatest value (byte order), without those in ``removed``."""
+    puts = log.where(F.col("op") == "put").select(*CELL_COLUMNS)
+    marked = puts.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+    return marked.groupBy(*CELL, "version").agg(F.max("value").alias("value"), F.max("_removed").alias("_removed")).where(
+        F.col("_removed").isNull()).drop("_removed")
 
 
 def cell_delete_targets(puts: DataFrame, log: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
-    """``(cell, version)`` of the puts removed by cell deletes."""
+    """``(cell, version)`` of the puts removed by cell deletes; only cells that have deletes are looked up."""
     deletes = log.where(F.col("op") == "delete_cell").select(*CELL, "version").distinct()
-    events = puts.select(*CELL, "version", F.lit(0).alias("_kind"), F.col("version").alias("_put")) \
-        .unionByName(deletes.select(*CELL, "version", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_put")))
+    puts = puts.join(deletes, same_cell(puts, deletes), "left_semi")
+    events = puts.select(*CELL, "version", F.lit(0).alias("_kind")).unionByName(deletes.withColumn("_kind", F.lit(1)))
     events = events.withColumn("_blk", F.floor(F.col("version") / F.lit(block)).cast("bigint"))
-    block_max = events.groupBy(*CELL, "_blk").agg(F.max("_put").alias("_bmax"))
+    # Block maxima and the scan within blocks both read this one shuffle.
+    events = events.where(F.col("_blk").isNotNull()).repartition(*CELL, "_blk")
+    put = F.when(F.col("_kind") == 0, F.col("version"))
+    block_max = events.groupBy(*CELL, "_blk").agg(F.max(put).alias("_bmax"))
     before = Window.partitionBy(*CELL).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select(*CELL, "_blk", F.max("_bmax").over(before).alias("_carry"))
     within = Window.partitionBy(*CELL, "_blk").orderBy("version", "_kind").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    scanned = events.withColumn("_run", F.max("_put").over(within)).where(F.col("_kind") == 1)
+    scanned = events.withColumn("_run", F.max(put).over(within)).where(F.col("_kind") == 1)
     targets = scanned.join(carried, same_cell(scanned, carried, "_blk"), "inner").select(
         *[scanned[c] for c in CELL], F.greatest(F.col("_run"), F.col("_carry")).alias("version")
     )
     return targets.where(F.col("version").isNotNull()).distinct()
 
 
+def row_delete_targets(puts: DataFrame, log: DataFrame) -> DataFrame:
+    """``(cell, version)`` of the puts removed by row deletes."""
+    row_deletes = log.where(F.col("op") == "delete_row").groupBy("row_key").agg(F.max("version").alias("_row_deleted"))
+    later = F.coalesce(F.col("version") > F.col("_row_deleted"), F.lit(False))
+    return puts.join(row_deletes.where(F.col("_row_deleted").isNotNull()), "row_key").where(~later).select(*CELL, "version")
+
+
 def surviving_puts(log: DataFrame, block: int = VERSION_BLOCK) -> DataFrame:
     """Puts still visible after every delete in the log.
 
-    ``block`` is the version width of the blocks the as-of lookup works in.
+    Deletes look up cells and versions only; values are shuffled once, when the
+    puts collapse. ``block`` is the version width of the blocks the as-of lookup
+    works in.
     """
-    puts = collapsed_puts(log)
-    row_deletes = log.where(F.col("op") == "delete_row").groupBy("row_key").agg(
-        F.max("version").alias("_row_deleted")
-    )
-    alive = puts.join(row_deletes, "row_key", "left").where(
-        F.col("_row_deleted").isNull() | (F.col("version") > F.col("_row_deleted"))
-    ).drop("_row_deleted")
-    removed = cell_delete_targets(puts, log, block)
-    return alive.join(removed, same_cell(alive, removed, "version"), "left_anti").select(*CELL_COLUMNS)
+    puts = log.where(F.col("op") == "put").select(*CELL, "version")
+    removed = cell_delete_targets(puts, log, block).unionByName(row_delete_targets(puts, log))
+    return collapsed_puts(log, removed).select(*CELL_COLUMNS)
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:

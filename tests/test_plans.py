@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,13 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, folder):
 def test_aggregations_combine_before_the_shuffle(spark, folder):
     plan = executed(text.count_words(text.text_lines(spark, folder)))
     assert plan.count("HashAggregate") >= 2 or "partial_count" in plan
+
+
+def test_deletes_shuffle_no_values_and_only_cells_that_have_them(spark, folder):
+    df = surviving_puts(read_table(spark, folder, "cell_log"))
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    # The aggregation that collapses puts names its greatest value "max".
+    assert sum("max#" in columns and "version#" in columns for columns in shuffled) == 1
+    assert not any("value#" in columns for columns in shuffled)
+    assert "Join type: LeftSemi" in plan
